@@ -1,0 +1,121 @@
+"""Shared storage: scratch folders, intermediate tables and small journals.
+
+Everything goes through the Hadoop file system of its path, so a path may be local, on HDFS or in
+an object store. Nothing is kept on an executor, so losing one never loses a result.
+"""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from typing import Any, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+CONCURRENT_JOBS = 8
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, sorted; none if the folder does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="trade-lake-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path below the shared folder, grouped by application so that it is easy to expire."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/trade_lake/{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as the Parquet table at `path`, or in a new scratch folder, and read it back.
+
+    This is also how jobs cut lineage and share a result between branches of a plan: unlike a
+    cache, the table outlives executors and tells the optimiser its true size.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "table")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for large intermediate tables, removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that small writes don't idle the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+class Journal:
+    """An append-only record of what a job has finished: one small JSON file per entry.
+
+    An entry appears whole or not at all, since it gets its name only once it is written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def _names(self) -> list[str]:
+        return [name for name in children(self.spark, self.folder) if name.endswith(".json")]
+
+    def append(self, **entry: Any) -> None:
+        file_system, draft = _resolve(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(bytearray(json.dumps(entry, default=str), "ascii"))
+        _, final = _resolve(self.spark, f"{self.folder}/{len(self._names()):09d}.json")
+        if not file_system.rename(draft, final):
+            raise OSError(f"Could not append to {self.folder}; is another load writing there?")
+
+    def entries(self) -> list[dict[str, Any]]:
+        """All entries, oldest first."""
+        return [self._read(name) for name in self._names()]
+
+    def _read(self, name: str) -> dict[str, Any]:
+        file_system, location = _resolve(self.spark, f"{self.folder}/{name}")
+        with closing(file_system.open(location)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
