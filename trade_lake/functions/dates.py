@@ -7,6 +7,8 @@ from calendar import monthrange
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+
 
 def first_day(year: int, month: int = 1) -> Column:
     return F.make_date(F.lit(year), F.lit(month), F.lit(1))
@@ -16,6 +18,12 @@ def last_day(year: int, month: int = 12) -> Column:
     return F.make_date(F.lit(year), F.lit(month), F.lit(monthrange(year, month)[1]))
 
 
+def days_of(year: int, first_month: int = 1, last_month: int = 12) -> Column:
+    """All days of those months, as an array."""
+    start = first_day(year, first_month)
+    return F.transform(F.sequence(F.lit(0), F.datediff(last_day(year, last_month), start)), lambda n: start + n)
+
+
 def official_in(year: int, first_month: int = 1, last_month: int = 12) -> Column:
     """Whether the official date lies in those months; a range, so Parquet can skip by it."""
     return F.col("oficializacion").between(first_day(year, first_month), last_day(year, last_month))
@@ -43,3 +51,8 @@ def month_name(day: Column | str) -> Column:
 def clearance_days() -> Column:
     """Calendar days from the official date to clearance; null while open, negative if backwards."""
     return F.datediff("cancelacion", "oficializacion")
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from trade_lake.model import MONEY, TOTAL
 
 
-def _column(value: Column | str) -> Column:
+def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -25,9 +25,24 @@ def total_or_zero(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
+def tally(count: Column | str) -> Column:
+    """The sum of counts; 0 over nothing."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
+def items_and_fob() -> tuple[Column, Column]:
+    """The two aggregates that most summaries of items show: `items` and `fob_usd`."""
+    return F.count("*").alias("items"), total("fob_dolar").alias("fob_usd")
+
+
+def subitem_value() -> Column:
+    """The exact sum of quantity times unit price over sub-items."""
+    return F.sum(F.col("cantidad_subitem") * F.col("precion_unitario_subitem")).cast("decimal(38,6)")
+
+
 def only_if(condition: Column | str, value: Column | str) -> Column:
     """`value` where the condition holds, else null, which aggregates skip."""
-    return F.when(_column(condition), _column(value))
+    return F.when(as_column(condition), as_column(value))
 
 
 def ratio(part: Column | str, whole: Column | str, per: int = 1) -> Column:
@@ -36,16 +51,30 @@ def ratio(part: Column | str, whole: Column | str, per: int = 1) -> Column:
     Both sides become whole cents before they become doubles, so that equal fractions give the
     very same double and tie when they are ranked.
     """
-    return F.try_divide((_column(part) * (100 * per)).cast("double"), (_column(whole) * 100).cast("double"))
+    return F.try_divide((as_column(part) * (100 * per)).cast("double"), (as_column(whole) * 100).cast("double"))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(part, whole, per=100)
 
 
+def overall(figure: str, *within: str) -> Column:
+    """The sum of a figure over all rows of a summary, or over those equal in `within`.
+
+    This is a window. It is meant for top lists and for totals per entry of a code list, such as
+    channels or sections, and not for rows that grow in number with the data.
+    """
+    return F.sum(figure).over(Window.partitionBy(*within))
+
+
+def share(figure: str, *within: str) -> Column:
+    """A summary row's percentage of `overall`."""
+    return percent(figure, overall(figure, *within))
+
+
 def growth_percent(now: Column | str, before: Column | str) -> Column:
     """The change as a percentage of the earlier value; null unless that is above 0."""
-    now, before = _column(now), _column(before)
+    now, before = as_column(now), as_column(before)
     return F.when(before > 0, percent(now - before, before))
 
 

@@ -25,9 +25,13 @@ def header_name(text: Column) -> Column:
     return F.regexp_replace(F.translate(ascii_lower(strip(text)), " ", "_"), "[^a-z0-9_]", "")
 
 
+def with_decimal_point(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit("."))
+
+
 def amount_or_null(text: Column, kind: str = model.MONEY) -> Column:
     """An amount with a decimal comma or point, as type `kind`; null if it is unreadable."""
-    return F.when(text.rlike(AMOUNT_FORM), F.replace(text, F.lit(","), F.lit("."))).try_cast(kind)
+    return F.when(text.rlike(AMOUNT_FORM), with_decimal_point(text)).try_cast(kind)
 
 
 def amount(text: Column, kind: str = model.MONEY) -> Column:
@@ -68,3 +72,10 @@ def typed_field(field: str) -> Column:
     if field == "mercaderia":
         return F.substring(text, 1, DESCRIPTION_LENGTH)
     return text
+
+
+def is_readable(field: str) -> Column:
+    """Whether the raw column `field` holds a value of its type; never null."""
+    if field in model.AMOUNT_FIELDS:
+        return F.col(field).rlike(AMOUNT_FORM).eqNullSafe(True)
+    return F.isnotnull(typed_field(field) if field in (*model.DATE_FIELDS, *model.NUMBER_FIELDS) else field)

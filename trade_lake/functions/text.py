@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -34,3 +36,13 @@ def shortened(text: Column, width: int, ellipsis: str = "...") -> Column:
     """A chart label: the text itself, or its first `width` characters and an ellipsis."""
     cut = F.concat(F.substring(text, 1, width), F.lit(ellipsis))
     return F.when(F.length(text) > width, cut).otherwise(text)
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of a row's values. Spark's hash skips nulls, so their places are hashed as well."""
+    return F.expr("xxhash64({})".format(", ".join(f"isnull({name}), {name}" for name in columns)))
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, handed to Spark in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

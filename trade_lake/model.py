@@ -69,12 +69,17 @@ class Table:
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Dimension(Table):
-    """A dimension. Its members are the values of `fields`; the fact refers to the first field's."""
+    """A dimension, whose members are the values that `fields` take in the lines."""
 
     natural_key: str
     fact_key: str
     fields: tuple[str, ...]
 
+    @property
+    def field(self) -> str:
+        """The field that the fact's key stands for."""
+        return self.fields[0]
+
 
 def _dimension(subject: str, natural_key: str, *fields: str, **attributes: str) -> Dimension:
     return Dimension(
@@ -145,6 +150,7 @@ FACT_MEASURES = {
     "impuesto_isc": "isc",
     "anticipo_renta": "renta",
     "tasa_valoracion": "cotizacion",
+    "impuesto_iva_real_usd": "iva_usd",
 }
 
 # All fact columns that hold a field of the line. The line id serves as the primary key: it is
@@ -174,7 +180,6 @@ FACT = Table(
         "cancelacion": "date",
         "dias_despacho": "int",
         **{column: amount_type(field) for column, field in FACT_MEASURES.items()},
-        "impuesto_iva_real_usd": MONEY,
         "batch_id": "string",
         "fecha_carga": "timestamp",
         "archivo": "string",
@@ -186,8 +191,8 @@ FACT = Table(
 # The exported fact is partitioned by official year instead, which is what reports filter on.
 PUBLISHED_FACT = Table(FACT.name, {**FACT.columns, "anio": "int"}, FACT.primary_key, ("anio",))
 
-# Staging holds amounts unrounded, as doubles. The rare amount with more digits than a double
-# keeps is also held, exactly rounded, in `long_amounts`, so that the fact is right to the cent.
+# Staging holds amounts unrounded, as doubles. The rare line with more digits in an amount than a
+# double keeps also has its amounts' texts in `long_amounts`, so that the fact is right to the cent.
 STAGING = Table(
     "stg_aduana",
     {
@@ -197,7 +202,7 @@ STAGING = Table(
         **dict.fromkeys(AMOUNT_FIELDS, "double"),
         **dict.fromkeys(DATE_FIELDS, "date"),
         **dict.fromkeys(NUMBER_FIELDS, "int"),
-        "long_amounts": "struct<{}>".format(", ".join(f"{f}: {amount_type(f)}" for f in AMOUNT_FIELDS)),
+        "long_amounts": "array<string>",
     },
     primary_key="line_id",
     partition_by=("archivo",),

@@ -1,12 +1,18 @@
-"""Looking rows up in a keyed table, whatever the table's size and however uneven the keys."""
+"""Looking rows up in a keyed table, whatever the table's size and however uneven the keys.
+
+A table is broadcast only after its size was measured on its rows. A larger one is shuffled, and the
+rows of hot keys are then salted, so that no task receives a whole key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trade_lake import storage
 from trade_lake.operators.shaping import stacked
 
 # The session setting that bounds what is broadcast, in uncompressed bytes, and its default.
@@ -17,54 +23,129 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES, COLUMN_BYTES = 48, 16
 
 # Keys on more than this share of the rows are salted; there can be at most 1 / share of them.
-HOT_KEY_SHARE = 0.001
+HOT_KEY_SHARE = 0.0002
+
+
+@dataclass(frozen=True)
+class Sized:
+    """A table whose number of rows and in-memory bytes were measured rather than estimated."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size <= int(limit)
+
+    def select(self, *expressions: str) -> Sized:
+        """The same table with columns renamed or left out."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
+
+    def where(self, condition: str) -> Sized:
+        """A part of the table, for which the measures of the whole are an upper bound."""
+        return replace(self, rows=self.rows.where(condition))
 
 
-def measure_sizes(tables: Sequence[DataFrame]) -> list[int]:
-    """The in-memory size of each table in bytes, measured on its rows in one job for all."""
+def sized(rows: DataFrame, materialise: Callable[[DataFrame], DataFrame] = storage.checkpointed) -> Sized:
+    """Compute a table once and measure it in the same pass."""
+    measured = Observation()
+    stored = materialise(rows.observe(measured, F.count("*").alias("count"), F.sum(_row_size(rows)).alias("size")))
+    return Sized(stored, measured.get["count"], measured.get["size"] or 0)
+
+
+def measure(tables: Sequence[DataFrame]) -> list[Sized]:
+    """Measure tables that are stored already, in one job for all."""
     if not tables:
         return []
+    sizes = stacked(
+        table.select(F.lit(number).alias("number"), _row_size(table).alias("size"))
+        for number, table in enumerate(tables)
+    )
+    totals = {row[0]: row[1:] for row in sizes.groupBy("number").agg(F.count("*"), F.sum("size")).collect()}
+    return [Sized(table, *totals.get(number, (0, 0))) for number, table in enumerate(tables)]
 
-    def row_sizes(number: int, table: DataFrame) -> DataFrame:
-        texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-        fixed = ROW_OVERHEAD_BYTES + COLUMN_BYTES * len(table.columns)
-        return table.selectExpr(f"{number} AS number", " + ".join([f"{fixed}L", *texts]) + " AS size")
 
-    rows = stacked(row_sizes(number, table) for number, table in enumerate(tables))
-    sizes = dict(rows.groupBy("number").sum("size").collect())
-    return [sizes.get(number, 0) for number in range(len(tables))]
+def _row_size(rows: DataFrame) -> Column:
+    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    texts = [f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in variable]
+    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES + COLUMN_BYTES * len(rows.columns)}L", *texts]))
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    *,
-    spread_by: str,
-    how: str = "left",
-    table_bytes: int | None = None,
+    rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], *, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Join `rows` to a table that holds each key once. Null keys are equal.
 
-    The table is broadcast if its measured size is within the limit. Otherwise both sides are
-    shuffled, and the rows of hot keys are spread over all partitions by `spread_by`, a column that
-    tells rows apart. Pass a stored table, since measuring reads it once more.
+    `spread_by` tells the rows of one key apart. It spreads them if the table is too large to broadcast.
     """
-    spark = rows.sparkSession
-    if table_bytes is None:
-        [table_bytes] = measure_sizes([table])
-    if table_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
-        return join_null_safe(rows, F.broadcast(table), keys, how)
-
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), int(spark.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    return lookup_all(rows, [(table if isinstance(table, Sized) else sized(table), keys)], spread_by, how)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[Sized, Sequence[str]]], spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """Several lookups, each given as a table and its keys, which must all be columns of `rows`."""
+    joined = rows
+    for table, keys in sorted(tables, key=lambda pair: pair[0].size):
+        if table.fits_broadcast:
+            joined = join_null_safe(joined, F.broadcast(table.rows), keys, how)
+        else:
+            joined = _salted_join(joined, table.rows, keys, _salts(rows, keys), spread_by, how)
+    return joined
+
+
+def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many partitions a key's rows are spread: all for a hot key, else one."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    listed = ", ".join(f"{value}L" for value in hot_hashes) or "NULL"
+    return F.expr(f"if({key_hash} IN ({listed}), {partitions}, 1)")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column, spread_by: Column | str, how: str
+) -> DataFrame:
     same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not `wanted`, if that needs no shuffle; otherwise keep them all.
+
+    This only spares work for an aggregation by the same keys, which must ignore the other keys itself.
+    """
+    if not wanted.fits_broadcast:
+        return rows
+    return join_null_safe(rows, F.broadcast(wanted.rows.select(*keys)), keys, "semi")
+
+
+def id_set(rows: DataFrame, id_column: str, per: Sequence[str] = ()) -> Sized:
+    """A set of ids, or one `per` group, as 64-bit words. Ids that lie close together take a bit each."""
+    word, bit = word_and_bit(id_column)
+    return sized(rows.groupBy(*per, word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+
+def mark_members(rows: DataFrame, id_column: str, ids: Sized, flag: str) -> DataFrame:
+    """Set the column `flag` to whether a row's id is in an `id_set`.
+
+    The ids of `rows` are unique, so at most 64 rows share a join key and none is hot.
+    """
+    word, bit = word_and_bit(id_column)
+    words = F.broadcast(ids.rows) if ids.fits_broadcast else ids.rows.hint("shuffle_hash")
+    is_member = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return rows.join(words, word == F.col("_word"), "left").withColumn(flag, is_member).drop("_word", "_bits")
+
+
+def word_and_bit(id_column: str) -> tuple[Column, Column]:
+    """Where an id lies in a bitmap of 64-bit words."""
+    return F.shiftright(id_column, 6), F.expr(f"shiftleft(1L, CAST({id_column} & 63 AS int))")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. The key columns are the left side's."""
     renamed = {key: f"_right_{key}" for key in keys}

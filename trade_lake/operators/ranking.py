@@ -8,19 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trade_lake.operators.joins import join_null_safe
-from trade_lake.sources.storage import store
+from trade_lake.storage import checkpointed
 
-# Rows are numbered in 2 ** 12 slices of the hash range.
-_SLICE_BITS = 12
+Order = Sequence[Column | str]
 
 
-def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first `count` rows, with their `position` from 1. Each task passes on only its own best."""
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], count: int, *order: Column) -> DataFrame:
+def top_per_group(rows: DataFrame, groups: Sequence[str], count: int, *order: Column | str) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
 
     Spark applies a constant limit on a row number before the shuffle as well as after it, so a
@@ -30,48 +29,88 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], count: int, *order: Co
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def numbered(rows: DataFrame, key: str, within: Sequence[str], seed: int = 0) -> DataFrame:
-    """Add `number`, running from 1 to `group_size` in each group, to rows that are unique in `key`.
+def top_per_panel(
+    rows: DataFrame, lengths: Mapping[str, int], *order: Column | str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Several top lists at once: `lengths` gives the number of rows to keep for each value of `panel`."""
+    length = F.coalesce(*[F.when(F.col("panel") == panel, count) for panel, count in lengths.items()])
+    return top_per_group(rows, [*within, "panel"], max(lengths.values()), *order).where(F.col("position") <= length)
+
+
+def sequenced(
+    rows: DataFrame,
+    order: Order,
+    within: Sequence[str] = (),
+    *,
+    sums: Sequence[str] = (),
+    neighbours: Sequence[str] = (),
+) -> DataFrame:
+    """Window functions for groups of any size. `order` is ascending and tells a group's rows apart.
+
+    Adds `number`, which runs from 1 to `group_size`; for each of `sums`, `running_<name>` (this row
+    included) and the group's `total_<name>`; for each of `neighbours`, `previous_<name>` and `next_<name>`.
 
-    The order is that of the key's hash. It is as good as random, spreads any group evenly, and is
-    the same however the input is partitioned or how often a task is retried.
+    The rows are cut into ranges of about equal size, so that a large group spans many tasks. The
+    windows run inside each slice, and one summary row per slice carries them across the cuts.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), key))
-    sliced = hashed.withColumn("_slice", F.shiftright("_hash", 64 - _SLICE_BITS))
-    counted = _add_up_slices(sliced, within, [F.col("_hash"), F.col(key)], {"rows": F.lit(1)})
-    return counted.withColumnsRenamed({"running_rows": "number", "all_rows": "group_size"}).drop("_hash")
+    return _stitched(_sliced(rows, [*within, *order]), order, within, sums, neighbours).drop("_slice")
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], within: Sequence[str] = ()
-) -> DataFrame:
-    """For each named amount add `running_<name>`, this row included, and the group's `all_<name>`.
+def ranked(rows: DataFrame, value: str, key: str) -> DataFrame:
+    """Add `rank`: 1 plus the number of rows with a greater `value`. The rows are unique in `key`."""
+    order = [F.negative(value), key]
+    overall = _stitched(_sliced(rows, order), order).withColumnRenamed("number", "_overall")
+    among_equals = _stitched(overall, order, [value])
+    return among_equals.select(*rows.columns, F.expr("_overall - number + 1 AS rank"))
 
-    `order` must tell a group's rows apart. The rows are cut into ranges of about equal size, so a
-    large group spans many tasks. The ranges come from a sample and are therefore stored before use.
-    """
-    ranged = rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
-    return _add_up_slices(store(ranged), within, order, amounts)
 
+def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    # The ranges come from a sample, so they are fixed by a checkpoint before they are read twice.
+    return checkpointed(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
-def _add_up_slices(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
+
+def _stitched(
+    rows: DataFrame, order: Order, within: Sequence[str] = (), sums: Sequence[str] = (), neighbours: Sequence[str] = ()
 ) -> DataFrame:
-    """A running total is the one inside the row's `_slice` plus the sums of the slices before it."""
-    slice_key = [*within, "_slice"]
-    group = Window.partitionBy(*within)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    slice_sums = rows.groupBy(*slice_key).agg(*[F.sum(value).alias(f"_{n}") for n, value in amounts.items()])
-    offsets = slice_sums.select(
-        *slice_key,
-        *[F.coalesce(F.sum(f"_{n}").over(earlier_slices), F.lit(0)).alias(f"_before_{n}") for n in amounts],
-        *[F.sum(f"_{n}").over(group).alias(f"all_{n}") for n in amounts],
-    )
-    inside = rows.withColumns({f"running_{n}": F.sum(v).over(slice_so_far) for n, v in amounts.items()})
-    return (
-        join_null_safe(inside, offsets, slice_key)
-        .withColumns({f"running_{n}": F.expr(f"running_{n} + _before_{n}") for n in amounts})
-        .drop("_slice", *[f"_before_{n}" for n in amounts])
+    piece = Window.partitionBy(*within, "_slice")
+    in_order = piece.orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def carried(name: str) -> Column:
+        return F.coalesce(f"_carry.{name}", F.lit(0))
+
+    place, piece_size = F.row_number().over(in_order), F.count("*").over(piece)
+    added = {"number": place + carried("rows_before"), "group_size": piece_size + carried("other_rows")}
+    for name in sums:
+        added[f"running_{name}"] = F.sum(name).over(so_far) + carried(f"{name}_before")
+        added[f"total_{name}"] = F.sum(name).over(piece) + carried(f"other_{name}")
+    for name in neighbours:
+        before, after = F.lag(name).over(in_order), F.lead(name).over(in_order)
+        added[f"previous_{name}"] = F.when(place > 1, before).otherwise(F.col(f"_carry.previous_{name}"))
+        added[f"next_{name}"] = F.when(place < piece_size, after).otherwise(F.col(f"_carry.next_{name}"))
+
+    # Only the first and the last group of a slice can be cut: at most two rows per shuffle partition.
+    carries = F.broadcast(_carries(rows, order, within, sums, neighbours))
+    return join_null_safe(rows, carries, [*within, "_slice"], "left").withColumns(added).drop("_carry")
+
+
+def _carries(
+    rows: DataFrame, order: Order, within: Sequence[str], sums: Sequence[str], neighbours: Sequence[str]
+) -> DataFrame:
+    """For each piece of a group that was cut, what it needs to know of the group's other pieces."""
+    pieces = rows.groupBy(*within, "_slice").agg(
+        F.count("*").alias("rows"),
+        *[F.sum(name).alias(name) for name in sums],
+        *[F.min_by(name, F.struct(*order)).alias(f"first_{name}") for name in neighbours],
+        *[F.max_by(name, F.struct(*order)).alias(f"last_{name}") for name in neighbours],
     )
+    group = Window.partitionBy(*within)
+    in_order = group.orderBy("_slice")
+    carry = []
+    for name in ("rows", *sums):
+        carry.append((F.sum(name).over(in_order) - F.col(name)).alias(f"{name}_before"))
+        carry.append((F.sum(name).over(group) - F.col(name)).alias(f"other_{name}"))
+    for name in neighbours:
+        carry.append(F.lag(f"last_{name}").over(in_order).alias(f"previous_{name}"))
+        carry.append(F.lead(f"first_{name}").over(in_order).alias(f"next_{name}"))
+    return pieces.select(*within, "_slice", F.struct(*carry).alias("_carry")).where("_carry.other_rows > 0")

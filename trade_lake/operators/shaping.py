@@ -1,13 +1,16 @@
-"""Putting frames together."""
+"""Putting frames together and changing their shape."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trade_lake.functions.measures import as_column
+from trade_lake.functions.text import text_array
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -22,10 +25,24 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
 
 def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """A fixed list as a one-column frame, for results that show a row even where there is no data."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+    return spark.range(1, numPartitions=1).select(F.explode(text_array(values)).alias(name))
+
+
+def one_row_each(label: str, names: Sequence[str], rows: Mapping[str, Sequence[Column | str]]) -> Column:
+    """Turn a row into one row per entry of `rows`: the key as `label` and the values under `names`."""
+    entries = [
+        F.struct(F.lit(key).alias(label), *[as_column(value).alias(name) for name, value in zip(names, values)])
+        for key, values in rows.items()
+    ]
+    return F.inline(F.array(*entries))
+
 
+def without_gaps(rows: DataFrame, group: str, period: str, periods: Column) -> DataFrame:
+    """One row per group and element of the array `periods`; the other columns are null in a gap.
 
-def one_row_each(label: str, value: str, columns: dict[str, Column]) -> Column:
-    """Turn several values of a row into as many rows of (`label`, `value`), within one scan."""
-    pairs = [F.named_struct(F.lit(label), F.lit(name), F.lit(value), column) for name, column in columns.items()]
-    return F.inline(F.array(*pairs))
+    `rows` holds at most one row per group and period, so the calendar bounds what a group gathers.
+    """
+    values = F.struct(*[name for name in rows.columns if name not in (group, period)])
+    gathered = rows.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct(period, values))).alias("_values"))
+    spread = gathered.select("*", F.explode(periods).alias(period))
+    return spread.withColumn("_values", F.try_element_at("_values", period)).select(group, period, "_values.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trade_lake import model
+from trade_lake import model, storage
 from trade_lake.model import Table
 from trade_lake.sources.trade import Lines
 
@@ -50,3 +50,9 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_trade(spark: SparkSession, data_dir: str) -> Lines:
     """The delivered lines of a data folder, typed on demand."""
     return Lines(read_input(spark, data_dir, RAW_LINES))
+
+
+def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The dictionary of destination codes; None if the data folder has none, for it is optional."""
+    present = storage.exists(spark, input_path(data_dir, DESTINATIONS))
+    return read_input(spark, data_dir, DESTINATIONS) if present else None

@@ -1,4 +1,4 @@
-"""Typed trade data at the grain a job needs: lines, items, declarations or products.
+"""Typed trade data at the grain a job needs: lines, sub-items, items, declarations or products.
 
 Jobs name the fields they want, so only those are read, parsed and shuffled. They are written
 against `Trade` and run unchanged on delivered lines (`Lines`) or on a stored star (`Star`).
@@ -7,7 +7,7 @@ against `Trade` and run unchanged on delivered lines (`Lines`) or on a stored st
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ class Trade(ABC):
     def lines(self, *fields: str) -> DataFrame:
         """One row per line."""
 
+    def subitems(self, *fields: str) -> DataFrame:
+        """One row per sub-item, with its key and the values of the line that arrived first."""
+        lines = self.lines(*without_repeats(*model.SUBITEM_KEY, "line_id", *fields))
+        return first_per_key(lines, model.SUBITEM_KEY, F.col("line_id"), fields)
+
     def items(self, *fields: str, year: int | None = None) -> DataFrame:
         """One row per item, with the values of its first line; only those official in `year`, if given.
 
@@ -64,6 +69,15 @@ class Trade(ABC):
         lines = self.lines(*without_repeats("posicion", "line_id", "mercaderia", *attributes))
         return best_described(lines.where("posicion IS NOT NULL"), "posicion", "line_id", attributes)
 
+    def per_product(self, items: DataFrame, amounts: Sequence[str], *attributes: str) -> DataFrame:
+        """Sum `amounts` and count `items` per tariff code and other column, then add product `attributes`.
+
+        Summing first leaves the join a row or a few per code, however many items the code has.
+        """
+        groups = [name for name in items.columns if name not in amounts]
+        sums = items.groupBy(*groups).agg(F.count("*").alias("items"), *[F.sum(name).alias(name) for name in amounts])
+        return sums.join(self.products(*attributes), "posicion")
+
 
 def best_described(rows: DataFrame, code: str, arrival: str, columns: tuple[str, ...]) -> DataFrame:
     """Per tariff code, the row with the longest `mercaderia`; the earliest one among equals."""

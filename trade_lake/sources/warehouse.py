@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trade_lake import model
+from trade_lake import model, storage
+from trade_lake.functions.dates import official_in
 from trade_lake.model import Dimension, Table
-from trade_lake.operators.joins import lookup, measure_sizes
+from trade_lake.operators.joins import Sized, lookup_all, measure
 from trade_lake.operators.shaping import stacked
-from trade_lake.sources import storage
 from trade_lake.sources.trade import Trade
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def conformed(rows: DataFrame, table: Table) -> DataFrame:
     """`rows` in the table's column order and types. The primary key is marked in the schema."""
@@ -21,12 +24,52 @@ def conformed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withMetadata(table.primary_key, {"primary_key": True}) if table.primary_key else rows
 
 
+class FileLog:
+    """Which delivered files the stored fact holds."""
+
+    def __init__(self, journal: storage.Journal) -> None:
+        self._journal = journal
+
+    def replaced(self, file_names: Sequence[str]) -> None:
+        """Record that the fact was replaced by one that holds just these files."""
+        self._journal.append(event="replaced", files=list(file_names))
+
+    def added(self, file_name: str, **figures: Any) -> None:
+        self._journal.append(event="added", archivo=file_name, **figures)
+
+    def withdrawn(self, file_name: str) -> None:
+        self._journal.append(event="withdrawn", archivo=file_name)
+
+    def loaded(self) -> set[str]:
+        names: set[str] = set()
+        for entry in self._journal.entries():
+            if entry["event"] == "replaced":
+                names = set(entry["files"])
+            elif entry["event"] == "added":
+                names.add(entry["archivo"])
+            else:
+                names.discard(entry["archivo"])
+        return names
+
+    def addition_count(self) -> int:
+        return sum(entry["event"] == "added" for entry in self._journal.entries()[self._current_from() :])
+
+    def additions(self, figures: str) -> DataFrame:
+        """The files added since the fact was last replaced, with their `figures`, given as a schema."""
+        entries = self._journal.table(f"event string, archivo string, {figures}")
+        return entries.where(f"event = 'added' AND number >= {self._current_from()}").drop("number", "event")
+
+    def _current_from(self) -> int:
+        return max((entry["number"] for entry in self._journal.entries() if entry["event"] == "replaced"), default=0)
+
+
 class Warehouse:
     """The tables below `root`. Without a root, a new folder in the shared scratch area is used."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or storage.new_folder(spark, "warehouse")
+        self.files = FileLog(self.journal("files"))
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -44,9 +87,23 @@ class Warehouse:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else self._no_rows(table)
 
+    def read_partitions(self, table: Table, values: Sequence[Any]) -> DataFrame:
+        """The rows of some partitions; the files of the others are not opened."""
+        [column] = table.partition_by
+        return self.read_or_empty(table).where(F.col(column).isin(list(values)))
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values that name a table's partition folders."""
+        return [name.partition("=")[2] for name in storage.children(self.spark, self.path(table)) if "=" in name]
+
     def declare(self, table: Table) -> None:
-        """Drop whatever the table holds and leave it empty, with its declared schema."""
-        self.replace(table, self._no_rows(table))
+        """Drop whatever the table holds and leave it empty, with its schema in a file without rows."""
+        nothing = self._no_rows(table)
+        self.replace(table, nothing)
+        if table.partition_by:
+            # Spark writes no file for a partitioned table without rows, so the schema needs a partition.
+            partition = "/".join(f"{name}={_NULL_PARTITION}" for name in table.partition_by)
+            conformed(nothing, table).drop(*table.partition_by).write.parquet(f"{self.path(table)}/{partition}")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite", "static")
@@ -61,13 +118,17 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "append", "static")
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a job's result as the table `name`, replacing an earlier one, and read it back."""
+        return storage.store(rows, f"{self.root}/{name}")
+
     def delete_file_rows(self, table: Table, file_name: str) -> None:
         """Delete the rows that came from one delivered file, without rewriting any others."""
         self.spark.sql(
             "INSERT OVERWRITE {stored} PARTITION (archivo = :file_name) SELECT * FROM {nothing}",
             args={"file_name": file_name},
             stored=self._scan(table),
-            nothing=self._no_rows(table).drop("archivo"),
+            nothing=conformed(self._no_rows(table), table).drop("archivo"),
         )
 
     def members(self, dimensions: Sequence[Dimension] = model.DIMENSIONS) -> DataFrame:
@@ -81,36 +142,27 @@ class Warehouse:
             for dimension in dimensions
         )
 
+    def key_tables(self, dimensions: Sequence[Dimension]) -> dict[Dimension, Sized]:
+        """For each dimension, its members under the names of the line's field and the fact's key."""
+        tables = [
+            self.read(d).selectExpr(f"{d.natural_key} AS {d.field}", f"{d.primary_key} AS {d.fact_key}")
+            for d in dimensions
+        ]
+        return dict(zip(dimensions, measure(tables)))
+
     def _scan(self, table: Table) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).option("partitionOverwriteMode", "static")
         return reader.parquet(self.path(table))
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        return self.spark.range(0, numPartitions=1).selectExpr(*nulls)
+        return self.spark.range(0, numPartitions=1).selectExpr(*nulls).where("false")
 
     def _write(self, table: Table, rows: DataFrame, mode: str, partition_mode: str) -> None:
         writer = conformed(rows, table).write.mode(mode).option("partitionOverwriteMode", partition_mode)
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
 
 
-def swap_members(rows: DataFrame, warehouse: Warehouse, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Replace each dimension's field by its fact key, or the key by the field, whichever `rows` has.
-
-    No row is lost or multiplied. `rows` needs `id_fact`, which spreads the rows of a frequent member
-    if its dimension turns out too large to broadcast.
-    """
-    tables = [
-        warehouse.read(d).selectExpr(f"{d.natural_key} AS {d.fields[0]}", f"{d.primary_key} AS {d.fact_key}")
-        for d in dimensions
-    ]
-    present = set(rows.columns)
-    known = [d.fact_key if d.fact_key in present else d.fields[0] for d in dimensions]
-    for column, table, size in zip(known, tables, measure_sizes(tables)):
-        rows = lookup(rows, table, [column], spread_by="id_fact", table_bytes=size)
-    return rows.drop(*known)
-
-
 class Star(Trade):
     """Trade data read from a stored fact and its dimensions.
 
@@ -118,9 +170,7 @@ class Star(Trade):
     sums. Only the dimensions behind the requested fields are joined.
     """
 
-    _COLUMNS = {field: column for column, field in model.FACT_FIELDS.items()} | {
-        "iva_usd": "impuesto_iva_real_usd"
-    }
+    _COLUMNS = {field: column for column, field in model.FACT_FIELDS.items()}
 
     def __init__(self, warehouse: Warehouse, fact: Table = model.FACT) -> None:
         self.warehouse = warehouse
@@ -145,9 +195,10 @@ class Star(Trade):
         return self.warehouse.read(model.PRODUCT).selectExpr("posicion_ncm AS posicion", *attributes)
 
     def _with_fields(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-        dimensions = [d for d in model.NUMBERED_DIMENSIONS if d.fields[0] in fields]
-        absent = set(fields) - {*self._COLUMNS, *self.fact.columns, *(d.fields[0] for d in dimensions)}
+        dimensions = [d for d in model.NUMBERED_DIMENSIONS if d.field in fields]
+        absent = set(fields) - {*self._COLUMNS, *self.fact.columns, *(d.field for d in dimensions)}
         if absent:
             raise ValueError(f"The star does not hold {sorted(absent)}; run this job on the lines instead.")
-        rows = swap_members(rows, self.warehouse, dimensions)
-        return rows.selectExpr(*[f"{self._COLUMNS.get(field, field)} AS {field}" for field in fields])
+        members = [(table, [d.fact_key]) for d, table in self.warehouse.key_tables(dimensions).items()]
+        named = lookup_all(rows, members, spread_by="id_fact")
+        return named.selectExpr(*[f"{self._COLUMNS.get(field, field)} AS {field}" for field in fields])

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are spellings of the same location."""
+    first, second = (system.makeQualified(location) for system, location in (_resolve(spark, p) for p in (one, other)))
+    return first.equals(second)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -58,11 +64,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/trade_lake/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into the shared folder. Unlike a cache, the result outlives executors."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, or in a new scratch folder, and read it back.
 
-    This is also how jobs cut lineage and share a result between branches of a plan: unlike a
-    cache, the table outlives executors and tells the optimiser its true size.
+    It costs more than a checkpoint, but readers can skip columns and partitions, and the optimiser
+    learns the true size.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
@@ -104,10 +119,12 @@ class Journal:
         return [name for name in children(self.spark, self.folder) if name.endswith(".json")]
 
     def append(self, **entry: Any) -> None:
-        file_system, draft = _resolve(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
+        """Add an entry; it is given its `number`, counted from 0."""
+        number = len(self._names())
+        file_system, draft = _resolve(self.spark, f"{self.folder}/_{uuid.uuid4().hex}.draft")
         with closing(file_system.create(draft, False)) as stream:
-            stream.write(bytearray(json.dumps(entry, default=str), "ascii"))
-        _, final = _resolve(self.spark, f"{self.folder}/{len(self._names()):09d}.json")
+            stream.write(bytearray(json.dumps({"number": number, **entry}, default=str), "ascii"))
+        _, final = _resolve(self.spark, f"{self.folder}/{number:09d}.json")
         if not file_system.rename(draft, final):
             raise OSError(f"Could not append to {self.folder}; is another load writing there?")
 
@@ -115,6 +132,11 @@ class Journal:
         """All entries, oldest first."""
         return [self._read(name) for name in self._names()]
 
+    def table(self, columns: str) -> DataFrame:
+        """The entries as rows: their `number` and the `columns`, given as a schema."""
+        schema = f"number int, {columns}"
+        return self.spark.read.json(self.folder, schema) if self._names() else self.spark.createDataFrame([], schema)
+
     def _read(self, name: str) -> dict[str, Any]:
         file_system, location = _resolve(self.spark, f"{self.folder}/{name}")
         with closing(file_system.open(location)) as stream:
