@@ -5,13 +5,13 @@ Both are linear models over hashed categories, so their size is fixed and unseen
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trade_lake import model
@@ -50,10 +50,10 @@ def red_channel_scores(trade: Trade, year: int, training_months: int = TRAINING_
     reds, known = training.agg(F.count_if("is_red"), F.count("*")).first()
     if 0 < reds < known:
         learner = LogisticRegression(regParam=3 / known, standardization=False, maxIter=40, tol=1e-4)
-        scored = learner.fit(training).transform(later).withColumn("chance", vector_to_array(F.col("probability"))[1])
+        chance = 1 / (1 + F.exp(-_linear_score(learner.fit(training))))
     else:
-        scored = later.withColumn("chance", F.lit((reds + 1) / (known + 2)))
-    return scored.select("despacho_cifrado", "is_red", F.round("chance", STABLE_DECIMALS).alias("red_probability"))
+        chance = F.lit((reds + 1) / (known + 2))
+    return later.select("despacho_cifrado", "is_red", F.round(chance, STABLE_DECIMALS).alias("red_probability"))
 
 
 def clearance_predictions(trade: Trade, year: int, training_months: int = TRAINING_MONTHS) -> DataFrame:
@@ -72,11 +72,11 @@ def clearance_predictions(trade: Trade, year: int, training_months: int = TRAINI
     shortest, longest, known = training.agg(F.min("label"), F.max("label"), F.count("*")).first()
     if shortest != longest:
         learner = LinearRegression(regParam=1 / known, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
-        scored = learner.fit(training).transform(later)
+        log_days = _linear_score(learner.fit(training))
     else:
-        scored = later.withColumn("prediction", F.lit(shortest or 0.0))
-    predicted = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), STABLE_DECIMALS)
-    return scored.select("despacho_cifrado", "actual_days", predicted.alias("predicted_days"))
+        log_days = F.lit(shortest or 0.0)
+    predicted = F.round(F.expm1(F.greatest(log_days, F.lit(0.0))), STABLE_DECIMALS)
+    return later.select("despacho_cifrado", "actual_days", predicted.alias("predicted_days"))
 
 
 def _split(rows: DataFrame, features: Sequence[str], year: int, training_months: int) -> tuple[DataFrame, DataFrame]:
@@ -85,3 +85,15 @@ def _split(rows: DataFrame, features: Sequence[str], year: int, training_months:
     hashed = hasher.transform(checkpointed(rows.where(official_in(year))))
     is_early = official_in(year, 1, training_months)
     return hashed.where(is_early & F.isnotnull("label")), hashed.where(~is_early)
+
+
+def _linear_score(fitted: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's weighted sum of the sparse `features`.
+
+    `fitted.transform` would ship the model's training summary to the tasks, and with it the session,
+    which Spark 4.1 cannot serialise once the session has observed a metric.
+    """
+    weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda index, value: weights[index] * value)
+    return F.aggregate(terms, F.lit(fitted.intercept), lambda score, term: score + term)
