@@ -61,6 +61,11 @@ def duty_rate_by_agreement(spark: SparkSession, data_dir: str, year: int = DEFAU
     return prices.duty_rates(read_trade(spark, data_dir), year)
 
 
+def daily_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's prevailing exchange rate, and how many items use another or none."""
+    return prices.daily_rates(read_trade(spark, data_dir))
+
+
 def vat_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar VAT for the items that lack an exchange rate, at the rate that prevailed."""
     return prices.repaired_vat(read_trade(spark, data_dir))

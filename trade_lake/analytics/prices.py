@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trade_lake.functions.labels import NO_AGREEMENT, agreement_label
-from trade_lake.functions.measures import dollar_vat, only_if, percent, ratio, total
+from trade_lake.functions.measures import dollar_vat, only_if, percent, ratio, tally, total
 from trade_lake.operators.joins import lookup
 from trade_lake.operators.picking import first_per_key
 from trade_lake.operators.ranking import sequenced
@@ -33,11 +33,30 @@ def duty_rates(trade: Lines, year: int) -> DataFrame:
     )
 
 
+def daily_rates(trade: Trade) -> DataFrame:
+    """Per official day: the prevailing exchange rate, the range of rates, and the items off it or without one."""
+    items = trade.items("oficializacion", "cotizacion").where("oficializacion IS NOT NULL")
+    counts = items.groupBy("oficializacion", only_if(F.col("cotizacion") > 0, "cotizacion").alias("rate")).count()
+    rated = only_if(F.isnotnull("rate"), "count")
+    return _prevailing_rates(
+        counts,
+        lowest_rate=F.min("rate"),
+        highest_rate=F.max("rate"),
+        items=F.sum("count"),
+        other_rate_items=F.coalesce(F.sum(rated) - F.max(rated), F.lit(0)),
+        unrated_items=F.sum("count") - tally(rated),
+    )
+
+
+def _prevailing_rates(counts: DataFrame, **aggregates: Column) -> DataFrame:
+    """From item counts per day and `rate`, each day's most frequent rate, the lowest among equals."""
+    return first_per_key(counts, ["oficializacion"], F.expr("struct(rate IS NULL, -count, rate)"), ["rate"], **aggregates)
+
+
 def repaired_vat(trade: Trade) -> DataFrame:
     """Dollar VAT of the items without an exchange rate, at the rate that last prevailed on their day.
 
-    A day's prevailing rate is its items' most frequent one, the lowest among equals. It is carried
-    forward along the calendar, which turns the search for the latest earlier rate into a plain lookup.
+    Rates are carried forward along the calendar, which turns the search for the latest into a plain lookup.
     """
     items = trade.items("line_id", "oficializacion", "iva", "cotizacion").where("oficializacion IS NOT NULL")
     has_rate = F.col("cotizacion") > 0
@@ -45,11 +64,10 @@ def repaired_vat(trade: Trade) -> DataFrame:
     unrated = only_if(~has_rate, F.struct("line_id", "iva")).alias("item")
     counts = checkpointed(items.groupBy("oficializacion", only_if(has_rate, "cotizacion").alias("rate"), unrated).count())
 
-    days = first_per_key(counts, ["oficializacion"], F.expr("struct(rate IS NULL, -count, rate)"), ["rate"])
     quote = only_if(F.isnotnull("rate"), F.struct(F.col("oficializacion").alias("rate_date"), "rate"))
     # This window sees one row per calendar day.
     latest = F.last(quote, ignorenulls=True).over(Window.orderBy("oficializacion"))
-    quotes = days.select("oficializacion", latest.alias("quote"))
+    quotes = _prevailing_rates(counts).select("oficializacion", latest.alias("quote"))
     return lookup(counts.where("item IS NOT NULL"), quotes, ["oficializacion"], spread_by="item").select(
         "item.line_id", "oficializacion", "item.iva", "quote.*", dollar_vat("item.iva", "quote.rate").alias("vat_usd")
     )

@@ -13,7 +13,8 @@ from trade_lake.operators.joins import Sized, lookup, lookup_all, sized
 from trade_lake.operators.shaping import stacked
 
 # Steps of the random walk that run in one plan, between two checkpoints.
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 5
+MOVES_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not nodes.count:
         return nodes.rows.withColumn("score", F.lit(0.0))
 
-    moves = storage.checkpointed(_moves(edges, nodes, damping))
+    walk = sized(_moves(edges, nodes, damping))
+    moves = walk.rows.coalesce(math.ceil(walk.count / MOVES_PER_TASK))
     scores = nodes.rows.select("node", F.lit(1 / nodes.count).alias("score"))
     # Each step shrinks the error by `damping` at least. Dropping the jump node can quadruple it.
     shrink, error = damping**STEPS_PER_CHECKPOINT, math.inf

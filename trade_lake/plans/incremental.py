@@ -34,19 +34,17 @@ _LOAD_FIGURES = (
 _LINE_FIELDS = (*model.SUBITEM_KEY, "line_id", "archivo", "fob_dolar")
 
 
-def add_delivery(warehouse: Warehouse, raw: DataFrame, batch_id: str = DEFAULT_BATCH) -> DataFrame:
+def add_delivery(warehouse: Warehouse, raw: DataFrame, batch_id: str = DEFAULT_BATCH) -> None:
     """Add the new files among raw lines to staging, the star and the monthly totals."""
-    warehouse.replace_partitions(model.STAGING, staged(raw.where(~F.col("archivo").isin(warehouse.files.loaded()))))
-    additions = add_files(warehouse, Lines(raw), batch_id)
+    delivered = {row.archivo for row in raw.select("archivo").distinct().collect()}
+    new_files = sorted(delivered - warehouse.files.loaded())
+    warehouse.replace_partitions(model.STAGING, staged(raw.where(F.col("archivo").isin(new_files))))
+    add_files(warehouse, staged_lines(warehouse.read_partitions(model.STAGING, new_files)), batch_id)
     load_monthly_revenue(warehouse, create_item_view(Star(warehouse)))
-    return additions
 
 
-def add_files(warehouse: Warehouse, lines: Lines, batch_id: str = DEFAULT_BATCH) -> DataFrame:
-    """Add the files that are not loaded yet, one by one in order of arrival.
-
-    Returns one row for each file added since the last full load: what it brought, and the totals after it.
-    """
+def add_files(warehouse: Warehouse, lines: Lines, batch_id: str = DEFAULT_BATCH) -> None:
+    """Add the files that are not loaded yet to the star, one by one in order of arrival."""
     if not warehouse.has(model.FACT):
         warehouse.declare(model.FACT)
     unloaded = lines.where(~F.col("archivo").isin(warehouse.files.loaded()))
@@ -55,6 +53,10 @@ def add_files(warehouse: Warehouse, lines: Lines, batch_id: str = DEFAULT_BATCH)
     if files:
         with storage.scratch_folder(warehouse.spark, "additions") as scratch:
             _add_in_order(warehouse, unloaded, files, batch_id, scratch)
+
+
+def added_files(warehouse: Warehouse) -> DataFrame:
+    """One row for each file added since the last full load: what it brought, and the totals after it."""
     return warehouse.files.additions(_LOAD_FIGURES)
 
 

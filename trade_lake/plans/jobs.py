@@ -17,35 +17,35 @@ from trade_lake.plans.refresh import Load
 from trade_lake.quality.warehouse_audit import table_contents
 from trade_lake.sources import tables
 from trade_lake.sources.monthly_csv import Delivery
-from trade_lake.sources.tables import read_dictionary, read_input, read_trade
+from trade_lake.sources.tables import read_dictionary, read_input, read_spread, read_trade
 from trade_lake.sources.trade import Lines
-from trade_lake.sources.warehouse import Warehouse
+from trade_lake.sources.warehouse import Star, Warehouse
 
 EXTENDED_MEMBERS = "dim_miembros"
 
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the monthly CSV files as one all-text table."""
-    return Delivery(read_input(spark, data_dir, tables.RAW_RECORDS)).lines().drop("line_id")
+    return Delivery(read_spread(spark, data_dir, tables.RAW_RECORDS)).lines().drop("line_id")
 
 
 def bronze_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's header faults and the records a load would skip or pad."""
-    return Delivery(read_input(spark, data_dir, tables.RAW_RECORDS)).check()
+    return Delivery(read_spread(spark, data_dir, tables.RAW_RECORDS)).check()
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the monthly CSV files, and say what each table holds."""
     warehouse = Warehouse(spark, warehouse_dir)
-    records = read_input(spark, data_dir, tables.RAW_RECORDS)
+    records = read_spread(spark, data_dir, tables.RAW_RECORDS)
     Load(warehouse, lambda: Delivery(records).lines(), lambda: read_dictionary(spark, data_dir)).run()
-    return table_contents(warehouse, spark.table(model.ITEM_VIEW))
+    return table_contents(warehouse, olap.item_view(Star(warehouse)))
 
 
 def warehouse_schema_reset(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Declare all tables anew, empty, and show how well each column's type fits the source values."""
     warehouse = Warehouse(spark, warehouse_dir)
-    sources = [read_input(spark, data_dir, tables.RAW_LINES), read_dictionary(spark, data_dir)]
+    sources = [read_spread(spark, data_dir), read_dictionary(spark, data_dir)]
     schema.reset_schema(warehouse)
     return schema.describe_schema(warehouse, *[source for source in sources if source is not None])
 
@@ -53,7 +53,7 @@ def warehouse_schema_reset(spark: SparkSession, data_dir: str, warehouse_dir: st
 def silver_staging_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Clean and type all lines into the staging table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    staging.load_staging(warehouse, read_input(spark, data_dir, tables.RAW_LINES))
+    staging.load_staging(warehouse, read_spread(spark, data_dir))
     return warehouse.read(model.STAGING).drop("long_amounts")
 
 
@@ -112,22 +112,26 @@ def dimension_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return matches
 
 
+def _build_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Star:
+    return load_star(Warehouse(spark, warehouse_dir), Lines(read_spread(spark, data_dir)))
+
+
 def fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the dimensions and the fact, and show the fact with its keys resolved."""
-    return readable_fact(load_star(Warehouse(spark, warehouse_dir), read_trade(spark, data_dir)))
+    return readable_fact(_build_star(spark, data_dir, warehouse_dir))
 
 
 def gold_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
     """Build the star and publish its 13 tables over any earlier export."""
-    star = load_star(Warehouse(spark, warehouse_dir), read_trade(spark, data_dir))
+    star = _build_star(spark, data_dir, warehouse_dir)
     return export_star(star.warehouse, export_dir)
 
 
 def olap_item_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the star and offer the view with one row per item over it."""
-    return olap.create_item_view(load_star(Warehouse(spark, warehouse_dir), read_trade(spark, data_dir)))
+    return olap.create_item_view(_build_star(spark, data_dir, warehouse_dir))
 
 
 def olap_monthly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -142,18 +146,20 @@ def olap_top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the monthly files that the fact lacks, one at a time."""
-    return incremental.add_files(Warehouse(spark, warehouse_dir), read_trade(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    incremental.add_files(warehouse, Lines(read_spread(spark, data_dir)))
+    return incremental.added_files(warehouse)
 
 
 def monthly_file_withdrawal(spark: SparkSession, data_dir: str, file_name: str = "2025_MARZO.csv") -> DataFrame:
     """Try the withdrawal of a file on a scratch copy of the star, and show what becomes of its items."""
-    star = load_star(Warehouse(spark), read_trade(spark, data_dir))
+    star = _build_star(spark, data_dir)
     return incremental.withdraw_file(star.warehouse, file_name)
 
 
 def amendment_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the newest version of each amended sub-item into the staged lines."""
-    inputs = [staging.staged(read_input(spark, data_dir, table)) for table in (tables.RAW_LINES, tables.AMENDMENTS)]
+    inputs = [staging.staged(read_spread(spark, data_dir, table)) for table in (tables.RAW_LINES, tables.AMENDMENTS)]
     merged = amendments.merge_amendments(Warehouse(spark, warehouse_dir), *inputs)
     return staging.staged_lines(merged).lines(
         "source", "source_id", "action", *model.SUBITEM_KEY, *model.DATE_FIELDS, "canal", "fob_dolar", "iva"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trade_lake import model
-from trade_lake.functions.measures import subitem_value
+from trade_lake.functions.measures import only_if, subitem_value, total
 from trade_lake.functions.text import fingerprint
 from trade_lake.operators.joins import lookup
 from trade_lake.operators.picking import first_per_key
@@ -95,6 +95,40 @@ def subitem_value_gaps(trade: Trade) -> DataFrame:
     return compared.where(F.abs("difference") > allowance)
 
 
+def numbering_gaps(trade: Trade) -> DataFrame:
+    """The items that lack some of the sub-item numbers from 1 to their highest.
+
+    Without number 1, the item's first line may be still to come, and its values may yet change.
+    """
+    number = F.col("numero_subitem")
+    return (
+        trade.lines(*model.SUBITEM_KEY)
+        .distinct()
+        .groupBy(*model.ITEM_KEY)
+        .agg(
+            F.max(number).alias("highest_number"),
+            (F.max(number) - F.count_if(number > 0)).alias("missing_numbers"),
+            (F.min(only_if(number > 0, number)) > 1).alias("lacks_first"),
+        )
+        .where("despacho_cifrado IS NOT NULL AND item IS NOT NULL AND missing_numbers > 0")
+    )
+
+
+def reassigned_sections(trade: Lines) -> DataFrame:
+    """Items and FOB per declared section and the different one of their product, null included.
+
+    Reports take an item's section from the one line that describes its tariff code, so a flaw in that
+    line moves all of the code's value.
+    """
+    items = trade.items("posicion", "rubro", "fob_dolar").withColumnRenamed("rubro", "declared_rubro")
+    return (
+        trade.per_product(items, ["fob_dolar"], "rubro")
+        .where("declared_rubro IS DISTINCT FROM rubro")
+        .groupBy("declared_rubro", F.col("rubro").alias("reported_rubro"))
+        .agg(F.count("*").alias("tariff_codes"), F.sum("items").alias("items"), total("fob_dolar").alias("fob_usd"))
+    )
+
+
 def broken_tax_rules(trade: Lines) -> DataFrame:
     """One row per item and rule by which its tax base or tax total doesn't follow from the parts."""
     rules = {name: [F.expr(part).cast(model.TOTAL) for part in parts] for name, parts in TAX_RULES.items()}

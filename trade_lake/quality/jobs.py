@@ -9,14 +9,23 @@ from trade_lake.plans.fact import load_star
 from trade_lake.plans.refresh import STAR_STEPS, Load
 from trade_lake.quality import deduplication, item_checks, key_audits, line_checks, raw_verification
 from trade_lake.quality.warehouse_audit import audit_warehouse
-from trade_lake.sources.tables import ARCHIVE_FACTS, ARCHIVE_MEMBERS, RAW_LINES, read_dictionary, read_input, read_trade
+from trade_lake.sources.tables import (
+    ARCHIVE_FACTS,
+    ARCHIVE_MEMBERS,
+    RAW_LINES,
+    read_dictionary,
+    read_input,
+    read_spread,
+    read_trade,
+)
+from trade_lake.sources.trade import Lines
 from trade_lake.sources.warehouse import Warehouse
 
 
 def warehouse_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load staging and the star, and audit the stored tables."""
     warehouse = Warehouse(spark, warehouse_dir)
-    load = Load(warehouse, lambda: read_input(spark, data_dir, RAW_LINES), lambda: read_dictionary(spark, data_dir))
+    load = Load(warehouse, lambda: read_spread(spark, data_dir), lambda: read_dictionary(spark, data_dir))
     load.run(STAR_STEPS)
     return audit_warehouse(warehouse).figures
 
@@ -72,8 +81,8 @@ def reconcile_raw_with_gold(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the star and set its monthly figures beside an independent count from the raw lines."""
-    trade = read_trade(spark, data_dir)
-    return raw_verification.reconcile(load_star(Warehouse(spark, warehouse_dir), trade), trade.table, year)
+    star = load_star(Warehouse(spark, warehouse_dir), Lines(read_spread(spark, data_dir)))
+    return raw_verification.reconcile(star, read_input(spark, data_dir, RAW_LINES), year)
 
 
 def carry_over_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +92,12 @@ def carry_over_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and field, the values that are missing, unreadable or truly zero."""
-    return line_checks.unreadable_values(read_input(spark, data_dir, RAW_LINES))
+    return line_checks.unreadable_values(read_spread(spark, data_dir))
 
 
 def line_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set aside the lines that cannot be traced, dated or converted, and pass the rest on."""
-    return line_checks.quarantine_lines(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, RAW_LINES))
+    return line_checks.quarantine_lines(Warehouse(spark, warehouse_dir), read_spread(spark, data_dir))
 
 
 def repeated_subitems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +118,13 @@ def subitem_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def tax_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose tax base or tax total doesn't follow from its components."""
     return item_checks.broken_tax_rules(read_trade(spark, data_dir))
+
+
+def subitem_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items whose sub-item numbers have holes, a sign of lines that were never delivered."""
+    return item_checks.numbering_gaps(read_trade(spark, data_dir))
+
+
+def section_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items and FOB that reports show under another section than the one declared."""
+    return item_checks.reassigned_sections(read_trade(spark, data_dir))

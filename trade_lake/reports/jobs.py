@@ -1,13 +1,16 @@
-"""The standing reports, run straight on the lines of a data folder."""
+"""The standing reports, run on the lines of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trade_lake.model import DEFAULT_YEAR
+from trade_lake.plans.export import export_star
+from trade_lake.plans.fact import load_star
 from trade_lake.reports import composition, dashboard, headline, packaging, rankings
-from trade_lake.sources.tables import read_trade
-from trade_lake.sources.warehouse import Warehouse
+from trade_lake.sources.tables import read_spread, read_trade
+from trade_lake.sources.trade import Lines
+from trade_lake.sources.warehouse import Star, Warehouse
 
 
 def report_fob_total(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -50,6 +53,14 @@ def report_dashboard(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
     return dashboard.panels(read_trade(spark, data_dir), year)
 
 
+def report_dashboard_from_export(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The dashboard as the report tools see it: the star is built, exported and read from the exported files."""
+    star = load_star(Warehouse(spark), Lines(read_spread(spark, data_dir)))
+    export_dir = f"{star.warehouse.root}/export"
+    export_star(star.warehouse, export_dir)
+    return dashboard.panels(Star.published(spark, export_dir), year)
+
+
 def dashboard_cube(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, warehouse_dir: str | None = None
 ) -> DataFrame:

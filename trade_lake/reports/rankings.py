@@ -37,9 +37,9 @@ def top_products(trade: Trade, year: int, count: int = 5) -> DataFrame:
     return best.select("position", "mercaderia", shortened(best.mercaderia, LABEL_WIDTH).alias("label"), "fob_total")
 
 
-def top_sections(trade: Trade, year: int | None = None, count: int = 8) -> DataFrame:
-    """The largest product sections, by default over all dates, with the total of all sections."""
-    codes = trade.per_product(trade.items("posicion", "fob_dolar", year=year), ["fob_dolar"], "rubro")
+def top_sections(trade: Trade, count: int = 8) -> DataFrame:
+    """The largest product sections over all dates, with the total of all sections."""
+    codes = trade.per_product(trade.items("posicion", "fob_dolar"), ["fob_dolar"], "rubro")
     sections = _fob_per(codes, "rubro").withColumn("grand_total", overall("fob_total"))
     best = top(sections, count, F.desc("fob_total"), "rubro")
     label = shortened(best.rubro, LABEL_WIDTH).alias("label")

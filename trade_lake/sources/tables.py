@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trade_lake import model, storage
 from trade_lake.model import Table
 from trade_lake.sources.trade import Lines
 
+# Fewer rows than this are not worth a task of their own.
+SHORTEST_RUN = 2000
+
 _RAW_FIELDS = dict.fromkeys(model.SOURCE_FIELDS, "string")
 
 # The lines of the monthly files, split into fields but not cleaned.
@@ -47,6 +51,24 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(input_path(data_dir, table))
 
 
+def read_spread(spark: SparkSession, data_dir: str, table: Table = RAW_LINES) -> DataFrame:
+    """An input table for a job that parses or rewrites whole rows.
+
+    Spark cannot split a Parquet row group. A table with too few of them to keep half the cores busy
+    is dealt out in equal runs of rows; any larger table is read as it lies, without a shuffle.
+    """
+    rows = read_input(spark, data_dir, table)
+    cores = spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    splits = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    if 2 * len(splits) >= cores or sum(splits) < 2 * SHORTEST_RUN:
+        return rows
+    run = max(sum(splits) // cores + 1, SHORTEST_RUN)
+    first_task = F.pmod(F.hash("_metadata.file_path"), F.lit(cores))
+    return rows.repartitionById(cores, first_task + (F.col("_metadata.row_index") / run).cast("int"))
+
+
 def read_trade(spark: SparkSession, data_dir: str) -> Lines:
     """The delivered lines of a data folder, typed on demand."""
     return Lines(read_input(spark, data_dir, RAW_LINES))

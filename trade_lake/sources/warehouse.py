@@ -131,6 +131,11 @@ class Warehouse:
             nothing=conformed(self._no_rows(table), table).drop("archivo"),
         )
 
+    def create_views(self) -> None:
+        """Offer the stored tables to the session's SQL users, under their names."""
+        for table in filter(self.has, (*model.BASE_TABLES, model.MONTHLY_REVENUE)):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def members(self, dimensions: Sequence[Dimension] = model.DIMENSIONS) -> DataFrame:
         """The stored dimensions stacked as (dim_name, member_id, clave), `clave` being the natural key."""
         return stacked(
