@@ -6,6 +6,7 @@ rows of hot keys are then salted, so that no task receives a whole key.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,8 +23,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a row and each of its columns cost in a broadcast hash table, apart from their text.
 ROW_OVERHEAD_BYTES, COLUMN_BYTES = 48, 16
 
-# Keys on more than this share of the rows are salted; there can be at most 1 / share of them.
-HOT_KEY_SHARE = 0.0002
+# A sketch finds this many of the most frequent keys. Their rows are cut into pieces so small that this
+# many fill a partition, which evens out the pieces that the shuffle happens to send to the same task.
+HOT_KEYS, PIECES_PER_PARTITION = 5000, 64
 
 
 @dataclass(frozen=True)
@@ -97,12 +99,16 @@ def lookup_all(
 
 
 def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many partitions a key's rows are spread: all for a hot key, else one."""
+    """Into how many pieces a key's rows are cut: a power of two that grows with the key's share of the rows."""
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    listed = ", ".join(f"{value}L" for value in hot_hashes) or "NULL"
-    return F.expr(f"if({key_hash} IN ({listed}), {partitions}, 1)")
+    row_count, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {HOT_KEYS}, {4 * HOT_KEYS})").first()
+    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes_by_salts = defaultdict(list)
+    for value, count in frequent:
+        if pieces := count * all_pieces // row_count:
+            hashes_by_salts[2 ** pieces.bit_length()].append(f"{value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in hashes_by_salts.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def _salted_join(
