@@ -19,6 +19,7 @@ from trade_lake.model import Table
 from trade_lake.sources import tables
 
 JANUARY, FEBRUARY, MARCH = "2025_ENERO.csv", "2025_FEBRERO.csv", "2025_MARZO.csv"
+ODD_FILE_NAME = "2025_AÑO=50%/'" + "x" * 300 + ".csv"
 
 _INPUTS = {
     "lines": tables.RAW_LINES,
@@ -131,7 +132,7 @@ def awkward_tables(size: int = 1800, seed: int = 7) -> dict[str, list[dict]]:
         values = {field: pick(pool) for field, pool in _POOLS.items()}
         return values if number % 3 else values | {"despacho_cifrado": "HOT", "item": "1", "numero_subitem": "2"}
 
-    files = (JANUARY, FEBRUARY, MARCH, MARCH, "2025_A=B 50%'.csv", "2024_DICIEMBRE.csv")
+    files = (JANUARY, FEBRUARY, MARCH, MARCH, ODD_FILE_NAME, "2024_DICIEMBRE.csv", "")
     lines = [{"line_id": number * 37 - 500, "archivo": pick(files), **fields(number)} for number in range(size)]
     lines += [row | {"line_id": 2**40 + number, "archivo": pick(files)} for number, row in enumerate(lines[:60])]
 

@@ -59,10 +59,11 @@ def test_reset_leaves_empty_tables_that_any_reader_can_open(spark, tmp_path):
     columns = jobs.warehouse_schema_reset(spark, data_dir, warehouse.root)
 
     for table in model.BASE_TABLES:
-        stored = spark.read.parquet(warehouse.path(table)).drop(*table.partition_by)
+        stored = spark.read.parquet(warehouse.path(table)).drop(model.FILE_PARTITION)
         assert stored.isEmpty()
-        assert dict(stored.dtypes) == {name: kind for name, kind in table.columns.items() if name not in table.partition_by}
-        assert {field.name for field in stored.schema if field.metadata.get("primary_key")} == {table.primary_key} - {None}
+        assert dict(stored.dtypes) == table.columns
+        marked = {field.name for field in stored.schema if field.metadata.get("primary_key")}
+        assert marked == {table.primary_key} - {None}
     assert columns.count() == sum(len(table.columns) for table in model.BASE_TABLES)
     assert columns.where("is_primary_key").count() == 14
     fob = columns.where("column_name = 'fob_usd'")

@@ -1,3 +1 @@
 """Models trained on the earlier months of a year and applied to the later ones."""
-
-TRAINING_MONTHS = 9

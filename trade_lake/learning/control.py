@@ -1,24 +1,22 @@
 """Models of customs control: which declarations go to the red channel, and how long clearing takes.
 
-Both are linear models over hashed categories, so their size is fixed and unseen values need no care.
+Both are linear models with a light ridge penalty. Declarations that look alike are merged into one
+weighted row before fitting, so that the optimiser's many passes don't read every declaration.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trade_lake import model
 from trade_lake.functions.dates import clearance_days, official_in
 from trade_lake.functions.labels import CHANNEL_NAMES, RED_CHANNEL
-from trade_lake.functions.measures import only_if
-from trade_lake.learning import TRAINING_MONTHS
+from trade_lake.functions.measures import only_if, tally
+from trade_lake.learning.training import TRAINING_MONTHS, hashed, in_fixed_order, linear_score
+from trade_lake.operators.joins import Sized, sized
 from trade_lake.sources.trade import Trade
 from trade_lake.storage import checkpointed
 
@@ -26,10 +24,7 @@ RISK_FIELDS = ("operacion", "regimen", "aduana", "medio_transporte", "pais_orige
 DELAY_FIELDS = ("canal", "aduana", "medio_transporte", "rubro")
 USED_GOODS = "USADO"
 
-HASHED_FEATURES = 2**13
-
-# Tasks add up their gradients in no fixed order. Results keep only the decimals that this cannot touch.
-STABLE_DECIMALS = 5
+_FITTING = {"weightCol": "count", "standardization": False, "maxIter": 40, "tol": 1e-4}
 
 
 def red_channel_scores(trade: Trade, year: int, training_months: int = TRAINING_MONTHS) -> DataFrame:
@@ -37,23 +32,26 @@ def red_channel_scores(trade: Trade, year: int, training_months: int = TRAINING_
 
     The model sees what is known when a declaration is lodged: its header, its size and its dearest item.
     """
-    declarations = trade.declarations(
-        *("oficializacion", "canal", "fob_dolar", "uso", *RISK_FIELDS),
-        size=F.log(F.count("*")),
-        dearest_item=F.log1p(F.greatest(F.max("fob_dolar"), F.lit(0))),
-        has_used_goods=F.count_if(F.col("uso") == USED_GOODS) > 0,
+    goods = {
+        "size": F.floor(F.log2(F.count("*"))),
+        "dearest_item": F.floor(F.log1p(F.greatest(F.max("fob_dolar"), F.lit(0)))),
+        "has_used_goods": F.count_if(F.col("uso") == USED_GOODS) > 0,
+    }
+    declarations = (
+        trade.declarations("oficializacion", "canal", "fob_dolar", "uso", *RISK_FIELDS, **goods)
+        .where(F.col("canal").isin(*CHANNEL_NAMES))
+        .withColumn("is_red", F.col("canal") == RED_CHANNEL)
     )
-    labelled = declarations.where(F.col("canal").isin(*CHANNEL_NAMES)).withColumn("is_red", F.col("canal") == RED_CHANNEL)
-    features = [*RISK_FIELDS, "size", "dearest_item", "has_used_goods"]
-    training, later = _split(labelled.selectExpr("*", "double(is_red) AS label"), features, year, training_months)
+    features = [*RISK_FIELDS, *goods]
+    cases, later = _split(declarations, [*features, "is_red"], year, training_months)
 
-    reds, known = training.agg(F.count_if("is_red"), F.count("*")).first()
+    reds, known = cases.rows.agg(tally(only_if("is_red", "count")), tally("count")).first()
     if 0 < reds < known:
-        learner = LogisticRegression(regParam=3 / known, standardization=False, maxIter=40, tol=1e-4)
-        chance = 1 / (1 + F.exp(-_linear_score(learner.fit(training))))
+        examples = _examples(cases, features, "double(is_red)")
+        chance = 1 / (1 + F.exp(-linear_score(LogisticRegression(regParam=3 / known, **_FITTING).fit(examples))))
     else:
         chance = F.lit((reds + 1) / (known + 2))
-    return later.select("despacho_cifrado", "is_red", F.round(chance, STABLE_DECIMALS).alias("red_probability"))
+    return hashed(later, features).select("despacho_cifrado", "is_red", chance.alias("red_probability"))
 
 
 def clearance_predictions(trade: Trade, year: int, training_months: int = TRAINING_MONTHS) -> DataFrame:
@@ -62,38 +60,28 @@ def clearance_predictions(trade: Trade, year: int, training_months: int = TRAINI
     Delays multiply and have a long tail, so the model fits their logarithm, which aims at the median.
     """
     days = clearance_days()
-    declarations = (
-        trade.declarations(*model.DATE_FIELDS, *DELAY_FIELDS)
-        .withColumn("actual_days", only_if(days >= 0, days))
-        .withColumn("label", F.log1p("actual_days"))
-    )
-    training, later = _split(declarations, DELAY_FIELDS, year, training_months)
+    declarations = trade.declarations(*model.DATE_FIELDS, *DELAY_FIELDS).withColumn("days", only_if(days >= 0, days))
+    cases, later = _split(declarations, [*DELAY_FIELDS, "days"], year, training_months)
 
-    shortest, longest, known = training.agg(F.min("label"), F.max("label"), F.count("*")).first()
+    shortest, longest, known = cases.rows.agg(F.min("days"), F.max("days"), tally("count")).first()
     if shortest != longest:
-        learner = LinearRegression(regParam=1 / known, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
-        log_days = _linear_score(learner.fit(training))
+        examples = _examples(cases, list(DELAY_FIELDS), "log1p(days)")
+        log_days = linear_score(LinearRegression(regParam=1 / known, solver="l-bfgs", **_FITTING).fit(examples))
+        predicted = F.expm1(F.greatest(log_days, F.lit(0.0)))
     else:
-        log_days = F.lit(shortest or 0.0)
-    predicted = F.round(F.expm1(F.greatest(log_days, F.lit(0.0))), STABLE_DECIMALS)
-    return later.select("despacho_cifrado", "actual_days", predicted.alias("predicted_days"))
+        predicted = F.lit(float(shortest or 0))
+    return hashed(later, DELAY_FIELDS).select(
+        "despacho_cifrado", F.col("days").alias("actual_days"), predicted.alias("predicted_days")
+    )
 
 
-def _split(rows: DataFrame, features: Sequence[str], year: int, training_months: int) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows of the training months and all rows of the rest of the year, with `features`."""
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
-    hashed = hasher.transform(checkpointed(rows.where(official_in(year))))
+def _split(rows: DataFrame, columns: list[str], year: int, training_months: int) -> tuple[Sized, DataFrame]:
+    """The training months as a `count` per value of `columns`, the outcome last; and the year's later rows."""
+    of_year = checkpointed(rows.where(official_in(year)))
     is_early = official_in(year, 1, training_months)
-    return hashed.where(is_early & F.isnotnull("label")), hashed.where(~is_early)
+    return sized(of_year.where(is_early & F.isnotnull(columns[-1])).groupBy(*columns).count()), of_year.where(~is_early)
 
 
-def _linear_score(fitted: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """The model's weighted sum of the sparse `features`.
-
-    `fitted.transform` would ship the model's training summary to the tasks, and with it the session,
-    which Spark 4.1 cannot serialise once the session has observed a metric.
-    """
-    weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
-    features = F.unwrap_udt("features")
-    terms = F.zip_with(features["indices"], features["values"], lambda index, value: weights[index] * value)
-    return F.aggregate(terms, F.lit(fitted.intercept), lambda score, term: score + term)
+def _examples(cases: Sized, features: list[str], label: str) -> DataFrame:
+    ordered = in_fixed_order(cases.rows, cases.count, cases.rows.columns)
+    return hashed(ordered, features).withColumn("label", F.expr(label))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trade_lake.functions.dates import official_in
 from trade_lake.functions.text import ascii_lower
-from trade_lake.learning import TRAINING_MONTHS
+from trade_lake.learning.training import TRAINING_MONTHS
 from trade_lake.operators.joins import lookup
 from trade_lake.operators.picking import first_per_key
 from trade_lake.sources.trade import Lines
@@ -25,6 +25,10 @@ def _words(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(ascii_lower(F.col(text)), F.lit(r"\p{L}[\p{L}\p{N}]*"), 0))
 
 
+def _most_frequent_first() -> Column:
+    return F.struct(F.negative("count"), "section")
+
+
 def word_votes(labelled: DataFrame) -> DataFrame:
     """From rows of (text, section): each `word` with its most frequent `section` and its `vote`.
 
@@ -32,7 +36,7 @@ def word_votes(labelled: DataFrame) -> DataFrame:
     gets next to none, and one seen often in a single section outweighs the rest of a text.
     """
     counts = labelled.select(F.explode(_words("text")).alias("word"), "section").groupBy("word", "section").count()
-    words = first_per_key(counts, ["word"], F.expr("struct(-count, section)"), ["section", "count"], seen=F.sum("count"))
+    words = first_per_key(counts, ["word"], _most_frequent_first(), ["section", "count"], seen=F.sum("count"))
     return words.select("word", "section", F.ceil(F.expr("count / (seen - count + 2)") * VOTE_UNITS).alias("vote"))
 
 
@@ -45,7 +49,7 @@ def suggested_sections(trade: Lines, year: int, training_months: int = TRAINING_
     items = checkpointed(described.withColumnsRenamed({"full_description": "text", "rubro": "declared_rubro"}))
     is_early = official_in(year, 1, training_months)
     training = items.where(is_early).selectExpr("text", "declared_rubro AS section")
-    most_frequent = training.groupBy("section").count().agg(F.expr("min_by(section, struct(-count, section))")).scalar()
+    most_frequent = training.groupBy("section").count().agg(F.min_by("section", _most_frequent_first())).scalar()
 
     item = ["line_id", "declared_rubro"]
     words = items.where(~is_early).select(*item, F.explode_outer(_words("text")).alias("word"))

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trade_lake.functions.measures import ratio
+from trade_lake.learning.training import in_fixed_order
 from trade_lake.sources.trade import Trade
 from trade_lake.storage import checkpointed
 
 FEATURES = ("log_value", "log_weight", "packaging")
-CODES_PER_TASK = 2000
 
 
 def logistic_profiles(trade: Trade, year: int) -> DataFrame:
@@ -42,8 +40,6 @@ def product_segments(trade: Trade, year: int, count: int = 6, seed: int = 1) ->
     if not varying:
         return profiles.withColumn("segment", F.lit(0))
 
-    # The first centres are drawn per partition, so partitions and their order must follow from the data alone.
-    placed = profiles.repartition(math.ceil(codes / CODES_PER_TASK), "posicion").sortWithinPartitions("posicion")
-    points = checkpointed(placed.withColumn("features", array_to_vector(F.array(*varying))))
+    points = in_fixed_order(profiles, codes, ["posicion"]).withColumn("features", array_to_vector(F.array(*varying)))
     clusters = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
     return clusters.transform(points).select("posicion", *FEATURES, "segment")

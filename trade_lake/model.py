@@ -47,6 +47,10 @@ ITEM_KEY = ("despacho_cifrado", "item")
 SUBITEM_KEY = (*ITEM_KEY, "numero_subitem")
 PRODUCT_ATTRIBUTES = ("rubro", "desc_capitulo", "desc_partida", "desc_posicion", "mercaderia")
 
+# Staging and fact are partitioned by delivered file, the unit that is added and withdrawn. The
+# partition is named by a hash of `archivo`, since not every file name makes a valid folder name.
+FILE_PARTITION = "file_hash"
+
 
 def amount_type(field: str) -> str:
     """The decimal type of an amount: cents, except for the four decimals of the unit price."""
@@ -55,12 +59,15 @@ def amount_type(field: str) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. `columns` maps each name to its Spark SQL type, in table order."""
+    """A stored table. `columns` maps each name to its Spark SQL type, in table order.
+
+    It may be partitioned by one of its columns, or by `FILE_PARTITION`.
+    """
 
     name: str
     columns: Mapping[str, str]
     primary_key: str | None = None
-    partition_by: tuple[str, ...] = ()
+    partition: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -166,7 +173,6 @@ FACT_FIELDS = {
     **FACT_MEASURES,
 }
 
-# Staging and fact are partitioned by delivered file, the unit that is added and withdrawn.
 FACT = Table(
     "fact_aduana",
     {
@@ -185,11 +191,11 @@ FACT = Table(
         "archivo": "string",
     },
     primary_key="id_fact",
-    partition_by=("archivo",),
+    partition=FILE_PARTITION,
 )
 
 # The exported fact is partitioned by official year instead, which is what reports filter on.
-PUBLISHED_FACT = Table(FACT.name, {**FACT.columns, "anio": "int"}, FACT.primary_key, ("anio",))
+PUBLISHED_FACT = Table(FACT.name, {**FACT.columns, "anio": "int"}, FACT.primary_key, partition="anio")
 
 # Staging holds amounts unrounded, as doubles. The rare line with more digits in an amount than a
 # double keeps also has its amounts' texts in `long_amounts`, so that the fact is right to the cent.
@@ -205,7 +211,7 @@ STAGING = Table(
         "long_amounts": "array<string>",
     },
     primary_key="line_id",
-    partition_by=("archivo",),
+    partition=FILE_PARTITION,
 )
 
 # The dictionary of destination codes: the model's column names and the workbook's normalised ones.

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trade_lake import storage
@@ -51,10 +51,10 @@ class Sized:
 
 
 def sized(rows: DataFrame, materialise: Callable[[DataFrame], DataFrame] = storage.checkpointed) -> Sized:
-    """Compute a table once and measure it in the same pass."""
-    measured = Observation()
-    stored = materialise(rows.observe(measured, F.count("*").alias("count"), F.sum(_row_size(rows)).alias("size")))
-    return Sized(stored, measured.get["count"], measured.get["size"] or 0)
+    """Compute a table once, and measure it."""
+    stored = materialise(rows)
+    [(count, size)] = stored.agg(F.count("*"), F.sum(_row_size(stored))).collect()
+    return Sized(stored, count, size or 0)
 
 
 def measure(tables: Sequence[DataFrame]) -> list[Sized]:

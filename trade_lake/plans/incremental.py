@@ -39,7 +39,7 @@ def add_delivery(warehouse: Warehouse, raw: DataFrame, batch_id: str = DEFAULT_B
     delivered = {row.archivo for row in raw.select("archivo").distinct().collect()}
     new_files = sorted(delivered - warehouse.files.loaded())
     warehouse.replace_partitions(model.STAGING, staged(raw.where(F.col("archivo").isin(new_files))))
-    add_files(warehouse, staged_lines(warehouse.read_partitions(model.STAGING, new_files)), batch_id)
+    add_files(warehouse, staged_lines(warehouse.read_file_rows(model.STAGING, new_files)), batch_id)
     load_monthly_revenue(warehouse, create_item_view(Star(warehouse)))
 
 
@@ -78,14 +78,15 @@ def _add_in_order(warehouse: Warehouse, new: Trade, files: list[Row], batch_id:
             lambda: id_set(takeovers.where("holder IS NOT NULL"), "holder.place.line_id", per=["turn"]),
         ],
     )
-    keyed = storage.store(fact_rows(warehouse, new, flagged, batch_id), f"{scratch}/fact", ["archivo"])
+    prepared = Warehouse(warehouse.spark, scratch)
+    prepared.replace(model.FACT, fact_rows(warehouse, new, flagged, batch_id))
 
     no_change = Row(items_added=0, flags_moved=0, fob_change=Decimal(0), touched=[])
     total_items, _, total_fob, _ = changes.get(0, no_change)
     earlier_loads = warehouse.files.addition_count()
     for turn, file in enumerate(files, start=1):
         change = changes.get(turn, no_change)
-        rows = keyed.where(F.col("archivo") == file.archivo)
+        rows = prepared.read_file_rows(model.FACT, [file.archivo])
         if change.touched:
             corrected = _with_flag(warehouse, change.touched, displaced.where(f"turn = {turn}"), False)
             rows = rows.unionByName(corrected)
@@ -142,7 +143,7 @@ def _changes_per_turn(takeovers: DataFrame) -> dict[int, Row]:
 
 def _with_flag(warehouse: Warehouse, file_names: list[str], ids: Sized, flag: bool) -> DataFrame:
     """The stored rows of some files, with the flag of the lines in `ids` set to `flag`."""
-    rows = warehouse.read_partitions(model.FACT, file_names)
+    rows = warehouse.read_file_rows(model.FACT, file_names)
     marked = mark_members(rows, "id_fact", ids, "affected")
     corrected = marked.withColumn("es_primer_subitem", F.expr(f"if(affected, {flag}, es_primer_subitem)"))
     return (corrected if ids.fits_broadcast else corrected.hint("rebalance", "archivo")).select(*rows.columns)

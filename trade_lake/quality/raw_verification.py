@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trade_lake import model
 from trade_lake.functions.dates import official_in, official_month
-from trade_lake.functions.measures import only_if, share, tally, total, total_or_zero
-from trade_lake.functions.parsing import amount_or_null, typed_field
+from trade_lake.functions.measures import only_if, ratio, share, tally, total, total_or_zero
+from trade_lake.functions.parsing import amount, amount_or_null, typed_field
 from trade_lake.operators.picking import first_per_key
 from trade_lake.operators.ranking import top_per_panel
 from trade_lake.operators.shaping import labels, stacked
@@ -49,8 +49,8 @@ def _items_per_scope(raw: DataFrame, year: int, month: int, fields: Sequence[str
     return _first_met(scoped, "scope", fields)
 
 
-def _float_sum(amount: Column | str) -> Column:
-    return F.coalesce(F.sum(amount).cast("double"), F.lit(0.0))
+def _float_sum(values: Column | str) -> Column:
+    return F.coalesce(F.sum(values).cast("double"), F.lit(0.0))
 
 
 def month_totals(raw: DataFrame, year: int, month: int) -> DataFrame:
@@ -72,7 +72,7 @@ def month_totals(raw: DataFrame, year: int, month: int) -> DataFrame:
 def month_rankings(raw: DataFrame, year: int, month: int) -> DataFrame:
     """A month's largest origins, tariff codes and offices, for all operations, imports and exports."""
     items = _items_per_scope(raw, year, month, [*PANEL_FIELDS.values(), "fob_dolar", "mercaderia", "met"])
-    fob = amount_or_null(F.col("fob_dolar"), _UNROUNDED).alias("fob")
+    fob = amount(F.col("fob_dolar"), _UNROUNDED).alias("fob")
     names = [typed_field(field).alias(panel) for panel, field in PANEL_FIELDS.items()]
     entries = items.select("scope", "met", fob, typed_field("mercaderia").alias("mercaderia"), *names).unpivot(
         ["scope", "met", "fob", "mercaderia"], list(PANEL_FIELDS), "panel", "name"
@@ -81,11 +81,16 @@ def month_rankings(raw: DataFrame, year: int, month: int) -> DataFrame:
     sums = (
         entries.where("name IS NOT NULL")
         .groupBy("scope", "panel", "name")
-        .agg(F.min_by("mercaderia", only_if(describes, "met")).alias("description"), _float_sum("fob").alias("fob_total"))
+        .agg(F.min_by("mercaderia", only_if(describes, "met")).alias("description"), F.sum("fob").alias("fob"))
     )
-    office_share = only_if(F.col("panel") == "office", share("fob_total", "scope", "panel"))
-    return top_per_panel(sums, PANEL_LENGTHS, F.desc("fob_total"), "name", within=["scope"]).select(
-        "scope", "panel", "position", "name", "description", "fob_total", office_share.alias("share_pct")
+    return top_per_panel(sums, PANEL_LENGTHS, F.desc("fob"), "name", within=["scope"]).select(
+        "scope",
+        "panel",
+        "position",
+        "name",
+        "description",
+        F.col("fob").cast("double").alias("fob_total"),
+        only_if(F.col("panel") == "office", share("fob", "scope", "panel")).alias("share_pct"),
     )
 
 
@@ -99,11 +104,16 @@ def reconcile(star: Trade, raw: DataFrame, year: int) -> DataFrame:
         .groupBy(official_month())
         .agg(F.count("*").alias("gold_items"), total("fob_dolar").alias("gold_fob"), total("iva_usd").alias("gold_vat"))
     )
-    vat = F.try_divide(typed_field("iva").cast("double"), typed_field("cotizacion").cast("double"))
+    amounts = ["fob_dolar", "iva", "cotizacion"]
     recounted = (
-        _first_met(_lines_of(raw, year, 1, 12).select("*", official_month()), "anio_mes", ["fob_dolar", "iva", "cotizacion"])
+        _first_met(_lines_of(raw, year, 1, 12).select("*", official_month()), "anio_mes", amounts)
+        .withColumns({field: typed_field(field) for field in amounts})
         .groupBy("anio_mes")
-        .agg(F.count("*").alias("raw_items"), total(typed_field("fob_dolar")).alias("raw_fob"), F.sum(vat).alias("raw_vat"))
+        .agg(
+            F.count("*").alias("raw_items"),
+            total("fob_dolar").alias("raw_fob"),
+            F.sum(ratio("iva", "cotizacion")).alias("raw_vat"),
+        )
     )
     months = labels(raw.sparkSession, "anio_mes", [f"{year:04d}-{month:02d}" for month in range(1, 13)])
     return (

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from trade_lake import model, storage
 from trade_lake.functions.dates import official_in
-from trade_lake.model import Dimension, Table
+from trade_lake.model import FILE_PARTITION, Dimension, Table
 from trade_lake.operators.joins import Sized, lookup_all, measure
 from trade_lake.operators.shaping import stacked
 from trade_lake.sources.trade import Trade
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def conformed(rows: DataFrame, table: Table) -> DataFrame:
     """`rows` in the table's column order and types. The primary key is marked in the schema."""
@@ -81,16 +79,19 @@ class Warehouse:
         return storage.Journal(self.spark, f"{self.root}/journals/{name}")
 
     def read(self, table: Table) -> DataFrame:
-        rows = self._scan(table)
-        return rows.selectExpr(*table.columns) if table.partition_by else rows
+        return self._scan(table).selectExpr(*table.columns) if table.partition else self._scan(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else self._no_rows(table)
 
     def read_partitions(self, table: Table, values: Sequence[Any]) -> DataFrame:
         """The rows of some partitions; the files of the others are not opened."""
-        [column] = table.partition_by
-        return self.read_or_empty(table).where(F.col(column).isin(list(values)))
+        return self.read_or_empty(table).where(F.col(table.partition).isin(list(values)))
+
+    def read_file_rows(self, table: Table, file_names: Sequence[str]) -> DataFrame:
+        """The rows that came from some delivered files, read from their partitions alone."""
+        hashes = [F.xxhash64(F.lit(name)) for name in file_names]
+        return self._scan(table).where(F.col(FILE_PARTITION).isin(hashes)).selectExpr(*table.columns)
 
     def partitions(self, table: Table) -> list[str]:
         """The values that name a table's partition folders."""
@@ -100,10 +101,10 @@ class Warehouse:
         """Drop whatever the table holds and leave it empty, with its schema in a file without rows."""
         nothing = self._no_rows(table)
         self.replace(table, nothing)
-        if table.partition_by:
+        if table.partition:
             # Spark writes no file for a partitioned table without rows, so the schema needs a partition.
-            partition = "/".join(f"{name}={_NULL_PARTITION}" for name in table.partition_by)
-            conformed(nothing, table).drop(*table.partition_by).write.parquet(f"{self.path(table)}/{partition}")
+            null_partition = f"{self.path(table)}/{table.partition}=__HIVE_DEFAULT_PARTITION__"
+            conformed(nothing, table).drop(table.partition).write.parquet(null_partition)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite", "static")
@@ -124,11 +125,11 @@ class Warehouse:
 
     def delete_file_rows(self, table: Table, file_name: str) -> None:
         """Delete the rows that came from one delivered file, without rewriting any others."""
+        [file_hash] = self.spark.sql("SELECT xxhash64(?)", [file_name]).first()
         self.spark.sql(
-            "INSERT OVERWRITE {stored} PARTITION (archivo = :file_name) SELECT * FROM {nothing}",
-            args={"file_name": file_name},
+            f"INSERT OVERWRITE {{stored}} PARTITION ({FILE_PARTITION} = '{file_hash}') SELECT * FROM {{nothing}}",
             stored=self._scan(table),
-            nothing=conformed(self._no_rows(table), table).drop("archivo"),
+            nothing=self._no_rows(table),
         )
 
     def create_views(self) -> None:
@@ -156,16 +157,18 @@ class Warehouse:
         return dict(zip(dimensions, measure(tables)))
 
     def _scan(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl).option("partitionOverwriteMode", "static")
-        return reader.parquet(self.path(table))
+        schema = f"{table.ddl}, {FILE_PARTITION} bigint" if table.partition == FILE_PARTITION else table.ddl
+        return self.spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(self.path(table))
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
         return self.spark.range(0, numPartitions=1).selectExpr(*nulls).where("false")
 
     def _write(self, table: Table, rows: DataFrame, mode: str, partition_mode: str) -> None:
-        writer = conformed(rows, table).write.mode(mode).option("partitionOverwriteMode", partition_mode)
-        writer.partitionBy(*table.partition_by).parquet(self.path(table))
+        rows = conformed(rows, table)
+        if table.partition == FILE_PARTITION:
+            rows = rows.withColumn(FILE_PARTITION, F.xxhash64("archivo"))
+        rows.write.option("partitionOverwriteMode", partition_mode).parquet(self.path(table), mode, table.partition)
 
 
 class Star(Trade):

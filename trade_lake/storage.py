@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from typing import Any, TypeVar
@@ -73,16 +73,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, or in a new scratch folder, and read it back.
 
-    It costs more than a checkpoint, but readers can skip columns and partitions, and the optimiser
-    learns the true size.
+    It costs more than a checkpoint, but readers can skip columns, and the optimiser learns the true size.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 

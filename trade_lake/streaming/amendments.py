@@ -35,13 +35,13 @@ LATEST = Table(
         "iva": MONEY,
         "bucket": "int",
     },
-    partition_by=("bucket",),
+    partition="bucket",
 )
 SEEN = Table(
     "enmiendas_recibidas",
     {"amendment_id": "bigint", "emitido": "timestamp", "aduana": "string", "canal": "string", "issue_month": "string"},
     primary_key="amendment_id",
-    partition_by=("issue_month",),
+    partition="issue_month",
 )
 DAILY_COUNTS = Table(
     "agg_enmiendas_por_dia",
@@ -54,7 +54,7 @@ DAILY_COUNTS = Table(
         "last_emitido": "timestamp",
         "issue_month": "string",
     },
-    partition_by=("issue_month",),
+    partition="issue_month",
 )
 
 
@@ -116,4 +116,4 @@ def daily_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def _partitions_of(rows: DataFrame, table: Table) -> list:
-    return [value for value, in rows.select(*table.partition_by).distinct().collect()]
+    return [row[0] for row in rows.select(table.partition).distinct().collect()]

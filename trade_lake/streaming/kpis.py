@@ -28,12 +28,19 @@ _LINE = f"""struct<
 FIRST_LINES = Table(
     "kpi_primeras_lineas",
     {"despacho_cifrado": "string", "item": "int", "line": _LINE, "displaced": _LINE, "batch": "bigint"},
-    partition_by=("batch",),
+    partition="batch",
 )
 SNAPSHOTS = Table(
     "kpi_mensual",
-    {"anio_mes": "string", "operacion": "string", "items": "bigint", "fob_usd": TOTAL, "vat_usd": TOTAL, "batch": "bigint"},
-    partition_by=("batch",),
+    {
+        "anio_mes": "string",
+        "operacion": "string",
+        "items": "bigint",
+        "fob_usd": TOTAL,
+        "vat_usd": TOTAL,
+        "batch": "bigint",
+    },
+    partition="batch",
 )
 
 

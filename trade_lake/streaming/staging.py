@@ -14,7 +14,7 @@ from trade_lake.sources.warehouse import Warehouse, conformed
 from trade_lake.streaming import feeds
 
 # A table of its own, since readers of a streamed table see only the files in the stream's log.
-LIVE_STAGING = replace(model.STAGING, name="stg_aduana_continua", partition_by=())
+LIVE_STAGING = replace(model.STAGING, name="stg_aduana_continua", partition=None)
 
 
 def ingest_lines(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
