@@ -63,7 +63,8 @@ def amendment(amendment_id: int, issued: str, *key: object, **fields: object) ->
 
 
 def arrow_table(rows: Iterable[dict], table: Table) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, rows: Iterable[dict], table: Table = tables.RAW_LINES) -> DataFrame:

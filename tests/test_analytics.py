@@ -54,7 +54,8 @@ def test_spelling_groups_of_odd_brands(spark, any_size):
 
 def test_transit_hubs_solve_the_walk(spark, data_dir):
     flows, inflow, outflow = Counter(), Counter(), Counter()
-    for origin, shipper, fob in read_trade(spark, data_dir).imports(*model.COUNTRY_FIELDS, "fob_dolar", year=2025).collect():
+    imports = read_trade(spark, data_dir).imports(*model.COUNTRY_FIELDS, "fob_dolar", year=2025)
+    for origin, shipper, fob in imports.collect():
         if fob > 0 and origin != shipper and None not in (origin, shipper):
             flows[origin, shipper] += fob
             outflow[origin] += fob
@@ -84,7 +85,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, request, folder):
     data_dir, groups = request.getfixturevalue(folder), defaultdict(list)
-    for office, operation, fob in rows_of(read_trade(spark, data_dir).items("aduana", "operacion", "fob_dolar", year=2025)):
+    of_year = read_trade(spark, data_dir).items("aduana", "operacion", "fob_dolar", year=2025)
+    for office, operation, fob in rows_of(of_year):
         if fob > 0:
             groups[office, operation].append(float(fob))
 

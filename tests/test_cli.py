@@ -28,7 +28,10 @@ def run(spark, tmp_path):
 def csv_dir(tmp_path):
     folder = tmp_path / "monthly"
     folder.mkdir()
-    lines = [line(0, "a", 1, 2, fob_dolar="10,50", destinacion="IC04"), line(0, "b", fob_dolar=5, pais_origen="BB - BETA")]
+    lines = [
+        line(0, "a", 1, 2, fob_dolar="10,50", destinacion="IC04"),
+        line(0, "b", 1, 1, fob_dolar=5, pais_origen="BB - BETA"),
+    ]
     (folder / JANUARY).write_bytes(csv_bytes(lines))
     return folder
 
@@ -67,11 +70,13 @@ def test_files_are_checked_and_verified_without_a_warehouse(run, csv_dir):
 
 def test_landed_files_feed_jobs_and_streams(run, csv_dir, dictionary, tmp_path):
     data_dir = tmp_path / "data"
-    assert rows_of(run("land", "--csv-dir", csv_dir, "--dictionary", dictionary, "--data-dir", data_dir)) == [(JANUARY, 2)]
+    landed = run("land", "--csv-dir", csv_dir, "--dictionary", dictionary, "--data-dir", data_dir)
+    assert rows_of(landed) == [(JANUARY, 2)]
     codes = run("run", "destination_code_summary", "--data-dir", data_dir)
     assert rows_of(codes, "destinacion", "status") == [(None, "unknown"), ("IC04", "known")]
     assert rows_of(run("run", "report_fob_total", "--data-dir", data_dir, "--year", 2024)) == [(None,)]
-    totals = run("stream", "monthly-kpis", "--inbox", data_dir / "customs_lines.parquet", "--warehouse", tmp_path / "live")
+    inbox = data_dir / "customs_lines.parquet"
+    totals = run("stream", "monthly-kpis", "--inbox", inbox, "--warehouse", tmp_path / "live")
     assert rows_of(totals, "items", "fob_usd") == [(2, 15.5)]
 
 

@@ -23,7 +23,8 @@ def assert_maps(spark, function, cases):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_amounts(spark, ansi):
-    readable = {"-12,5": "-12.50", "12.5": "12.50", ",5": "0.50", "7,": "7", " +3 ": "3", "1,005": "1.01", "-1,005": "-1.01"}
+    readable = {"-12,5": "-12.50", "12.5": "12.50", ",5": "0.50", "7,": "7", " +3 ": "3"}
+    readable |= {"1,005": "1.01", "-1,005": "-1.01"}
     unreadable = [None, "", "1.234,56", "S/D", "1e3", "1.0d", "NaN", ",", "1 2", "5\n", "١٢", "1" * 14]
     expected = {given: Decimal(value) for given, value in readable.items()}
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -43,8 +44,8 @@ def test_whole_numbers(spark):
 
 
 def test_country_names(spark):
-    cases = {"US - EE UU": "EE UU", "A - B - C\xa0": "C", "ES - ESPA\\A": "ESPAÑA", "SOLO": "SOLO", "X - ": "", None: None}
-    assert_maps(spark, parsing.country_name, cases)
+    cases = {"US - EE UU": "EE UU", "A - B - C\xa0": "C", "ES - ESPA\\A": "ESPAÑA", "SOLO": "SOLO", "X - ": ""}
+    assert_maps(spark, parsing.country_name, cases | {None: None})
 
 
 def test_header_names(spark):
@@ -58,7 +59,8 @@ def test_only_the_casings_of_no_agreement_are_merged(spark):
 
 
 def test_weights_choose_their_unit_before_rounding(spark):
-    cases = {"1245000": "1.25M kg", "999999": "1000.0K kg", "3350": "3.4K kg", "999,5": "1000 kg", "-2500,5": "-2501 kg"}
+    cases = {"1245000": "1.25M kg", "999999": "1000.0K kg", "3350": "3.4K kg"}
+    cases |= {"999,5": "1000 kg", "-2500,5": "-2501 kg"}
     assert_maps(spark, lambda kilos: labels.weight_text(parsing.amount(kilos)), cases)
 
 
@@ -90,7 +92,8 @@ def test_fingerprint_tells_columns_and_nulls_apart(spark):
 def test_amounts_come_back_from_staging_right_to_the_last_decimal(spark):
     random = Random(1)
     endings = ("5", "49999999999999999", "50", "")
-    texts = [f"{random.randrange(10 ** random.randint(1, 13))}.{random.randrange(100):02}{random.choice(endings)}" for _ in range(3000)]
+    units = [random.randrange(10 ** random.randint(1, 13)) for _ in range(3000)]
+    texts = [f"{whole}.{random.randrange(100):02}{random.choice(endings)}" for whole in units]
     raw = frame(spark, [line(n, iva=value, precion_unitario_subitem=value) for n, value in enumerate(texts)])
     expected = [
         (n, *[Decimal(value).quantize(Decimal(unit), ROUND_HALF_UP) for unit in ("0.01", "0.0001")])

@@ -45,7 +45,8 @@ def test_red_channel_scores_rank_well_and_ignore_the_outcome(spark, large_dir):
 def test_clearance_predictions_beat_the_median_and_ignore_the_outcome(spark, large_dir):
     trade, predictions = read_trade(spark, large_dir), jobs.learn_clearance_days(spark, large_dir)
     spans = rows_of(trade.declarations(*model.DATE_FIELDS).dropna(), *model.DATE_FIELDS)
-    usual = median((end - start).days for start, end in spans if date(2025, 1, 1) <= start <= min(end, date(2025, 9, 30)))
+    training_days = [(end - start).days for start, end in spans if start.year == 2025 and start.month <= 9]
+    usual = median(days for days in training_days if days >= 0)
     predicted = predictions.toPandas()
     known = predicted.dropna(subset="actual_days")
     assert (known.actual_days - known.predicted_days).abs().mean() <= 0.85 * (known.actual_days - usual).abs().mean()
@@ -61,9 +62,9 @@ def test_sections_are_mostly_right(spark, large_dir):
 
 
 def test_sections_follow_the_whole_text_and_nothing_else(spark, any_size):
-    training = [("CABLE DE COBRE", "METAL"), ("TUBO DE COBRE", "METAL"), ("CLAVO DE ACERO", "METAL"), ("JUGO DE UVA", "FRUTA")]
+    training = {"CABLE DE COBRE": "METAL", "TUBO DE COBRE": "METAL", "CLAVO DE ACERO": "METAL", "JUGO DE UVA": "FRUTA"}
     later = {"jugo": "FRUTA", "JUGO": "FRUTA", "RELLENO " * 700 + "UVA": "FRUTA", "": "METAL", "NUNCA VISTO": "METAL"}
-    lines = [line(n, item=n, mercaderia=text, rubro=section) for n, (text, section) in enumerate(training)]
+    lines = [line(n, item=n, mercaderia=text, rubro=section) for n, (text, section) in enumerate(training.items())]
     lines += [line(n, item=n, mercaderia=text, rubro="NUEVO", oficializacion=LATE) for n, text in enumerate(later, 10)]
     suggested = sections.suggested_sections(Lines(frame(spark, lines)), 2025)
     assert rows_of(suggested) == [(n, "NUEVO", section) for n, section in enumerate(later.values(), 10)]
@@ -108,7 +109,8 @@ def test_forecasts_follow_the_weekday_and_ignore_december(spark):
 
 @pytest.mark.parametrize("training", [[], [line(1, "early", cancelacion="18/01/2025", mercaderia="A", rubro="R")]])
 def test_little_or_no_training_data_still_gives_a_row(spark, training):
-    trade = Lines(frame(spark, [*training, line(2, "late", oficializacion=LATE, aduana=None, mercaderia="B", rubro="S")]))
+    late = line(2, "late", oficializacion=LATE, aduana=None, mercaderia="B", rubro="S")
+    trade = Lines(frame(spark, [*training, late]))
     [(_, _, chance)] = control.red_channel_scores(trade, 2025).collect()
     assert 0 < chance < 1
     assert rows_of(control.clearance_predictions(trade, 2025)) == [("late", None, 3 if training else 0)]

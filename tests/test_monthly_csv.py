@@ -42,7 +42,8 @@ def kept_lines(data_dir):
         for record in records:
             if 0 < len(record) <= len(header):
                 cells = dict(reversed(list(zip(header, record))))
-                yield {"archivo": name} | {f: None if cells.get(f) in MISSING_MARKERS else cells.get(f) for f in SOURCE_FIELDS}
+                present = {field: cell for field, cell in cells.items() if cell not in MISSING_MARKERS}
+                yield {"archivo": name} | {field: present.get(field) for field in SOURCE_FIELDS}
 
 
 def test_ingest_agrees_with_python(spark, medium_dir):
@@ -98,10 +99,11 @@ def test_a_delivery_without_csv_files_fails(spark):
 
 def test_files_read_in_many_blocks_give_back_what_was_written(spark, tmp_path):
     random = Random(3)
-    written = {
-        name: [{f: "x" + "".join(random.choices('ab ,"\n\\€ñ\'#', k=random.randrange(12))) for f in FIELDS} for _ in range(300)]
-        for name in ("a b+50%.csv", "b.csv")
-    }
+
+    def noisy_line():
+        return {field: "x" + "".join(random.choices("ab ,\"\n\0\\€ñ'#", k=random.randrange(12))) for field in FIELDS}
+
+    written = {name: [noisy_line() for _ in range(300)] for name in ("a b+50%.csv", "b.csv")}
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for name, lines in written.items():

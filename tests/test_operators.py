@@ -111,7 +111,8 @@ def test_repeated_pairs_with_small_wide_and_nested_baskets(spark, any_size):
     baskets = [random.sample(range(260), size) for size in [1, 2, 3, 5, 8] * 20 + [64, 65, 150, 150, 240]]
     holders = Counter(member for basket in baskets for member in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    holdings = spark.createDataFrame([(n, m) for n, basket in enumerate(baskets) for m in basket], "basket int, member int")
+    held = [(number, member) for number, basket in enumerate(baskets) for member in basket]
+    holdings = spark.createDataFrame(held, "basket int, member int")
     expected = sorted((a, b, count, holders[a], holders[b]) for (a, b), count in pairs.items() if count > 1)
     assert rows_of(repeated_pairs(sized(holdings))) == expected
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import amendment, arrow_table, line, rows_of
+from trade_lake.model import IMPORT
 from trade_lake.sources.tables import AMENDMENTS, RAW_LINES
 from trade_lake.sources.warehouse import Warehouse
 from trade_lake.streaming import amendments, kpis, staging
@@ -51,19 +52,19 @@ def test_each_line_is_staged_exactly_once(feed_for):
     feed.deliver(line(2, fob_dolar="1,005"), line(3, fob_dolar="1,005"))
     feed.deliver(line(1, oficializacion="1/2/1999", pais_origen="ES - ESPA\\A"))
     feed.replay_last_batch()
-    staged = staging.ingested_lines(feed.warehouse).selectExpr("line_id", "anio_mes", "pais_origen", "string(fob_dolar)")
+    staged = staging.ingested_lines(feed.warehouse)
     expected = [(1, "1999-02", "ESPAÑA", "0.00"), (2, "2025-01", "ALFA", "1.01"), (3, "2025-01", "ALFA", "1.01")]
-    assert rows_of(staged) == expected
+    assert rows_of(staged.selectExpr("line_id", "anio_mes", "pais_origen", "string(fob_dolar)")) == expected
 
 
 def test_a_late_first_line_replaces_its_items_contribution(feed_for, any_size):
     feed = feed_for(RAW_LINES, kpis.track_monthly_kpis)
     feed.deliver(line(1, "a", 1, 3, fob_dolar=10, iva=7000), line(2, None, None, 2, fob_dolar=1, operacion=None))
-    assert rows_of(kpis.monthly_kpis(feed.warehouse)) == [("2025-01", None, 1, 1, 0), ("2025-01", "IMPORTACION", 1, 10, 1)]
+    assert rows_of(kpis.monthly_kpis(feed.warehouse)) == [("2025-01", None, 1, 1, 0), ("2025-01", IMPORT, 1, 10, 1)]
 
     feed.deliver(line(3, "a", 1, 2, fob_dolar=20, oficializacion="1/5/2024"), line(4, None, None, 9, fob_dolar=500))
     feed.replay_last_batch()
-    assert rows_of(kpis.monthly_kpis(feed.warehouse)) == [("2024-05", "IMPORTACION", 1, 20, 0), ("2025-01", None, 1, 1, 0)]
+    assert rows_of(kpis.monthly_kpis(feed.warehouse)) == [("2024-05", IMPORT, 1, 20, 0), ("2025-01", None, 1, 1, 0)]
 
     feed.deliver(line(5, "a", 1, 1, fob_dolar=30, iva=14000, operacion=None))
     assert rows_of(kpis.monthly_kpis(feed.warehouse)) == [("2025-01", None, 2, 31, 2)]

@@ -60,7 +60,7 @@ def year_on_year(trade: Trade, old_fact: DataFrame, old_members: DataFrame, year
 
 def freight_by_route(trade: Trade, year: int) -> DataFrame:
     """Freight per kilo, and freight and insurance as a share of FOB, per transport and country of shipment."""
-    amounts = {"kilo_bruto": "kilo_bruto", "fob_usd": "fob_dolar", "flete_usd": "flete_dolar", "seguro_usd": "seguro_dolar"}
+    amounts = {name: model.FACT_MEASURES[name] for name in ("kilo_bruto", "fob_usd", "flete_usd", "seguro_usd")}
     return (
         trade.imports("medio_transporte", "pais_procedenciadestino", *amounts.values(), year=year)
         .where("kilo_bruto > 0 AND fob_dolar > 0")

@@ -36,7 +36,7 @@ def duty_rates(trade: Lines, year: int) -> DataFrame:
 def daily_rates(trade: Trade) -> DataFrame:
     """Per official day: the prevailing exchange rate, the range of rates, and the items off it or without one."""
     items = trade.items("oficializacion", "cotizacion").where("oficializacion IS NOT NULL")
-    counts = items.groupBy("oficializacion", only_if(F.col("cotizacion") > 0, "cotizacion").alias("rate")).count()
+    counts = items.groupBy("oficializacion", _usable_rate().alias("rate")).count()
     rated = only_if(F.isnotnull("rate"), "count")
     return _prevailing_rates(
         counts,
@@ -48,9 +48,14 @@ def daily_rates(trade: Trade) -> DataFrame:
     )
 
 
+def _usable_rate() -> Column:
+    return only_if(F.col("cotizacion") > 0, "cotizacion")
+
+
 def _prevailing_rates(counts: DataFrame, **aggregates: Column) -> DataFrame:
     """From item counts per day and `rate`, each day's most frequent rate, the lowest among equals."""
-    return first_per_key(counts, ["oficializacion"], F.expr("struct(rate IS NULL, -count, rate)"), ["rate"], **aggregates)
+    most_frequent_first = F.expr("struct(rate IS NULL, -count, rate)")
+    return first_per_key(counts, ["oficializacion"], most_frequent_first, ["rate"], **aggregates)
 
 
 def repaired_vat(trade: Trade) -> DataFrame:
@@ -59,10 +64,9 @@ def repaired_vat(trade: Trade) -> DataFrame:
     Rates are carried forward along the calendar, which turns the search for the latest into a plain lookup.
     """
     items = trade.items("line_id", "oficializacion", "iva", "cotizacion").where("oficializacion IS NOT NULL")
-    has_rate = F.col("cotizacion") > 0
     # One pass leaves a count per day and rate, and a row for each item that has no rate.
-    unrated = only_if(~has_rate, F.struct("line_id", "iva")).alias("item")
-    counts = checkpointed(items.groupBy("oficializacion", only_if(has_rate, "cotizacion").alias("rate"), unrated).count())
+    unrated = only_if(_usable_rate().isNull(), F.struct("line_id", "iva")).alias("item")
+    counts = checkpointed(items.groupBy("oficializacion", _usable_rate().alias("rate"), unrated).count())
 
     quote = only_if(F.isnotnull("rate"), F.struct(F.col("oficializacion").alias("rate_date"), "rate"))
     # This window sees one row per calendar day.
@@ -80,7 +84,8 @@ def _priced_imports(trade: Trade, year: int, *fields: str) -> DataFrame:
 
 def undervalued(trade: Trade, year: int, times_cheaper: int = 5, least_peers: int = 10) -> DataFrame:
     """The import items whose price per kilo is more than `times_cheaper` below their code's exact median."""
-    items = checkpointed(_priced_imports(trade, year, "line_id").withColumn("usd_per_kg", ratio("fob_dolar", "kilo_neto")))
+    items = checkpointed(_priced_imports(trade, year, "line_id"))
+    items = items.withColumn("usd_per_kg", ratio("fob_dolar", "kilo_neto"))
     medians = (
         sequenced(items, ["usd_per_kg", "line_id"], ["posicion"])
         .where((F.col("group_size") >= least_peers) & F.expr("number = (group_size + 1) DIV 2"))

@@ -1,5 +1,6 @@
 -- One row per declaration.
-SELECT despacho_cifrado, operacion, aduana, oficializacion, sizes.* EXCLUDE (despacho_cifrado), goods.* EXCLUDE (despacho_cifrado)
+SELECT despacho_cifrado, operacion, aduana, oficializacion, sizes.* EXCLUDE (despacho_cifrado),
+goods.* EXCLUDE (despacho_cifrado)
 FROM headers
 JOIN (
     SELECT despacho_cifrado, count(*) AS lines, count(DISTINCT archivo) AS files FROM lines GROUP BY 1

@@ -14,6 +14,7 @@ codes AS (
 )
 SELECT
     posicion, row_number() OVER (ORDER BY reached) AS position, fob_usd, 100 * reached / whole AS cumulative_pct,
-    CASE WHEN reached - fob_usd < 0.8 * whole THEN 'A' WHEN reached - fob_usd < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class,
+    CASE WHEN reached - fob_usd < 0.8 * whole THEN 'A' WHEN reached - fob_usd < 0.95 * whole THEN 'B'
+        ELSE 'C' END AS abc_class,
     origins, top_origin, hhi
 FROM codes

@@ -1,6 +1,7 @@
 -- Price indices over the codes that a month shares with January.
 WITH prices AS (
-    SELECT posicion, month(oficializacion)::INTEGER AS mes_numero, sum(kilo_neto) AS kilos, sum(fob_dolar) / kilos AS price
+    SELECT posicion, month(oficializacion)::INTEGER AS mes_numero, sum(kilo_neto) AS kilos,
+    sum(fob_dolar) / kilos AS price
     FROM imports WHERE fob_dolar > 0 AND kilo_neto > 0 GROUP BY 1, 2
 )
 SELECT

@@ -1,7 +1,8 @@
 -- Repeated pairs of codes by a plain self-join, which suits small tables only.
 WITH held AS (
     SELECT despacho_cifrado, posicion, count(*) OVER (PARTITION BY posicion) AS holders
-    FROM (SELECT DISTINCT despacho_cifrado, posicion FROM lines WHERE despacho_cifrado IS NOT NULL AND posicion IS NOT NULL)
+    FROM (SELECT DISTINCT despacho_cifrado, posicion FROM lines
+        WHERE despacho_cifrado IS NOT NULL AND posicion IS NOT NULL)
 )
 SELECT
     a.posicion AS posicion_a, b.posicion AS posicion_b, count(*) AS together,

@@ -1,6 +1,7 @@
 -- Imports and exports per partner country.
 SELECT
-    CASE operacion WHEN 'IMPORTACION' THEN pais_origen WHEN 'EXPORTACION' THEN pais_procedenciadestino END AS pais_nombre,
+    CASE operacion WHEN 'IMPORTACION' THEN pais_origen
+        WHEN 'EXPORTACION' THEN pais_procedenciadestino END AS pais_nombre,
     sum(if(operacion = 'IMPORTACION', fob_dolar, 0)) AS imports_usd,
     sum(if(operacion = 'EXPORTACION', fob_dolar, 0)) AS exports_usd,
     exports_usd - imports_usd AS balance_usd,

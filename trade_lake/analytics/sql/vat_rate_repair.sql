@@ -8,7 +8,8 @@ SELECT
     line_id, oficializacion, iva, rate_date, rate,
     CAST(
         sign(iva) * (
-            (20000 * abs(iva::DECIMAL(30, 2)) + 100 * rate::DECIMAL(30, 2))::HUGEINT // (200 * rate::DECIMAL(30, 2))::HUGEINT
+            (20000 * abs(iva::DECIMAL(30, 2)) + 100 * rate::DECIMAL(30, 2))::HUGEINT
+                // (200 * rate::DECIMAL(30, 2))::HUGEINT
         )::DECIMAL(30, 0) * 0.01 AS DECIMAL(18, 2)
     ) AS vat_usd
 FROM (SELECT * FROM all_items WHERE cotizacion <= 0 AND oficializacion IS NOT NULL)

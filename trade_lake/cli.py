@@ -120,9 +120,9 @@ class Commands:
 
     def run(self) -> DataFrame:
         """Run a job on the input tables of a data folder."""
-        options = self.options
+        options, job = self.options, JOBS[self.options.job]
         settings = {"year": options.year, "month": options.month, "file_name": options.file_name}
-        return call_with_options(JOBS[options.job], self.spark, options.data_dir, warehouse_dir=options.warehouse, **settings)
+        return call_with_options(job, self.spark, options.data_dir, warehouse_dir=options.warehouse, **settings)
 
     def _loaded_warehouse(self) -> Warehouse:
         warehouse = Warehouse(self.spark, self.options.warehouse)
@@ -187,7 +187,8 @@ def build_parser() -> ArgumentParser:
     command(Commands.add_files, *csv_files, warehouse, batch_id)
     command(Commands.withdraw, option("file_name"), warehouse)
 
-    source = command(Commands.report, option("name", choices=STAR_REPORTS), year).add_mutually_exclusive_group(required=True)
+    report = command(Commands.report, option("name", choices=STAR_REPORTS), year)
+    source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--warehouse", metavar="DIR")
     source.add_argument("--export-dir")
 

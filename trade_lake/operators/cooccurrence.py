@@ -34,7 +34,10 @@ def repeated_pairs(holdings: Sized) -> DataFrame:
     thinned = lookup(held, members, ["member"], spread_by="basket", how="inner").where("basket <> widest.basket")
 
     pair = F.struct("member_a", "member_b")
-    sides = [(members.select(*[f"{c} AS {c}_{side}" for c in members.rows.columns]), [f"member_{side}"]) for side in "ab"]
+    sides = [
+        (members.select(*[f"{name} AS {name}_{side}" for name in members.rows.columns]), [f"member_{side}"])
+        for side in "ab"
+    ]
     unsettled = lookup_all(_count_in_tiles(thinned), sides, spread_by=pair).withColumns(
         {
             "basket": F.least("widest_a", "widest_b")["basket"],

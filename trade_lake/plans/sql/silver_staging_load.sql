@@ -12,7 +12,11 @@ JOIN (
         line_id,
         acuerdo,
         coalesce(try_cast(replace(regexp_extract(
-            COLUMNS('^(cotizacion|cantidad_.*|kilo_.*|.*_dolar|imponible_gs|ajuste_.*|precion_.*|derecho|isc|servicio|renta|iva|total)$'),
+            COLUMNS([
+                'cotizacion', 'cantidad_estadistica', 'kilo_neto', 'kilo_bruto', 'fob_dolar', 'flete_dolar',
+                'seguro_dolar', 'imponible_dolar', 'imponible_gs', 'ajuste_a_incluir', 'ajuste_a_deducir',
+                'cantidad_subitem', 'precion_unitario_subitem', 'derecho', 'isc', 'servicio', 'renta', 'iva', 'total'
+            ]),
             '^ *([+-]?([0-9]{1,13}([.,][0-9]*)?|[.,][0-9]+)) *$', 1
         ), ',', '.') AS DOUBLE), 0) AS "\0"
     FROM customs_lines

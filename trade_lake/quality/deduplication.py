@@ -19,8 +19,9 @@ def worst_items(trade: Trade, count: int = 5) -> DataFrame:
     items = lines.groupBy("despacho_id", "item_nro").agg(
         F.count("*").alias("cantidad_subitems"), F.max("fob").alias("fob_real"), total("fob").alias("fob_inflado")
     )
-    worst = top(items, count, F.desc("cantidad_subitems"), F.asc_nulls_last("despacho_id"), F.asc_nulls_last("item_nro"))
-    return worst.withColumn("factor", F.when(F.col("fob_real") > 0, ratio("fob_inflado", "fob_real")).otherwise(0.0))
+    order = [F.desc("cantidad_subitems"), F.asc_nulls_last("despacho_id"), F.asc_nulls_last("item_nro")]
+    factor = F.when(F.col("fob_real") > 0, ratio("fob_inflado", "fob_real")).otherwise(0.0)
+    return top(items, count, *order).withColumn("factor", factor)
 
 
 def impact(trade: Trade, year: int) -> DataFrame:

@@ -4,7 +4,8 @@ WITH rankings AS (
     FROM (
         SELECT 'country' AS panel, pais_origen AS name, sum(fob_dolar) AS fob FROM year_items GROUP BY 2
         UNION ALL SELECT 'office', aduana, sum(fob_dolar) FROM year_items GROUP BY 2
-        UNION ALL SELECT 'product', p.mercaderia, sum(fob_dolar) FROM year_items JOIN products p USING (posicion) GROUP BY 2
+        UNION ALL SELECT 'product', p.mercaderia, sum(fob_dolar) FROM year_items JOIN products p USING (posicion)
+        GROUP BY 2
     )
     WHERE name IS NOT NULL QUALIFY position <= if(panel = 'country', 10, 5)
 )

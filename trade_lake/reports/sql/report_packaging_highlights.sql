@@ -16,7 +16,8 @@ described AS (
     FROM sections
 )
 SELECT
-    row_number() OVER (ORDER BY (100 * net) / (100 * gross), rubro)::INTEGER AS position, rubro, ratio AS ratio_embalaje,
+    row_number() OVER (ORDER BY (100 * net) / (100 * gross), rubro)::INTEGER AS position, rubro,
+    ratio AS ratio_embalaje,
     texts[1] AS gross_text, texts[2] AS net_text, texts[3] AS packaging_text,
     avg(ratio) OVER () AS mean_ratio,
     first_value(rubro) OVER (ORDER BY gross - net DESC, rubro) AS most_packaging

@@ -2,7 +2,8 @@
 WITH taxes AS (
     SELECT tributo, sum(amount / cotizacion) AS monto_usd
     FROM (
-        SELECT unnest(['Derecho', 'IVA', 'ISC', 'Renta']) AS tributo, unnest([derecho, iva, isc, renta]) AS amount, cotizacion
+        SELECT unnest(['Derecho', 'IVA', 'ISC', 'Renta']) AS tributo, unnest([derecho, iva, isc, renta]) AS amount,
+        cotizacion
         FROM imports WHERE cotizacion > 0
     )
     GROUP BY tributo

@@ -2,7 +2,8 @@
 flagged_lines AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY despacho_cifrado, item ORDER BY numero_subitem NULLS LAST, line_id) = 1 AS is_first
+        row_number() OVER (PARTITION BY despacho_cifrado, item ORDER BY numero_subitem NULLS LAST,
+            line_id) = 1 AS is_first
     FROM lines
 ),
 all_items AS (SELECT * FROM flagged_lines WHERE is_first),

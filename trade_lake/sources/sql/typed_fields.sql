@@ -10,7 +10,8 @@ SELECT
     strftime(oficializacion, '%Y-%m') AS anio_mes
 FROM (
     SELECT
-        COLUMNS(lambda name: NOT list_contains([{amounts}, {dates}, {numbers}, {countries}, 'mercaderia', 'acuerdo'], name)),
+        COLUMNS(lambda name: NOT list_contains([{amounts}, {dates}, {numbers}, {countries}, 'mercaderia', 'acuerdo'],
+            name)),
         coalesce(try_cast(replace(regexp_extract(
             COLUMNS([{cents}]), '^ *([+-]?([0-9]{{1,13}}([.,][0-9]*)?|[.,][0-9]+)) *$', 1
         ), ',', '.') AS DECIMAL(18, 2)), 0) AS "\0",
@@ -18,7 +19,8 @@ FROM (
             precion_unitario_subitem, '^ *([+-]?([0-9]{{1,13}}([.,][0-9]*)?|[.,][0-9]+)) *$', 1
         ), ',', '.') AS DECIMAL(18, 4)), 0) AS precion_unitario_subitem,
         try_strptime(
-            regexp_extract(replace(COLUMNS([{dates}]), '/0000', '/'), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$'), '%d/%m/%Y'
+            regexp_extract(replace(COLUMNS([{dates}]), '/0000', '/'), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$'),
+            '%d/%m/%Y'
         )::DATE AS "\0",
         try_cast(regexp_extract(COLUMNS([{numbers}]), '^[0-9]{{1,9}}$') AS INTEGER) AS "\0",
         replace(regexp_replace(
