@@ -17,4 +17,5 @@ WITH rules AS (
         5
     FROM all_items
 )
-SELECT line_id, rule, declared::DECIMAL(38, 2) AS declared, expected FROM rules WHERE abs(declared - expected) > allowance
+SELECT line_id, rule, declared::DECIMAL(38, 2) AS declared, expected
+FROM rules WHERE abs(declared - expected) > allowance

@@ -6,9 +6,12 @@ WITH entries AS (
 best AS (
     SELECT
         scope, panel,
-        row_number() OVER (PARTITION BY scope, panel ORDER BY sum(coalesce(raw_fob, 0)) DESC, name)::INTEGER AS position,
+        row_number() OVER (
+            PARTITION BY scope, panel ORDER BY sum(coalesce(raw_fob, 0)) DESC, name
+        )::INTEGER AS position,
         name,
-        first(mercaderia ORDER BY archivo, line_id) FILTER (panel = 'product' AND mercaderia IS NOT NULL) AS description,
+        first(mercaderia ORDER BY archivo, line_id)
+            FILTER (panel = 'product' AND mercaderia IS NOT NULL) AS description,
         sum(coalesce(raw_fob, 0)) AS fob
     FROM entries WHERE name IS NOT NULL GROUP BY scope, panel, name QUALIFY position <= if(panel = 'country', 10, 5)
 )
