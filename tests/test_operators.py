@@ -16,7 +16,7 @@ from tests.samples import rows_of
 from tests.settings import CLUSTER_LIKE, session_settings
 from trade_lake.operators.cooccurrence import repeated_pairs
 from trade_lake.operators.graphs import connected_components, page_rank
-from trade_lake.operators.joins import BROADCAST_LIMIT_SETTING, id_set, lookup, mark_members, measure, sized
+from trade_lake.operators.joins import BROADCAST_LIMIT_SETTING, id_set, lookup, mark_members, measure, narrowed, sized
 from trade_lake.operators.ranking import ranked, sequenced
 from trade_lake.operators.similarity import one_edit_links
 
@@ -52,6 +52,14 @@ def test_what_is_broadcast_depends_on_its_text_not_only_its_rows(spark):
         assert [table.fits_broadcast for table in (*measure([short, long]), sized(long))] == [True, False, False]
 
 
+@pytest.mark.parametrize(("limit", "most"), [("100", 1000), ("100000", 70)])
+def test_narrowing_keeps_every_wanted_key_and_few_others(spark, skewed, limit, most):
+    wanted = skewed.where("key IS NULL OR key BETWEEN 1 AND 60")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        kept = rows_of(narrowed(skewed.where("key IS DISTINCT FROM 0"), wanted, ["key"]))
+    assert set(rows_of(wanted)) <= set(kept) and len(kept) <= most
+
+
 def test_id_sets_hold_any_64_bit_id(spark, any_size):
     members, others = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [-64, 1, 62, 127]
     rows = spark.createDataFrame([(n, n in members) for n in members + others], "id bigint, expected boolean")

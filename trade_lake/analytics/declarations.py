@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trade_lake import model
 from trade_lake.functions.measures import items_and_fob, only_if, total
-from trade_lake.operators.joins import lookup
+from trade_lake.operators.joins import lookup, sized
 from trade_lake.operators.picking import first_per_key
 from trade_lake.operators.ranking import sequenced
 from trade_lake.sources.trade import Lines, Trade
@@ -63,8 +63,19 @@ def sample(trade: Lines, one_in: int = 20, seed: int = 0) -> DataFrame:
     depends on neither the order of the rows nor a retried task.
     """
     declarations = trade.declarations("aduana").withColumnRenamed("aduana", "stratum")
-    lots = sequenced(declarations, [F.xxhash64(F.lit(seed), "despacho_cifrado"), "despacho_cifrado"], ["stratum"])
-    drawn = lots.where((F.col("number") - 1) * one_in < F.col("group_size")).selectExpr(
-        "despacho_cifrado", "stratum", "group_size AS stratum_declarations"
+    lot = F.xxhash64(F.lit(seed), "despacho_cifrado")
+    drawn = sized(
+        sequenced(declarations, [lot, "despacho_cifrado"], ["stratum"])
+        .where((F.col("number") - 1) * one_in < F.col("group_size"))
+        .selectExpr("despacho_cifrado", "stratum", "group_size AS stratum_declarations")
     )
-    return lookup(trade.table, drawn, ["despacho_cifrado"], spread_by="line_id", how="inner")
+    lines = trade.table if drawn.fits_broadcast else _possibly_drawn(trade.table, drawn.rows, lot, one_in)
+    return lookup(lines, drawn, ["despacho_cifrado"], spread_by="line_id", how="inner")
+
+
+def _possibly_drawn(lines: DataFrame, drawn: DataFrame, lot: Column, one_in: int) -> DataFrame:
+    """Spare the shuffle most lines: drawn lots are low ones, but for a few from very small offices."""
+    is_low = lot / 2.0**64 + 0.5 < 2 / one_in
+    high_but_drawn = drawn.where(~is_low).selectExpr("despacho_cifrado", "true AS is_exception")
+    marked = lookup(lines, high_but_drawn, ["despacho_cifrado"], spread_by="line_id")
+    return marked.where(is_low | F.col("is_exception")).drop("is_exception")

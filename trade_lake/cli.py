@@ -131,6 +131,8 @@ class Commands:
         return warehouse
 
     def _records(self, **selection: Any) -> DataFrame:
+        if not self.options.csv_dir:
+            raise ValueError("The staging step needs --csv-dir.")
         line_end = LINE_ENDS[self.options.line_end]
         return land_files(self.spark, self.options.csv_dir, f"{self.scratch}/records", line_end=line_end, **selection)
 
@@ -161,10 +163,8 @@ def build_parser() -> ArgumentParser:
         option("--output", metavar="DIR", help="write the whole result as Parquet into this new folder"),
         option("--show", type=int, default=50, metavar="ROWS", help="rows to print without --output (default: 50)"),
     ]
-    csv_files = [
-        option("--csv-dir", required=True, help="folder of the monthly CSV files"),
-        option("--line-end", choices=LINE_ENDS, default="crlf", help="what ends a record (default: crlf)"),
-    ]
+    line_end = option("--line-end", choices=LINE_ENDS, default="crlf", help="what ends a record (default: crlf)")
+    csv_files = [option("--csv-dir", required=True, help="folder of the monthly CSV files"), line_end]
     warehouse = option("--warehouse", required=True, metavar="DIR", help="folder of the warehouse")
     data_dir = option("--data-dir", required=True, help="folder of the input tables")
     dictionary = option("--dictionary", metavar="CSV", help="the dictionary of destination codes, saved as CSV")
@@ -178,7 +178,8 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(command=method)
         return added
 
-    refresh = command(Commands.refresh, *csv_files, warehouse, dictionary, batch_id)
+    refresh = command(Commands.refresh, line_end, warehouse, dictionary, batch_id)
+    refresh.add_argument("--csv-dir", help="folder of the monthly CSV files; needed for the staging step")
     refresh.add_argument("--export-dir", help="where to publish the star (default: in the warehouse)")
     refresh.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     refresh.add_argument("--resume", action="store_true", help="start at the first unfinished step")

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trade_lake import storage
@@ -28,6 +28,10 @@ ROW_OVERHEAD_BYTES, COLUMN_BYTES = 48, 16
 HOT_KEYS, PIECES_PER_PARTITION = 5000, 64
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Sized:
     """A table whose number of rows and in-memory bytes were measured rather than estimated."""
@@ -38,8 +42,7 @@ class Sized:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size <= int(limit)
+        return self.size <= _broadcast_limit(self.rows.sparkSession)
 
     def select(self, *expressions: str) -> Sized:
         """The same table with columns renamed or left out."""
@@ -120,20 +123,28 @@ def _salted_join(
     return join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def narrowed(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is not `wanted`, if that needs no shuffle; otherwise keep them all.
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key is among those `wanted`, and few others, without shuffling them.
 
-    This only spares work for an aggregation by the same keys, which must ignore the other keys itself.
+    The wanted keys are hashed into a bitmap that is cut to the broadcast limit; the more there are,
+    the more other keys pass too. This spares work for an exact step after it, which must ignore those.
     """
-    if not wanted.fits_broadcast:
-        return rows
-    return join_null_safe(rows, F.broadcast(wanted.rows.select(*keys)), keys, "semi")
+    words = max(_broadcast_limit(rows.sparkSession) // (ROW_OVERHEAD_BYTES + 2 * COLUMN_BYTES), 1)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(64 * words))
+    word, bit = word_and_bit("_slot")
+    bitmap = F.broadcast(_words(wanted.withColumn("_slot", slot), "_slot"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.withColumn("_slot", slot).join(bitmap, is_set, "semi").drop("_slot")
 
 
 def id_set(rows: DataFrame, id_column: str, per: Sequence[str] = ()) -> Sized:
     """A set of ids, or one `per` group, as 64-bit words. Ids that lie close together take a bit each."""
+    return sized(_words(rows, id_column, per))
+
+
+def _words(rows: DataFrame, id_column: str, per: Sequence[str] = ()) -> DataFrame:
     word, bit = word_and_bit(id_column)
-    return sized(rows.groupBy(*per, word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.groupBy(*per, word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
 
 
 def mark_members(rows: DataFrame, id_column: str, ids: Sized, flag: str) -> DataFrame:

@@ -47,6 +47,7 @@ def load_dimensions(warehouse: Warehouse, trade: Trade, dimensions: Sequence[Dim
         warehouse.replace(model.DATE, calendar(trade))
 
     def load_products() -> None:
+        warehouse.finish_rewrite(model.PRODUCT)
         products = sequenced(trade.products(*model.PRODUCT_ATTRIBUTES), ["posicion"])
         warehouse.replace(model.PRODUCT, products.selectExpr("*", "number AS id_producto", "posicion AS posicion_ncm"))
 
@@ -95,6 +96,7 @@ def with_new_members(stored: DataFrame, matches: DataFrame) -> DataFrame:
 
 def extend_dimensions(warehouse: Warehouse, trade: Trade) -> None:
     """Add the members of further lines to the stored dimensions. Running it again adds nothing."""
+    warehouse.finish_rewrite(model.PRODUCT)
     if not all(warehouse.has(dimension) for dimension in model.DIMENSIONS):
         load_dimensions(warehouse, trade)
         return
@@ -105,7 +107,7 @@ def extend_dimensions(warehouse: Warehouse, trade: Trade) -> None:
         if dimension is model.DATE:
             warehouse.append(dimension, calendar(trade).join(warehouse.read(dimension), "id_fecha", "anti"))
         elif dimension is model.PRODUCT:
-            warehouse.replace(dimension, storage.checkpointed(_best_products(warehouse, trade, matches)))
+            warehouse.rewrite(dimension, _best_products(warehouse, trade, matches))
         else:
             warehouse.append(dimension, _rows_of(dimension, matches.where("status = 'new'")))
 

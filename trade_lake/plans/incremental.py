@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trade_lake import model, storage
 from trade_lake.functions.measures import only_if, or_zero, total_or_zero
 from trade_lake.functions.text import text_array
-from trade_lake.operators.joins import Sized, id_set, mark_members, narrowed, sized
+from trade_lake.operators.joins import Sized, id_set, mark_members, narrowed
 from trade_lake.operators.shaping import stacked
 from trade_lake.plans.dimensions import extend_dimensions
 from trade_lake.plans.fact import DEFAULT_BATCH, fact_rows
@@ -183,9 +183,8 @@ def _first_lines_without(star: Star, file_name: str) -> DataFrame:
     """For each item with a line in the file, its first line with the file (`old`) and without it (`new`)."""
     lines = _comparable(star.lines(*_LINE_FIELDS))
     in_file = F.col("archivo") == file_name
-    own_items = sized(lines.where(in_file).select(*model.ITEM_KEY).distinct())
     return (
-        narrowed(lines, own_items, model.ITEM_KEY)
+        narrowed(lines, lines.where(in_file), model.ITEM_KEY)
         .groupBy(*model.ITEM_KEY)
         .agg(
             F.count_if(in_file).alias("lines_removed"),

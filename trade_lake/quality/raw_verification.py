@@ -83,7 +83,7 @@ def month_rankings(raw: DataFrame, year: int, month: int) -> DataFrame:
         .groupBy("scope", "panel", "name")
         .agg(F.min_by("mercaderia", only_if(describes, "met")).alias("description"), F.sum("fob").alias("fob"))
     )
-    return top_per_panel(sums, PANEL_LENGTHS, F.desc("fob"), "name", within=["scope"]).select(
+    best = top_per_panel(sums, PANEL_LENGTHS, F.desc("fob"), "name", within=["scope"]).select(
         "scope",
         "panel",
         "position",
@@ -92,6 +92,7 @@ def month_rankings(raw: DataFrame, year: int, month: int) -> DataFrame:
         F.col("fob").cast("double").alias("fob_total"),
         only_if(F.col("panel") == "office", share("fob", "scope", "panel")).alias("share_pct"),
     )
+    return best.orderBy("scope", "panel", "position")
 
 
 def reconcile(star: Trade, raw: DataFrame, year: int) -> DataFrame:
@@ -130,4 +131,5 @@ def reconcile(star: Trade, raw: DataFrame, year: int) -> DataFrame:
             _float_sum("raw_vat").alias("raw_vat"),
         )
         .withColumn("matches", F.expr("item_difference = 0 AND fob_difference = 0"))
+        .orderBy("anio_mes")
     )

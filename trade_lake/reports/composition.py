@@ -25,6 +25,7 @@ def import_export(trade: Trade, year: int) -> DataFrame:
         .groupBy("operacion")
         .agg(F.count("*").alias("items"), total("fob_dolar").alias("fob_total"))
         .withColumns({"items_pct": share("items"), "fob_pct": share("fob_total")})
+        .orderBy(F.desc("items"), "operacion")
     )
 
 
@@ -57,6 +58,7 @@ def agreement_shares(trade: Trade, year: int, smallest_pct: int = 1) -> DataFram
         .groupBy("operacion", "acuerdo", "is_other")
         .agg(total("fob").alias("fob_total"), percent(total("fob"), F.max("whole")).alias("pct"))
         .where("fob_total > 0")
+        .orderBy("operacion", "is_other", F.desc("fob_total"), "acuerdo")
     )
 
 
@@ -80,4 +82,4 @@ def channel_clearance(trade: Trade, year: int) -> DataFrame:
     )
     # Divided as decimals, since a double would tip an exact half to one side.
     exact_pct = (F.col("cantidad") * 100).cast("decimal(18,0)") / overall("cantidad").cast("decimal(18,0)")
-    return channels.withColumn("pct", F.bround(exact_pct, 1).cast("decimal(4,1)"))
+    return channels.withColumn("pct", F.bround(exact_pct, 1).cast("decimal(4,1)")).orderBy("dias_promedio", "canal")

@@ -42,13 +42,14 @@ def panels(trade: Trade, year: int) -> DataFrame:
     candidates = _sum_per_name(shown.where(F.isnotnull("name") | panel.isin(HEADLINES)))
 
     name = F.col("name")
-    return top_per_panel(candidates, PANEL_LENGTHS, F.desc("value_usd"), "name").select(
+    best = top_per_panel(candidates, PANEL_LENGTHS, F.desc("value_usd"), "name").select(
         "panel",
         F.expr("if(panel = 'month', CAST(right(name, 2) AS int), position) AS position"),
         F.when(panel == "product", shortened(name, PRODUCT_LABEL_WIDTH)).otherwise(name).alias("label"),
         "value_usd",
         only_if(panel == "office", share("value_usd", "panel")).alias("share_pct"),
     )
+    return best.orderBy("panel", "position")
 
 
 def _sum_per_name(entries: DataFrame) -> DataFrame:

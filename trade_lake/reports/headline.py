@@ -24,7 +24,7 @@ def fob_by_month(trade: Trade, year: int) -> DataFrame:
     """FOB per official month that has items."""
     items = trade.items("oficializacion", "fob_dolar", year=year)
     months = items.groupBy(F.trunc("oficializacion", "month").alias("start")).agg(total("fob_dolar").alias("fob_total"))
-    return months.select(
+    return months.orderBy("start").select(
         F.year("start").alias("anio"),
         F.month("start").alias("mes_numero"),
         month_name("start").alias("mes_nombre"),

@@ -37,7 +37,7 @@ def by_section(trade: Trade, year: int) -> DataFrame:
     )
     # These windows see one row per section of the tariff.
     ranks = {rank: F.row_number().over(Window.orderBy(F.desc(figure), "rubro")) for rank, figure in RANKINGS.items()}
-    return sections.withColumns(ranks)
+    return sections.withColumns(ranks).orderBy("rank_gross")
 
 
 def highlights(trade: Trade, year: int, count: int = 12) -> DataFrame:
@@ -53,4 +53,4 @@ def highlights(trade: Trade, year: int, count: int = 12) -> DataFrame:
         F.avg("ratio_embalaje").over(every_section).alias("mean_ratio"),
         F.min_by("rubro", "rank_packaging").over(every_section).alias("most_packaging"),
     )
-    return ranked.where(F.col("position") <= count)
+    return ranked.where(F.col("position") <= count).orderBy("position")

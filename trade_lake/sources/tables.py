@@ -59,7 +59,7 @@ def read_spread(spark: SparkSession, data_dir: str, table: Table = RAW_LINES) ->
     """
     rows = read_input(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    if storage.count_children(spark, input_path(data_dir, table)) >= cores:
         return rows
     splits = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     if 2 * len(splits) >= cores or sum(splits) < 2 * SHORTEST_RUN:

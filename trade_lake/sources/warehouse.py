@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 from typing import Any
 
@@ -22,6 +23,10 @@ def conformed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withMetadata(table.primary_key, {"primary_key": True}) if table.primary_key else rows
 
 
+def _next_version(table: Table) -> Table:
+    return dataclasses.replace(table, name=f"next/{table.name}")
+
+
 class FileLog:
     """Which delivered files the stored fact holds."""
 
@@ -109,6 +114,19 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite", "static")
 
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table by rows derived from it. They are stored beside it first, so a crash loses nothing."""
+        self.replace(_next_version(table), rows)
+        self.journal(table.name).append(rewriting=True)
+        self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: Table) -> None:
+        """Complete the table's last rewrite, if it broke off."""
+        journal = self.journal(table.name)
+        if (entries := journal.entries()) and entries[-1]["rewriting"]:
+            self.replace(table, self.read(_next_version(table)))
+            journal.append(rewriting=False)
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just the partitions that `rows` has rows for.
 
@@ -121,7 +139,7 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's result as the table `name`, replacing an earlier one, and read it back."""
-        return storage.store(rows, f"{self.root}/{name}")
+        return storage.store(rows, f"{self.root}/{name}", "overwrite")
 
     def delete_file_rows(self, table: Table, file_name: str) -> None:
         """Delete the rows that came from one delivered file, without rewriting any others."""

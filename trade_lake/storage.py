@@ -46,6 +46,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_children(spark: SparkSession, path: str) -> int:
+    """The number of entries in a folder; a file counts as one."""
+    file_system, location = _resolve(spark, path)
+    return len(file_system.listStatus(location))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -73,14 +79,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write `rows` as the Parquet table at `path`, or in a new scratch folder, and read it back.
+def store(rows: DataFrame, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write `rows` as a Parquet table at `path`, or in a new scratch folder, and read it back.
 
     It costs more than a checkpoint, but readers can skip columns, and the optimiser learns the true size.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -15,10 +15,11 @@ from trade_lake import model
 from trade_lake.functions.dates import official_month
 from trade_lake.functions.measures import only_if, total_or_zero
 from trade_lake.model import MONEY, TOTAL, Table
-from trade_lake.operators.joins import narrowed, sized
+from trade_lake.operators.joins import narrowed
 from trade_lake.operators.shaping import stacked
 from trade_lake.sources.trade import Lines, line_order
 from trade_lake.sources.warehouse import Warehouse
+from trade_lake.storage import checkpointed
 from trade_lake.streaming import feeds
 
 _LINE = f"""struct<
@@ -65,10 +66,10 @@ def contributions(raw: DataFrame) -> DataFrame:
 
 def apply_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Apply one batch of `contributions`."""
-    arrived = sized(batch.groupBy(*model.ITEM_KEY).agg(F.min("line").alias("line")))
+    arrived = checkpointed(batch.groupBy(*model.ITEM_KEY).agg(F.min("line").alias("line")))
     earlier = narrowed(warehouse.read_or_empty(FIRST_LINES).where(F.col("batch") < number), arrived, model.ITEM_KEY)
     changes = (
-        stacked([earlier, arrived.rows])
+        stacked([earlier, arrived])
         .groupBy(*model.ITEM_KEY)
         .agg(F.min("line").alias("line"), F.min(only_if(F.isnotnull("batch"), "line")).alias("displaced"))
         .where("displaced IS NULL OR line < displaced")
