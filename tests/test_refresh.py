@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.comparison import run_sql
 from tests.samples import FEBRUARY, frame, line, rows_of, write_data_folder
 from tests.test_monthly_csv import kept_lines
-from trade_lake import model, storage
+from trade_lake import model
 from trade_lake.plain_sql import statement_for
 from trade_lake.plans import jobs
-from trade_lake.plans.dimensions import match_members, with_new_members
+from trade_lake.plans.dimensions import EXTENDED_MEMBERS
 from trade_lake.plans.export import export_star
 from trade_lake.plans.fact import load_star
 from trade_lake.plans.refresh import STAR_STEPS, Load
@@ -145,12 +145,12 @@ def test_audit_and_load_check_find_damage(spark):
 
 
 def test_extending_dimensions_again_adds_nothing(spark, awkward_dir):
-    stored, trade = read_input(spark, awkward_dir, ARCHIVE_MEMBERS), read_trade(spark, awkward_dir)
-    first = storage.checkpointed(match_members(stored, trade, model.NUMBERED_DIMENSIONS))
-    extended = with_new_members(stored, first)
-    second = match_members(extended, trade, model.NUMBERED_DIMENSIONS)
-    assert stored.exceptAll(extended).isEmpty()
+    warehouse = Warehouse(spark)
+    first, second = (jobs.dimension_upsert(spark, awkward_dir, warehouse.root) for _ in range(2))
     assert rows_of(second, "dim_name", "clave", "stored_id") == rows_of(first, "dim_name", "clave", "member_id")
+    archive = read_input(spark, awkward_dir, ARCHIVE_MEMBERS)
+    new = first.where("status = 'new'").select(*archive.columns)
+    assert rows_of(warehouse.read(EXTENDED_MEMBERS)) == rows_of(archive.union(new))
 
 
 def test_spreading_a_table_keeps_its_rows(spark, medium_dir):

@@ -15,9 +15,10 @@ from trade_lake.plain_sql import statement_for
 from trade_lake.plans.export import export_star
 from trade_lake.plans.refresh import STAR_STEPS, Load
 from trade_lake.reports import composition, headline, jobs, rankings
+from trade_lake.sources.star import Star
 from trade_lake.sources.tables import read_trade
 from trade_lake.sources.trade import Lines
-from trade_lake.sources.warehouse import Star, Warehouse
+from trade_lake.sources.warehouse import Warehouse
 
 
 def plan_of(rows, capsys):

@@ -21,7 +21,8 @@ from trade_lake.quality.warehouse_audit import audit_warehouse
 from trade_lake.session import build_session
 from trade_lake.sources import tables
 from trade_lake.sources.monthly_csv import Delivery, land_files
-from trade_lake.sources.warehouse import Star, Warehouse
+from trade_lake.sources.star import Star
+from trade_lake.sources.warehouse import Warehouse
 from trade_lake.streaming import amendments, feeds, kpis, staging
 
 log = logging.getLogger(__name__)

@@ -85,19 +85,28 @@ def lookup(
 
     `spread_by` tells the rows of one key apart. It spreads them if the table is too large to broadcast.
     """
-    return lookup_all(rows, [(table if isinstance(table, Sized) else sized(table), keys)], spread_by, how)
+    measured = table if isinstance(table, Sized) else sized(table)
+    return lookup_all(rows, [(measured, keys)], spread_by=spread_by, how=how)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[tuple[Sized, Sequence[str]]], spread_by: Column | str, how: str = "left"
+    rows: DataFrame,
+    tables: Sequence[tuple[Sized, Sequence[str]]],
+    *,
+    spread_by: Column | str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Several lookups, each given as a table and its keys, which must all be columns of `rows`."""
+    """Several lookups, each given as a table and its keys, which must all be columns of `rows`.
+
+    Finding hot keys takes a pass over the key columns; `keys_from` may offer a cheaper way to read them.
+    """
     joined = rows
     for table, keys in sorted(tables, key=lambda pair: pair[0].size):
         if table.fits_broadcast:
             joined = join_null_safe(joined, F.broadcast(table.rows), keys, how)
         else:
-            joined = _salted_join(joined, table.rows, keys, _salts(rows, keys), spread_by, how)
+            joined = _salted_join(joined, table.rows, keys, _salts(keys_from or rows, keys), spread_by, how)
     return joined
 
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from trade_lake import model, storage
 from trade_lake.functions.dates import date_key, month_name, year_month
 from trade_lake.functions.labels import operation_flags
-from trade_lake.model import Dimension
+from trade_lake.model import Dimension, Table
 from trade_lake.operators.ranking import sequenced
 from trade_lake.operators.shaping import stacked
+from trade_lake.sources.tables import ARCHIVE_MEMBERS
 from trade_lake.sources.trade import Trade, best_described
 from trade_lake.sources.warehouse import Warehouse
 
+EXTENDED_MEMBERS = Table("dim_miembros", ARCHIVE_MEMBERS.columns)
+
 
 def distinct_members(trade: Trade, dimensions: Sequence[Dimension]) -> DataFrame:
     """The members (dim_name, clave) that the lines hold, found in one scan for all dimensions."""
@@ -89,9 +92,18 @@ def match_members(stored: DataFrame, trade: Trade, dimensions: Sequence[Dimensio
     return numbered.selectExpr(*matched.columns, "coalesce(stored_id, greatest(highest_id, 0) + number) AS member_id")
 
 
-def with_new_members(stored: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every stored member row as it was, and the new members among `matches`."""
-    return stored.unionByName(matches.where("status = 'new'").select(*stored.columns))
+def upsert_members(
+    warehouse: Warehouse, archive: DataFrame, trade: Trade, dimensions: Sequence[Dimension]
+) -> DataFrame:
+    """Add the lines' new members to the stacked members of an older load, and return the matches.
+
+    Every stored row stays as it was. The first run starts from `archive`, later ones from the extended table.
+    """
+    warehouse.finish_rewrite(EXTENDED_MEMBERS)
+    stored = warehouse.read(EXTENDED_MEMBERS) if warehouse.has(EXTENDED_MEMBERS) else archive
+    matches = storage.checkpointed(match_members(stored, trade, dimensions))
+    warehouse.rewrite(EXTENDED_MEMBERS, stacked([stored, matches.where("status = 'new'")]))
+    return matches
 
 
 def extend_dimensions(warehouse: Warehouse, trade: Trade) -> None:

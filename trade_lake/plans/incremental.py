@@ -22,8 +22,9 @@ from trade_lake.plans.dimensions import extend_dimensions
 from trade_lake.plans.fact import DEFAULT_BATCH, fact_rows
 from trade_lake.plans.olap import create_item_view, load_monthly_revenue
 from trade_lake.plans.staging import staged, staged_lines
+from trade_lake.sources.star import Star
 from trade_lake.sources.trade import Lines, Trade, line_order
-from trade_lake.sources.warehouse import Star, Warehouse
+from trade_lake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trade_lake import model, storage
+from trade_lake import model
 from trade_lake.model import Dimension
 from trade_lake.plans import amendments, dimensions, incremental, olap, schema, staging
 from trade_lake.plans.export import export_star
@@ -17,11 +17,10 @@ from trade_lake.plans.refresh import Load
 from trade_lake.quality.warehouse_audit import table_contents
 from trade_lake.sources import tables
 from trade_lake.sources.monthly_csv import Delivery
+from trade_lake.sources.star import Star
 from trade_lake.sources.tables import read_dictionary, read_input, read_spread, read_trade
 from trade_lake.sources.trade import Lines
-from trade_lake.sources.warehouse import Star, Warehouse
-
-EXTENDED_MEMBERS = "dim_miembros"
+from trade_lake.sources.warehouse import Warehouse
 
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +106,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Extend an older load's offices, brands, products and countries, keeping the ids its facts use."""
     stored = read_input(spark, data_dir, tables.ARCHIVE_MEMBERS)
     growing = (model.OFFICE, model.BRAND, model.PRODUCT, model.COUNTRY)
-    matches = storage.checkpointed(dimensions.match_members(stored, read_trade(spark, data_dir), growing))
-    Warehouse(spark, warehouse_dir).save(EXTENDED_MEMBERS, dimensions.with_new_members(stored, matches))
-    return matches
+    return dimensions.upsert_members(Warehouse(spark, warehouse_dir), stored, read_trade(spark, data_dir), growing)
 
 
 def _build_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Star:

@@ -8,9 +8,10 @@ from trade_lake.model import DEFAULT_YEAR
 from trade_lake.plans.export import export_star
 from trade_lake.plans.fact import load_star
 from trade_lake.reports import composition, dashboard, headline, packaging, rankings
+from trade_lake.sources.star import Star
 from trade_lake.sources.tables import read_spread, read_trade
 from trade_lake.sources.trade import Lines
-from trade_lake.sources.warehouse import Star, Warehouse
+from trade_lake.sources.warehouse import Warehouse
 
 
 def report_fob_total(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

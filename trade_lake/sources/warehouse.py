@@ -1,4 +1,4 @@
-"""The warehouse: a folder with one Parquet table per name, and the star schema stored in it."""
+"""The warehouse: a folder with one Parquet table per name."""
 
 from __future__ import annotations
 
@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trade_lake import model, storage
-from trade_lake.functions.dates import official_in
 from trade_lake.model import FILE_PARTITION, Dimension, Table
-from trade_lake.operators.joins import Sized, lookup_all, measure
+from trade_lake.operators.joins import Sized, measure
 from trade_lake.operators.shaping import stacked
-from trade_lake.sources.trade import Trade
+from trade_lake.sources.file_log import FileLog
 
 
 def conformed(rows: DataFrame, table: Table) -> DataFrame:
@@ -27,45 +26,6 @@ def _next_version(table: Table) -> Table:
     return dataclasses.replace(table, name=f"next/{table.name}")
 
 
-class FileLog:
-    """Which delivered files the stored fact holds."""
-
-    def __init__(self, journal: storage.Journal) -> None:
-        self._journal = journal
-
-    def replaced(self, file_names: Sequence[str]) -> None:
-        """Record that the fact was replaced by one that holds just these files."""
-        self._journal.append(event="replaced", files=list(file_names))
-
-    def added(self, file_name: str, **figures: Any) -> None:
-        self._journal.append(event="added", archivo=file_name, **figures)
-
-    def withdrawn(self, file_name: str) -> None:
-        self._journal.append(event="withdrawn", archivo=file_name)
-
-    def loaded(self) -> set[str]:
-        names: set[str] = set()
-        for entry in self._journal.entries():
-            if entry["event"] == "replaced":
-                names = set(entry["files"])
-            elif entry["event"] == "added":
-                names.add(entry["archivo"])
-            else:
-                names.discard(entry["archivo"])
-        return names
-
-    def addition_count(self) -> int:
-        return sum(entry["event"] == "added" for entry in self._journal.entries()[self._current_from() :])
-
-    def additions(self, figures: str) -> DataFrame:
-        """The files added since the fact was last replaced, with their `figures`, given as a schema."""
-        entries = self._journal.table(f"event string, archivo string, {figures}")
-        return entries.where(f"event = 'added' AND number >= {self._current_from()}").drop("number", "event")
-
-    def _current_from(self) -> int:
-        return max((entry["number"] for entry in self._journal.entries() if entry["event"] == "replaced"), default=0)
-
-
 class Warehouse:
     """The tables below `root`. Without a root, a new folder in the shared scratch area is used."""
 
@@ -143,6 +103,8 @@ class Warehouse:
 
     def delete_file_rows(self, table: Table, file_name: str) -> None:
         """Delete the rows that came from one delivered file, without rewriting any others."""
+        if self.read_file_rows(table, [file_name]).isEmpty():
+            return
         [file_hash] = self.spark.sql("SELECT xxhash64(?)", [file_name]).first()
         self.spark.sql(
             f"INSERT OVERWRITE {{stored}} PARTITION ({FILE_PARTITION} = '{file_hash}') SELECT * FROM {{nothing}}",
@@ -187,44 +149,3 @@ class Warehouse:
         if table.partition == FILE_PARTITION:
             rows = rows.withColumn(FILE_PARTITION, F.xxhash64("archivo"))
         rows.write.option("partitionOverwriteMode", partition_mode).parquet(self.path(table), mode, table.partition)
-
-
-class Star(Trade):
-    """Trade data read from a stored fact and its dimensions.
-
-    Items are a filter on the stored flag, so reports on a star shuffle nothing but their partial
-    sums. Only the dimensions behind the requested fields are joined.
-    """
-
-    _COLUMNS = {field: column for column, field in model.FACT_FIELDS.items()}
-
-    def __init__(self, warehouse: Warehouse, fact: Table = model.FACT) -> None:
-        self.warehouse = warehouse
-        self.fact = fact
-
-    @classmethod
-    def published(cls, spark: SparkSession, export_dir: str) -> Star:
-        """The star as it was exported for the report tools."""
-        return cls(Warehouse(spark, export_dir), model.PUBLISHED_FACT)
-
-    def lines(self, *fields: str) -> DataFrame:
-        """One row per line. The fact's own columns may be asked for as well."""
-        return self._with_fields(self.warehouse.read(self.fact), fields)
-
-    def items(self, *fields: str, year: int | None = None) -> DataFrame:
-        rows = self.warehouse.read(self.fact).where("es_primer_subitem")
-        if year:
-            rows = rows.where(F.col("anio") == year if "anio" in self.fact.columns else official_in(year))
-        return self._with_fields(rows, fields)
-
-    def products(self, *attributes: str) -> DataFrame:
-        return self.warehouse.read(model.PRODUCT).selectExpr("posicion_ncm AS posicion", *attributes)
-
-    def _with_fields(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-        dimensions = [d for d in model.NUMBERED_DIMENSIONS if d.field in fields]
-        absent = set(fields) - {*self._COLUMNS, *self.fact.columns, *(d.field for d in dimensions)}
-        if absent:
-            raise ValueError(f"The star does not hold {sorted(absent)}; run this job on the lines instead.")
-        members = [(table, [d.fact_key]) for d, table in self.warehouse.key_tables(dimensions).items()]
-        named = lookup_all(rows, members, spread_by="id_fact")
-        return named.selectExpr(*[f"{self._COLUMNS.get(field, field)} AS {field}" for field in fields])
