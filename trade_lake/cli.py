@@ -76,7 +76,7 @@ class Commands:
     def report(self) -> DataFrame:
         """Run a standing report on the warehouse or on its export."""
         export_dir = self.options.export_dir
-        star = Star.published(self.spark, export_dir) if export_dir else Star(self._loaded_warehouse())
+        star = Star(self._loaded_warehouse(export_dir), model.PUBLISHED_FACT if export_dir else model.FACT)
         return call_with_options(STAR_REPORTS[self.options.name], star, year=self.options.year)
 
     def sql(self) -> DataFrame:
@@ -125,8 +125,8 @@ class Commands:
         settings = {"year": options.year, "month": options.month, "file_name": options.file_name}
         return call_with_options(job, self.spark, options.data_dir, warehouse_dir=options.warehouse, **settings)
 
-    def _loaded_warehouse(self) -> Warehouse:
-        warehouse = Warehouse(self.spark, self.options.warehouse)
+    def _loaded_warehouse(self, root: str | None = None) -> Warehouse:
+        warehouse = Warehouse(self.spark, root or self.options.warehouse)
         if not warehouse.has(model.FACT):
             raise FileNotFoundError(f"There is no loaded warehouse at {warehouse.root}.")
         return warehouse
