@@ -70,6 +70,32 @@ def test_a_late_first_line_replaces_its_items_contribution(feed_for, any_size):
     assert rows_of(kpis.monthly_kpis(feed.warehouse)) == [("2025-01", None, 2, 31, 2)]
 
 
+def test_compaction_keeps_the_totals_and_the_first_lines(feed_for, monkeypatch):
+    monkeypatch.setattr(kpis, "BATCHES_PER_COMPACTION", 2)
+    feed = feed_for(RAW_LINES, kpis.track_monthly_kpis)
+    feed.deliver(line(1, "a", 1, 3, fob_dolar=1), line(2, "b", 1, 2, fob_dolar=10))
+    feed.deliver(line(3, "a", 1, 2, fob_dolar=2))
+    feed.deliver(line(4, "b", 1, 1, fob_dolar=20), line(5, "a", 1, 2, fob_dolar=900))
+    feed.replay_last_batch()
+    assert rows_of(kpis.monthly_kpis(feed.warehouse), "items", "fob_usd") == [(2, 22)]
+    assert feed.warehouse.partitions(kpis.FIRST_LINES) == ["1", "2"]
+
+
+def test_a_small_batch_is_merged_without_rewriting_a_large_bucket(feed_for):
+    feed = feed_for(AMENDMENTS, amendments.track_latest)
+
+    def stored_and_latest_ids():
+        tables = feed.warehouse.read(amendments.LATEST), amendments.latest_amendments(feed.warehouse)
+        return [[number for (number,) in rows_of(table, "amendment_id")] for table in tables]
+
+    feed.deliver(*[amendment(n, "2025-03-01T10:00", "a", n) for n in range(40)], buckets=1)
+    feed.deliver(amendment(40, "2025-04-01T10:00", "a", 0))
+    feed.replay_last_batch()
+    assert stored_and_latest_ids() == [list(range(41)), list(range(1, 41))]
+    feed.deliver(*[amendment(40 + n, "2025-04-01T10:00", "a", n) for n in range(1, 5)])
+    assert stored_and_latest_ids() == [list(range(5, 45))] * 2
+
+
 def test_an_older_version_never_overwrites_a_newer_one(feed_for):
     feed = feed_for(AMENDMENTS, amendments.track_latest)
     newest = amendment(5, "2025-06-01T10:00", "a", 1, None, canal=None)

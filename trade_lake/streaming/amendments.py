@@ -13,7 +13,8 @@ from trade_lake import model
 from trade_lake.functions.dates import utc_day, year_month
 from trade_lake.functions.labels import RED_CHANNEL
 from trade_lake.model import MONEY, Table
-from trade_lake.plans.amendments import newest_versions
+from trade_lake.operators.joins import join_null_safe, narrowed
+from trade_lake.plans.amendments import VERSION_ORDER, newest_versions
 from trade_lake.sources.trade import Lines
 from trade_lake.sources.warehouse import Warehouse
 from trade_lake.storage import checkpointed
@@ -21,6 +22,9 @@ from trade_lake.streaming import feeds
 
 DEFAULT_BUCKETS = 16
 
+# A bucket is rewritten once its new versions amount to this share of its rows.
+REWRITE_SHARE = 0.1
+
 LATEST = Table(
     "enmiendas_vigentes",
     {
@@ -33,6 +37,7 @@ LATEST = Table(
         "canal": "string",
         "fob_dolar": MONEY,
         "iva": MONEY,
+        "is_appended": "boolean",
         "bucket": "int",
     },
     partition="bucket",
@@ -63,25 +68,45 @@ def track_latest(
 ) -> StreamingQuery:
     """Keep the newest version of every amended sub-item.
 
-    The table is spread over hash `buckets`, and a batch rewrites those it has rows for. Their number
-    is fixed by the first start; choose it so that a bucket stays at a few hundred megabytes.
+    The table is spread over hash `buckets`, which are merged independently. Their number is fixed by
+    the first start; choose it so that a bucket stays at a few gigabytes.
     """
     layout = warehouse.journal(LATEST.name)
     if not layout.entries():
         layout.append(buckets=buckets)
     bucket = F.pmod(F.hash(*model.SUBITEM_KEY), F.lit(layout.entries()[0]["buckets"]))
-    versions = Lines(feed).lines(*[name for name in LATEST.columns if name != "bucket"]).withColumn("bucket", bucket)
-    return feeds.start_batches(versions, merge_latest, warehouse, LATEST, every)
+    versions = Lines(feed).lines(*[name for name in LATEST.columns if name in feed.columns])
+    return feeds.start_batches(versions.withColumn("bucket", bucket), merge_latest, warehouse, LATEST, every)
 
 
 def merge_latest(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
+    """Merge a batch into the table, at a cost in writes that follows the batch and not the table.
+
+    Only versions newer than the stored ones count. A bucket that gets few of them has them appended;
+    the rows they supersede go when enough have gathered to be worth rewriting the bucket.
+    """
+    stored = warehouse.read_or_empty(LATEST)
     arrived = checkpointed(newest_versions(batch))
-    merged = newest_versions(warehouse.read_partitions(LATEST, _partitions_of(arrived, LATEST)).unionByName(arrived))
-    warehouse.replace_partitions(LATEST, merged.hint("rebalance", "bucket"))
+    rivals = narrowed(stored, arrived, model.SUBITEM_KEY).groupBy(*model.SUBITEM_KEY)
+    version = F.struct(*VERSION_ORDER)
+    compared = join_null_safe(arrived, rivals.agg(F.max(version).alias("rival")), model.SUBITEM_KEY, "left")
+    winners = compared.where(F.isnull("rival") | (version > F.col("rival"))).drop("rival")
+    newer = checkpointed(winners.withColumn("is_appended", F.lit(True)))
+
+    touched = warehouse.read_partitions(LATEST, _partitions_of(newer, LATEST)).unionByName(newer)
+    new_shares = dict(touched.groupBy("bucket").agg(F.avg(F.col("is_appended").cast("int"))).collect())
+    due = [bucket for bucket, share in new_shares.items() if share >= REWRITE_SHARE]
+    is_due = F.col("bucket").isin(due)
+    if due:
+        merged = newest_versions(touched.where(is_due)).withColumn("is_appended", F.lit(False))
+        warehouse.replace_partitions(LATEST, merged.hint("rebalance", "bucket"))
+    if len(due) < len(new_shares):
+        warehouse.append(LATEST, newer.where(~is_due).hint("rebalance", "bucket"))
 
 
 def latest_amendments(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read_or_empty(LATEST).drop("bucket")
+    """One row per amended sub-item; superseded rows that still await a rewrite are left out."""
+    return newest_versions(warehouse.read_or_empty(LATEST).drop("is_appended", "bucket"))
 
 
 def track_daily_counts(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -22,6 +22,8 @@ from trade_lake.sources.warehouse import Warehouse
 from trade_lake.storage import checkpointed
 from trade_lake.streaming import feeds
 
+BATCHES_PER_COMPACTION = 100
+
 _LINE = f"""struct<
     place: struct<subitem: int, line_id: bigint>,
     anio_mes: string, operacion: string, fob_usd: {MONEY}, vat_usd: {MONEY}
@@ -66,6 +68,8 @@ def contributions(raw: DataFrame) -> DataFrame:
 
 def apply_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Apply one batch of `contributions`."""
+    if number and number % BATCHES_PER_COMPACTION == 0:
+        _compact(warehouse, number)
     arrived = checkpointed(batch.groupBy(*model.ITEM_KEY).agg(F.min("line").alias("line")))
     earlier = narrowed(warehouse.read_or_empty(FIRST_LINES).where(F.col("batch") < number), arrived, model.ITEM_KEY)
     changes = (
@@ -88,3 +92,13 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         .where("items > 0")
     )
     warehouse.replace_partitions(SNAPSHOTS, totals.withColumn("batch", F.lit(number)))
+
+
+def _compact(warehouse: Warehouse, number: int) -> None:
+    """Fold what the batches before `number` wrote into one partition, so that folders don't pile up."""
+    for table in (FIRST_LINES, SNAPSHOTS):
+        warehouse.finish_rewrite(table)
+    earlier = warehouse.read(FIRST_LINES).where(F.col("batch") < number)
+    current = earlier.groupBy(*model.ITEM_KEY).agg(F.min("line").alias("line"), F.lit(None).alias("displaced"))
+    for table, rows in ((FIRST_LINES, current), (SNAPSHOTS, monthly_kpis(warehouse, before_batch=number))):
+        warehouse.rewrite(table, rows.withColumn("batch", F.lit(number - 1)))
