@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tests.brute_force import groups_of, one_edit_apart, stationary_scores
 from tests.samples import rows_of
 from tests.settings import CLUSTER_LIKE, session_settings
+from trade_lake.operators.bitmaps import id_set, mark_members, sieve
 from trade_lake.operators.cooccurrence import repeated_pairs
 from trade_lake.operators.graphs import connected_components, page_rank
-from trade_lake.operators.joins import BROADCAST_LIMIT_SETTING, id_set, lookup, mark_members, measure, narrowed, sized
+from trade_lake.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measure, sized
 from trade_lake.operators.ranking import ranked, sequenced
 from trade_lake.operators.similarity import one_edit_links
 
@@ -53,11 +54,13 @@ def test_what_is_broadcast_depends_on_its_text_not_only_its_rows(spark):
 
 
 @pytest.mark.parametrize(("limit", "most"), [("100", 1000), ("100000", 70)])
-def test_narrowing_keeps_every_wanted_key_and_few_others(spark, skewed, limit, most):
-    wanted = skewed.where("key IS NULL OR key BETWEEN 1 AND 60")
+def test_the_sieve_passes_every_wanted_key_and_few_others(spark, skewed, limit, most):
+    rows = skewed.where("key IS DISTINCT FROM 0")
+    wanted = rows.where("key IS NULL OR key BETWEEN 1 AND 60")
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
-        kept = rows_of(narrowed(skewed.where("key IS DISTINCT FROM 0"), wanted, ["key"]))
+        kept, rest = map(rows_of, sieve(rows, wanted, ["key"]))
     assert set(rows_of(wanted)) <= set(kept) and len(kept) <= most
+    assert sorted(kept + rest) == rows_of(rows)
 
 
 def test_id_sets_hold_any_64_bit_id(spark, any_size):

@@ -23,12 +23,15 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a row and each of its columns cost in a broadcast hash table, apart from their text.
 ROW_OVERHEAD_BYTES, COLUMN_BYTES = 48, 16
 
-# A sketch finds this many of the most frequent keys. Their rows are cut into pieces so small that this
-# many fill a partition, which evens out the pieces that the shuffle happens to send to the same task.
-HOT_KEYS, PIECES_PER_PARTITION = 5000, 64
+# How many of the most frequent keys a sketch looks for.
+HOT_KEYS = 5000
 
+# A hot key is cut into pieces this much smaller than a partition, so that pieces which the shuffle
+# happens to send to the same task don't overload it.
+PIECES_PER_PARTITION = 64
 
-def _broadcast_limit(spark: SparkSession) -> int:
+
+def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -42,7 +45,7 @@ class Sized:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size <= _broadcast_limit(self.rows.sparkSession)
+        return self.size <= broadcast_limit(self.rows.sparkSession)
 
     def select(self, *expressions: str) -> Sized:
         """The same table with columns renamed or left out."""
@@ -132,46 +135,6 @@ def _salted_join(
     return join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is among those `wanted`, and few others, without shuffling them.
-
-    The wanted keys are hashed into a bitmap that is cut to the broadcast limit; the more there are,
-    the more other keys pass too. This spares work for an exact step after it, which must ignore those.
-    """
-    words = max(_broadcast_limit(rows.sparkSession) // (ROW_OVERHEAD_BYTES + 2 * COLUMN_BYTES), 1)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(64 * words))
-    word, bit = word_and_bit("_slot")
-    bitmap = F.broadcast(_words(wanted.withColumn("_slot", slot), "_slot"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.withColumn("_slot", slot).join(bitmap, is_set, "semi").drop("_slot")
-
-
-def id_set(rows: DataFrame, id_column: str, per: Sequence[str] = ()) -> Sized:
-    """A set of ids, or one `per` group, as 64-bit words. Ids that lie close together take a bit each."""
-    return sized(_words(rows, id_column, per))
-
-
-def _words(rows: DataFrame, id_column: str, per: Sequence[str] = ()) -> DataFrame:
-    word, bit = word_and_bit(id_column)
-    return rows.groupBy(*per, word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-
-
-def mark_members(rows: DataFrame, id_column: str, ids: Sized, flag: str) -> DataFrame:
-    """Set the column `flag` to whether a row's id is in an `id_set`.
-
-    The ids of `rows` are unique, so at most 64 rows share a join key and none is hot.
-    """
-    word, bit = word_and_bit(id_column)
-    words = F.broadcast(ids.rows) if ids.fits_broadcast else ids.rows.hint("shuffle_hash")
-    is_member = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    return rows.join(words, word == F.col("_word"), "left").withColumn(flag, is_member).drop("_word", "_bits")
-
-
-def word_and_bit(id_column: str) -> tuple[Column, Column]:
-    """Where an id lies in a bitmap of 64-bit words."""
-    return F.shiftright(id_column, 6), F.expr(f"shiftleft(1L, CAST({id_column} & 63 AS int))")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. The key columns are the left side's."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -8,6 +8,8 @@ broke off between its writes can simply be repeated.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row, Window
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from trade_lake import model, storage
 from trade_lake.functions.measures import only_if, or_zero, total_or_zero
 from trade_lake.functions.text import text_array
-from trade_lake.operators.joins import Sized, id_set, mark_members, narrowed
-from trade_lake.operators.shaping import stacked
+from trade_lake.operators.bitmaps import id_set, mark_members, sieve
+from trade_lake.operators.joins import Sized
+from trade_lake.operators.shaping import labels, stacked
 from trade_lake.plans.dimensions import extend_dimensions
 from trade_lake.plans.fact import DEFAULT_BATCH, fact_rows
 from trade_lake.plans.olap import create_item_view, load_monthly_revenue
@@ -35,6 +38,28 @@ _LOAD_FIGURES = (
 _LINE_FIELDS = (*model.SUBITEM_KEY, "line_id", "archivo", "fob_dolar")
 
 
+@dataclass(frozen=True)
+class _Change:
+    """What loading one file does to the fact."""
+
+    items_added: int = 0
+    flags_moved: int = 0
+    fob_change: Decimal = Decimal(0)
+    touched_files: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """New files' fact rows, the lines they displace, and their changes.
+
+    The files take turns from 1; what the fact holds already counts as turn 0.
+    """
+
+    prepared: Warehouse
+    displaced: Sized
+    changes: dict[int, _Change]
+
+
 def add_delivery(warehouse: Warehouse, raw: DataFrame, batch_id: str = DEFAULT_BATCH) -> None:
     """Add the new files among raw lines to staging, the star and the monthly totals."""
     delivered = {row.archivo for row in raw.select("archivo").distinct().collect()}
@@ -51,9 +76,11 @@ def add_files(warehouse: Warehouse, lines: Lines, batch_id: str = DEFAULT_BATCH)
     unloaded = lines.where(~F.col("archivo").isin(warehouse.files.loaded()))
     per_file = unloaded.table.groupBy("archivo").agg(F.min("line_id").alias("arrival"), F.count("*").alias("lines"))
     files = sorted(per_file.collect(), key=lambda file: file.arrival)
-    if files:
-        with storage.scratch_folder(warehouse.spark, "additions") as scratch:
-            _add_in_order(warehouse, unloaded, files, batch_id, scratch)
+    if not files:
+        return
+    with storage.scratch_folder(warehouse.spark, "additions") as scratch:
+        plan = _prepare(warehouse, unloaded, [file.archivo for file in files], batch_id, scratch)
+        _add_in_order(warehouse, files, plan)
 
 
 def added_files(warehouse: Warehouse) -> DataFrame:
@@ -61,36 +88,45 @@ def added_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.files.additions(_LOAD_FIGURES)
 
 
-def _add_in_order(warehouse: Warehouse, new: Trade, files: list[Row], batch_id: str, scratch: str) -> None:
-    """The lines are keyed and compared once for all files; each file's load is then a single write."""
-    names = [file.archivo for file in files]
+def _prepare(warehouse: Warehouse, new: Trade, names: list[str], batch_id: str, scratch: str) -> _Plan:
+    """Key and compare the lines once for all new files, so that each file's load is a single write."""
+    spark, arriving = warehouse.spark, _comparable(new.lines(*_LINE_FIELDS))
+    stored = Star(warehouse).lines(*_LINE_FIELDS, "es_primer_subitem").where(~F.col("archivo").isin(names))
+    contested, settled = sieve(_comparable(stored).withColumn("turn", F.lit(0)), arriving, model.ITEM_KEY)
+
+    # One row per new file.
+    turns = labels(spark, "archivo", names).withColumn("turn", F.array_position(text_array(names), F.col("archivo")))
+    contenders = stacked([contested, arriving.join(F.broadcast(turns), "archivo")])
     takeovers, _ = storage.run_together(
-        warehouse.spark,
+        spark,
         [
-            lambda: storage.store(_takeovers(warehouse, new, names), f"{scratch}/takeovers"),
+            lambda: storage.store(_takeovers(contenders), f"{scratch}/takeovers"),
             lambda: extend_dimensions(warehouse, new),
         ],
     )
     changes, flagged, displaced = storage.run_together(
-        warehouse.spark,
+        spark,
         [
-            lambda: _changes_per_turn(takeovers),
+            lambda: _changes_per_turn(stacked([takeovers, settled.where("es_primer_subitem")])),
             lambda: id_set(takeovers.where("turn > 0"), "line.place.line_id"),
             lambda: id_set(takeovers.where("holder IS NOT NULL"), "holder.place.line_id", per=["turn"]),
         ],
     )
-    prepared = Warehouse(warehouse.spark, scratch)
+    prepared = Warehouse(spark, scratch)
     prepared.replace(model.FACT, fact_rows(warehouse, new, flagged, batch_id))
+    return _Plan(prepared, displaced, changes)
 
-    no_change = Row(items_added=0, flags_moved=0, fob_change=Decimal(0), touched=[])
-    total_items, _, total_fob, _ = changes.get(0, no_change)
+
+def _add_in_order(warehouse: Warehouse, files: list[Row], plan: _Plan) -> None:
+    before = plan.changes.get(0, _Change())
+    total_items, total_fob = before.items_added, before.fob_change
     earlier_loads = warehouse.files.addition_count()
     for turn, file in enumerate(files, start=1):
-        change = changes.get(turn, no_change)
-        rows = prepared.read_file_rows(model.FACT, [file.archivo])
-        if change.touched:
-            corrected = _with_flag(warehouse, change.touched, displaced.where(f"turn = {turn}"), False)
-            rows = rows.unionByName(corrected)
+        change = plan.changes.get(turn, _Change())
+        rows = plan.prepared.read_file_rows(model.FACT, [file.archivo])
+        if change.touched_files:
+            displaced = plan.displaced.where(f"turn = {turn}")
+            rows = rows.unionByName(_with_flag(warehouse, change.touched_files, displaced, False))
         warehouse.replace_partitions(model.FACT, rows)
 
         total_items += change.items_added
@@ -107,22 +143,11 @@ def _add_in_order(warehouse: Warehouse, new: Trade, files: list[Row], batch_id:
         log.info("%s: %d lines added, %d flags moved", file.archivo, file.lines, change.flags_moved)
 
 
-def _takeovers(warehouse: Warehouse, new: Trade, names: list[str]) -> DataFrame:
-    """Each `line` that gets its item's flag at some `turn`, and the flag's `holder` until then.
-
-    The new files take turns from 1. The lines that are stored already count as turn 0.
-    """
-    stored = Star(warehouse).lines(*_LINE_FIELDS).where(~F.col("archivo").isin(names))
-    contenders = (
-        _comparable(stacked([stored, new.lines(*_LINE_FIELDS)]))
-        .groupBy(*model.ITEM_KEY, "archivo")
-        .agg(F.min("line").alias("line"))
-    )
-    # One row per new file.
-    turns = warehouse.spark.range(1).select(F.posexplode(text_array(names)).alias("turn", "archivo"))
-    in_turn = contenders.join(F.broadcast(turns), "archivo", "left").withColumn("turn", F.expr("nvl(turn + 1, 0)"))
-    # An item has one contender per file at most. Of those stored, the best comes first and beats the rest.
-    earlier = Window.partitionBy(*model.ITEM_KEY).orderBy("turn", "line").rowsBetween(Window.unboundedPreceding, -1)
+def _takeovers(lines: DataFrame) -> DataFrame:
+    """Each `line` that gets its item's flag at some `turn`, and the flag's `holder` until then."""
+    in_turn = lines.groupBy(*model.ITEM_KEY, "turn").agg(F.min("line").alias("line"))
+    # However many lines an item has, the window sees one per turn.
+    earlier = Window.partitionBy(*model.ITEM_KEY).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     contests = in_turn.select("turn", "line", F.min("line").over(earlier).alias("holder"))
     return contests.where("holder IS NULL OR line < holder")
 
@@ -132,17 +157,17 @@ def _comparable(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.struct(line_order().alias("place"), "archivo", "fob_dolar"))
 
 
-def _changes_per_turn(takeovers: DataFrame) -> dict[int, Row]:
+def _changes_per_turn(takeovers: DataFrame) -> dict[int, _Change]:
     change = F.struct(
         F.count_if(F.isnull("holder")).alias("items_added"),
         F.count("holder").alias("flags_moved"),
         (total_or_zero("line.fob_dolar") - total_or_zero("holder.fob_dolar")).alias("fob_change"),
-        F.collect_set("holder.archivo").alias("touched"),
+        F.collect_set("holder.archivo").alias("touched_files"),
     )
-    return dict(takeovers.groupBy("turn").agg(change).collect())
+    return {turn: _Change(**figures.asDict()) for turn, figures in takeovers.groupBy("turn").agg(change).collect()}
 
 
-def _with_flag(warehouse: Warehouse, file_names: list[str], ids: Sized, flag: bool) -> DataFrame:
+def _with_flag(warehouse: Warehouse, file_names: Sequence[str], ids: Sized, flag: bool) -> DataFrame:
     """The stored rows of some files, with the flag of the lines in `ids` set to `flag`."""
     rows = warehouse.read_file_rows(model.FACT, file_names)
     marked = mark_members(rows, "id_fact", ids, "affected")
@@ -184,9 +209,9 @@ def _first_lines_without(star: Star, file_name: str) -> DataFrame:
     """For each item with a line in the file, its first line with the file (`old`) and without it (`new`)."""
     lines = _comparable(star.lines(*_LINE_FIELDS))
     in_file = F.col("archivo") == file_name
+    related, _ = sieve(lines, lines.where(in_file), model.ITEM_KEY)
     return (
-        narrowed(lines, lines.where(in_file), model.ITEM_KEY)
-        .groupBy(*model.ITEM_KEY)
+        related.groupBy(*model.ITEM_KEY)
         .agg(
             F.count_if(in_file).alias("lines_removed"),
             F.min("line").alias("old"),

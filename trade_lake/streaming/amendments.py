@@ -13,7 +13,8 @@ from trade_lake import model
 from trade_lake.functions.dates import utc_day, year_month
 from trade_lake.functions.labels import RED_CHANNEL
 from trade_lake.model import MONEY, Table
-from trade_lake.operators.joins import join_null_safe, narrowed
+from trade_lake.operators.bitmaps import sieve
+from trade_lake.operators.joins import join_null_safe
 from trade_lake.plans.amendments import VERSION_ORDER, newest_versions
 from trade_lake.sources.trade import Lines
 from trade_lake.sources.warehouse import Warehouse
@@ -85,14 +86,8 @@ def merge_latest(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
     Only versions newer than the stored ones count. A bucket that gets few of them has them appended;
     the rows they supersede go when enough have gathered to be worth rewriting the bucket.
     """
-    stored = warehouse.read_or_empty(LATEST)
-    arrived = checkpointed(newest_versions(batch))
-    rivals = narrowed(stored, arrived, model.SUBITEM_KEY).groupBy(*model.SUBITEM_KEY)
-    version = F.struct(*VERSION_ORDER)
-    compared = join_null_safe(arrived, rivals.agg(F.max(version).alias("rival")), model.SUBITEM_KEY, "left")
-    winners = compared.where(F.isnull("rival") | (version > F.col("rival"))).drop("rival")
-    newer = checkpointed(winners.withColumn("is_appended", F.lit(True)))
-
+    newer = _newer_than(checkpointed(newest_versions(batch)), warehouse.read_or_empty(LATEST))
+    newer = checkpointed(newer.withColumn("is_appended", F.lit(True)))
     touched = warehouse.read_partitions(LATEST, _partitions_of(newer, LATEST)).unionByName(newer)
     new_shares = dict(touched.groupBy("bucket").agg(F.avg(F.col("is_appended").cast("int"))).collect())
     due = [bucket for bucket, share in new_shares.items() if share >= REWRITE_SHARE]
@@ -104,6 +99,14 @@ def merge_latest(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
         warehouse.append(LATEST, newer.where(~is_due).hint("rebalance", "bucket"))
 
 
+def _newer_than(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    version = F.struct(*VERSION_ORDER)
+    related, _ = sieve(stored, arrived, model.SUBITEM_KEY)
+    rivals = related.groupBy(*model.SUBITEM_KEY).agg(F.max(version).alias("rival"))
+    compared = join_null_safe(arrived, rivals, model.SUBITEM_KEY, "left")
+    return compared.where(F.isnull("rival") | (version > F.col("rival"))).drop("rival")
+
+
 def latest_amendments(warehouse: Warehouse) -> DataFrame:
     """One row per amended sub-item; superseded rows that still await a rewrite are left out."""
     return newest_versions(warehouse.read_or_empty(LATEST).drop("is_appended", "bucket"))

@@ -15,7 +15,7 @@ from trade_lake import model
 from trade_lake.functions.dates import official_month
 from trade_lake.functions.measures import only_if, total_or_zero
 from trade_lake.model import MONEY, TOTAL, Table
-from trade_lake.operators.joins import narrowed
+from trade_lake.operators.bitmaps import sieve
 from trade_lake.operators.shaping import stacked
 from trade_lake.sources.trade import Lines, line_order
 from trade_lake.sources.warehouse import Warehouse
@@ -71,7 +71,7 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     if number and number % BATCHES_PER_COMPACTION == 0:
         _compact(warehouse, number)
     arrived = checkpointed(batch.groupBy(*model.ITEM_KEY).agg(F.min("line").alias("line")))
-    earlier = narrowed(warehouse.read_or_empty(FIRST_LINES).where(F.col("batch") < number), arrived, model.ITEM_KEY)
+    earlier, _ = sieve(warehouse.read_or_empty(FIRST_LINES).where(F.col("batch") < number), arrived, model.ITEM_KEY)
     changes = (
         stacked([earlier, arrived])
         .groupBy(*model.ITEM_KEY)
