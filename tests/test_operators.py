@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -17,7 +17,7 @@ from tests.settings import CLUSTER_LIKE, session_settings
 from trade_lake.operators.bitmaps import id_set, mark_members, sieve
 from trade_lake.operators.cooccurrence import repeated_pairs
 from trade_lake.operators.graphs import connected_components, page_rank
-from trade_lake.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measure, sized
+from trade_lake.operators.joins import BROADCAST_LIMIT_SETTING, join_on_id, lookup, measure, sized
 from trade_lake.operators.ranking import ranked, sequenced
 from trade_lake.operators.similarity import one_edit_links
 
@@ -47,6 +47,15 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, ske
         assert largest_share(lookup(skewed, table, ["key"], spread_by="id", how="inner")) < 0.3
 
 
+def test_joining_on_ids_keeps_neighbours_together_and_tasks_even(spark):
+    joined = join_on_id(spark.range(6400), spark.range(0, 6400, 2).selectExpr("id", "-id AS value"), "id", about=6400)
+    rows = rows_of(joined.select("id", "value", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == [(n, None if n % 2 else -n) for n in range(6400)]
+    tasks = [task for *_, task in rows]
+    assert sum(one != other for one, other in pairwise(tasks)) <= 64
+    assert max(Counter(tasks).values()) < 0.3 * 6400
+
+
 def test_what_is_broadcast_depends_on_its_text_not_only_its_rows(spark):
     short, long = (spark.range(10).selectExpr(f"repeat('x', {length}) AS name") for length in (1, 1000))
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):

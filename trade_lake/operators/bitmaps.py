@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from trade_lake.operators.joins import COLUMN_BYTES, ROW_OVERHEAD_BYTES, Sized, broadcast_limit, sized
 
+WORD_BITS = 64
+
 
 def word_and_bit(id_column: str) -> tuple[Column, Column]:
     """The number of the word that holds an id, and the id's bit in it."""
@@ -43,7 +45,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     the more other keys pass as well, so this only spares work for an exact step after it.
     """
     most_words = max(broadcast_limit(rows.sparkSession) // (ROW_OVERHEAD_BYTES + 2 * COLUMN_BYTES), 1)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(64 * most_words))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(WORD_BITS * most_words))
     word, bit = word_and_bit("_slot")
     bitmap = F.broadcast(_words(wanted.withColumn("_slot", slot), "_slot"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)

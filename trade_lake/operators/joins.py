@@ -30,6 +30,13 @@ HOT_KEYS = 5000
 # happens to send to the same task don't overload it.
 PIECES_PER_PARTITION = 64
 
+# Enough runs of ids per partition to even out the tasks, and few enough to keep written files large.
+RUNS_PER_PARTITION = 8
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -93,23 +100,15 @@ def lookup(
 
 
 def lookup_all(
-    rows: DataFrame,
-    tables: Sequence[tuple[Sized, Sequence[str]]],
-    *,
-    spread_by: Column | str,
-    how: str = "left",
-    keys_from: DataFrame | None = None,
+    rows: DataFrame, tables: Sequence[tuple[Sized, Sequence[str]]], *, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
-    """Several lookups, each given as a table and its keys, which must all be columns of `rows`.
-
-    Finding hot keys takes a pass over the key columns; `keys_from` may offer a cheaper way to read them.
-    """
+    """Several lookups, each given as a table and its keys, which must all be columns of `rows`."""
     joined = rows
     for table, keys in sorted(tables, key=lambda pair: pair[0].size):
         if table.fits_broadcast:
             joined = join_null_safe(joined, F.broadcast(table.rows), keys, how)
         else:
-            joined = _salted_join(joined, table.rows, keys, _salts(keys_from or rows, keys), spread_by, how)
+            joined = _salted_join(joined, table.rows, keys, _salts(rows, keys), spread_by, how)
     return joined
 
 
@@ -117,7 +116,7 @@ def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces a key's rows are cut: a power of two that grows with the key's share of the rows."""
     key_hash = f"xxhash64({', '.join(keys)})"
     row_count, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {HOT_KEYS}, {4 * HOT_KEYS})").first()
-    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = PIECES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
     hashes_by_salts = defaultdict(list)
     for value, count in frequent:
         if pieces := count * all_pieces // row_count:
@@ -135,6 +134,19 @@ def _salted_join(
     return join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_on_id(rows: DataFrame, table: DataFrame, id_column: str, about: int) -> DataFrame:
+    """Left-join two tables of `about` so many unique ids, keeping runs of neighbouring ids in one task.
+
+    A plain join would scatter each delivered file over all tasks, and writing by file would then take
+    another shuffle or leave a tiny file per task.
+    """
+    partitions = _shuffle_partitions(rows.sparkSession)
+    run_length = about // (RUNS_PER_PARTITION * partitions) + 1
+    task = F.expr(f"pmod(hash({id_column} DIV {run_length}), {partitions})")
+    left, right = (side.withColumn("_task", task).repartitionById(partitions, "_task") for side in (rows, table))
+    return left.join(right.hint("merge"), [id_column, "_task"], "left").drop("_task")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. The key columns are the left side's."""
     renamed = {key: f"_right_{key}" for key in keys}
