@@ -41,6 +41,10 @@ def test_lookup_is_a_null_safe_join(spark, skewed, any_size, how):
     assert rows_of(lookup(skewed, table, ["key"], spread_by="id", how=how)) == rows_of(expected)
 
 
+def test_lookup_of_no_rows(spark, skewed, any_size):
+    assert lookup(skewed.where("id < 0"), spark.range(5).toDF("key"), ["key"], spread_by="id").collect() == []
+
+
 def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, skewed):
     table = spark.range(6000).selectExpr("id AS key")
     with session_settings(spark, CLUSTER_LIKE):

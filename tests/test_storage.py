@@ -38,6 +38,7 @@ def test_a_journal_keeps_its_order_and_ignores_unfinished_entries(spark, tmp_pat
     names = [f"año {n}" for n in range(12)]
     for name in names:
         journal.append(name=name)
+    # A made-up entry that broke off.
     (tmp_path / "_broken.draft").write_text('{"name": "half')
     assert [entry["name"] for entry in journal.entries()] == names
     assert sorted(journal.table("name string").collect()) == list(enumerate(names))

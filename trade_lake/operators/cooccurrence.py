@@ -51,7 +51,10 @@ def repeated_pairs(holdings: Sized) -> DataFrame:
 
 
 def _count_in_tiles(held: DataFrame) -> DataFrame:
-    """Count pairs one couple of tiles at a time, so that a wide basket is spread over many tasks."""
+    """Count pairs one couple of tiles at a time, so that a wide basket is spread over many tasks.
+
+    Couples that are alike, as in baskets that repeat, are unfolded only once.
+    """
     tiles = F.ceil(F.col("width") / TILE_SIZE)
     tiled = held.select(
         "basket",
@@ -61,13 +64,15 @@ def _count_in_tiles(held: DataFrame) -> DataFrame:
     )
     tile, partner = F.col("tile"), F.col("partner")
     couples = tiled.groupBy("basket", F.least(tile, partner).alias("low"), F.greatest(tile, partner).alias("high")).agg(
-        F.collect_list(only_if(tile <= partner, "member")).alias("low_members"),
-        F.collect_list(only_if(tile >= partner, "member")).alias("high_members"),
+        F.sort_array(F.collect_list(only_if(tile <= partner, "member"))).alias("low_members"),
+        F.sort_array(F.collect_list(only_if(tile >= partner, "member"))).alias("high_members"),
     )
     return (
-        couples.withColumn("one", F.explode("low_members"))
+        couples.groupBy(F.expr("low < high AS two_tiles"), "low_members", "high_members")
+        .count()
+        .withColumn("one", F.explode("low_members"))
         .withColumn("other", F.explode("high_members"))
-        .where("low < high OR one < other")
+        .where("two_tiles OR one < other")
         .groupBy(F.least("one", "other").alias("member_a"), F.greatest("one", "other").alias("member_b"))
-        .agg(F.count("*").alias("counted"))
+        .agg(F.sum("count").alias("counted"))
     )

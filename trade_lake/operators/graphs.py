@@ -96,7 +96,7 @@ def _moves(edges: DataFrame, nodes: Sized, damping: float) -> DataFrame:
         leaving.select("source", "target", followed),
         nodes.rows.select("node", jump, F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)),
         nodes.rows.select(jump, "node", F.lit(damping / nodes.count)),
-        nodes.rows.limit(1).select(jump, jump, F.lit(1 - damping)),
+        edges.sparkSession.range(1).select(jump, jump, F.lit(1 - damping)),
     ]
     return stacked(kind.toDF("node", "target", "chance") for kind in kinds).hint("rebalance")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trade_lake.operators.joins import join_null_safe
 from trade_lake.storage import checkpointed
 
+Names = Sequence[str]
 Order = Sequence[Column | str]
 
 
@@ -19,7 +20,7 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], count: int, *order: Column | str) -> DataFrame:
+def top_per_group(rows: DataFrame, groups: Names, count: int, *order: Column | str) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
 
     Spark applies a constant limit on a row number before the shuffle as well as after it, so a
@@ -30,7 +31,7 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], count: int, *order: Co
 
 
 def top_per_panel(
-    rows: DataFrame, lengths: Mapping[str, int], *order: Column | str, within: Sequence[str] = ()
+    rows: DataFrame, lengths: Mapping[str, int], *order: Column | str, within: Names = ()
 ) -> DataFrame:
     """Several top lists at once: `lengths` gives the number of rows to keep for each value of `panel`."""
     length = F.coalesce(*[F.when(F.col("panel") == panel, count) for panel, count in lengths.items()])
@@ -38,12 +39,7 @@ def top_per_panel(
 
 
 def sequenced(
-    rows: DataFrame,
-    order: Order,
-    within: Sequence[str] = (),
-    *,
-    sums: Sequence[str] = (),
-    neighbours: Sequence[str] = (),
+    rows: DataFrame, order: Order, within: Names = (), *, sums: Names = (), neighbours: Names = ()
 ) -> DataFrame:
     """Window functions for groups of any size. `order` is ascending and tells a group's rows apart.
 
@@ -53,14 +49,17 @@ def sequenced(
     The rows are cut into ranges of about equal size, so that a large group spans many tasks. The
     windows run inside each slice, and one summary row per slice carries them across the cuts.
     """
-    return _stitched(_sliced(rows, [*within, *order]), order, within, sums, neighbours).drop("_slice")
+    slices = _sliced(rows, [*within, *order])
+    carries = _carries(slices, order, within, sums, neighbours)
+    return _stitched(_one_task_each(slices), carries, order, within, sums, neighbours).drop("_slice")
 
 
 def ranked(rows: DataFrame, value: str, key: str) -> DataFrame:
     """Add `rank`: 1 plus the number of rows with a greater `value`. The rows are unique in `key`."""
     order = [F.negative(value), key]
-    overall = _stitched(_sliced(rows, order), order).withColumnRenamed("number", "_overall")
-    among_equals = _stitched(overall, order, [value])
+    slices = _sliced(rows, order)
+    overall = _stitched(_one_task_each(slices), _carries(slices, order), order).withColumnRenamed("number", "_overall")
+    among_equals = _stitched(overall, _carries(slices, order, [value]), order, [value])
     return among_equals.select(*rows.columns, F.expr("_overall - number + 1 AS rank"))
 
 
@@ -69,9 +68,15 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _one_task_each(slices: DataFrame) -> DataFrame:
+    # Left to itself, a window would hash the slices and give some tasks several.
+    return slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), "_slice")
+
+
 def _stitched(
-    rows: DataFrame, order: Order, within: Sequence[str] = (), sums: Sequence[str] = (), neighbours: Sequence[str] = ()
+    rows: DataFrame, carries: DataFrame, order: Order, within: Names = (), sums: Names = (), neighbours: Names = ()
 ) -> DataFrame:
+    """The windows inside each slice, corrected by the `carries` from the other slices."""
     piece = Window.partitionBy(*within, "_slice")
     in_order = piece.orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,13 +95,10 @@ def _stitched(
         added[f"next_{name}"] = F.when(place < piece_size, after).otherwise(F.col(f"_carry.next_{name}"))
 
     # Only the first and the last group of a slice can be cut: at most two rows per shuffle partition.
-    carries = F.broadcast(_carries(rows, order, within, sums, neighbours))
-    return join_null_safe(rows, carries, [*within, "_slice"], "left").withColumns(added).drop("_carry")
+    return join_null_safe(rows, F.broadcast(carries), [*within, "_slice"], "left").withColumns(added).drop("_carry")
 
 
-def _carries(
-    rows: DataFrame, order: Order, within: Sequence[str], sums: Sequence[str], neighbours: Sequence[str]
-) -> DataFrame:
+def _carries(rows: DataFrame, order: Order, within: Names = (), sums: Names = (), neighbours: Names = ()) -> DataFrame:
     """For each piece of a group that was cut, what it needs to know of the group's other pieces."""
     pieces = rows.groupBy(*within, "_slice").agg(
         F.count("*").alias("rows"),
