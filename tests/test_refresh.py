@@ -9,6 +9,7 @@ from tests.comparison import run_sql
 from tests.samples import FEBRUARY, frame, line, rows_of, write_data_folder
 from tests.test_monthly_csv import kept_lines
 from trade_lake import model
+from trade_lake.catalog import AUDITS
 from trade_lake.plain_sql import statement_for
 from trade_lake.plans import jobs
 from trade_lake.plans.dimensions import EXTENDED_MEMBERS
@@ -143,6 +144,13 @@ def test_audit_and_load_check_find_damage(spark):
     assert audit.row_counts[model.FACT.name] == 3
     assert rows_of(monthly_load_check(warehouse), "anio_mes", "unresolved_lines") == [(None, 0), ("2025-01", 2)]
 
+    details = {name: check(warehouse) for name, check in AUDITS.items() if name != "figures"}
+    assert rows_of(details["orphan-keys"].where("NOT ok")) == [("aduana_key", "dim_aduana", 2, 1, False)]
+    assert rows_of(details["duplicate-members"].where("NOT ok")) == [("dim_aduana", 2, 1, False)]
+    assert rows_of(details["flags"], "despacho_id", "fob_error") == [("a", 10)]
+    assert ("fecha_key", 1, 3) in rows_of(details["null-keys"])
+    assert details["primary-keys"].where("NOT ok").isEmpty()
+
 
 def test_extending_dimensions_again_adds_nothing(spark, awkward_dir):
     warehouse = Warehouse(spark)

@@ -1,4 +1,4 @@
-"""What can be run by name: the jobs over a data folder, and the reports over a stored star."""
+"""What can be run by name: jobs over a data folder, and reports and audits over a warehouse."""
 
 from __future__ import annotations
 
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from trade_lake.analytics import jobs as analytics_jobs
 from trade_lake.learning import jobs as learning_jobs
+from trade_lake.model import DIMENSIONS, FACT
 from trade_lake.plans import jobs as plans_jobs
 from trade_lake.plans import olap
-from trade_lake.quality import deduplication
+from trade_lake.quality import deduplication, key_audits, warehouse_audit
 from trade_lake.quality import jobs as quality_jobs
 from trade_lake.reports import composition, dashboard, headline, packaging, rankings
 from trade_lake.reports import jobs as reports_jobs
+from trade_lake.sources.warehouse import Warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -45,6 +47,17 @@ STAR_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "dedup-impact": deduplication.impact,
 }
 
+AUDITS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "figures": lambda stored: warehouse_audit.audit_warehouse(stored).figures,
+    "tables": warehouse_audit.table_contents,
+    "months": warehouse_audit.monthly_load_check,
+    "null-keys": lambda stored: key_audits.null_keys(stored.read(FACT)),
+    "orphan-keys": lambda stored: key_audits.orphan_keys(stored.read(FACT), stored.members(), DIMENSIONS),
+    "duplicate-members": lambda stored: key_audits.duplicate_members(stored.members(), DIMENSIONS),
+    "primary-keys": lambda stored: key_audits.primary_keys(stored.read(FACT), stored.members()),
+    "flags": lambda stored: key_audits.misflagged_items(stored.read(FACT)),
+}
+
 
 def call_with_options(function: Callable[..., DataFrame], *arguments: Any, **options: Any) -> DataFrame:
     """Call a job or a report with those of the options that are set and that it takes."""

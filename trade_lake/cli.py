@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trade_lake import model, storage
-from trade_lake.catalog import JOBS, STAR_REPORTS, call_with_options
+from trade_lake.catalog import AUDITS, JOBS, STAR_REPORTS, call_with_options
 from trade_lake.plans import incremental, olap
 from trade_lake.plans.fact import DEFAULT_BATCH
 from trade_lake.plans.refresh import STEPS, Load
 from trade_lake.quality import raw_verification
-from trade_lake.quality.warehouse_audit import audit_warehouse
 from trade_lake.session import build_session
 from trade_lake.sources import tables
 from trade_lake.sources.monthly_csv import Delivery, land_files
@@ -29,6 +28,9 @@ log = logging.getLogger(__name__)
 
 LINE_ENDS = {"crlf": "\r\n", "lf": "\n"}
 
+# A result with more columns is printed as a list.
+WIDEST_TABLE = 20
+
 # Each stream's input table, its job, and the reader of what it maintains.
 STREAMS = {
     "staging": (tables.RAW_LINES, staging.ingest_lines, staging.ingested_lines),
@@ -87,8 +89,8 @@ class Commands:
         return self.spark.sql(self.options.query)
 
     def audit(self) -> DataFrame:
-        """Audit the warehouse as it is stored."""
-        return audit_warehouse(self._loaded_warehouse()).figures
+        """Audit the warehouse as it is stored: all figures at a glance, or one check in detail."""
+        return AUDITS[self.options.check](self._loaded_warehouse())
 
     def verify(self) -> DataFrame:
         """Recompute a month's totals or rankings from the CSV files alone."""
@@ -195,7 +197,7 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--export-dir")
 
     command(Commands.sql, option("query"), warehouse)
-    command(Commands.audit, warehouse)
+    command(Commands.audit, option("check", nargs="?", choices=AUDITS, default="figures"), warehouse)
     command(Commands.verify, option("figures", choices=["totals", "rankings"]), *csv_files, year, month)
     command(Commands.reconcile, *csv_files, warehouse, year)
 
@@ -227,6 +229,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
             if options.output:
                 result.write.parquet(options.output)
             else:
-                result.show(options.show, truncate=80, vertical=options.command is Commands.audit)
+                result.show(options.show, truncate=80, vertical=len(result.columns) > WIDEST_TABLE)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
