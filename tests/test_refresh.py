@@ -142,6 +142,7 @@ def test_audit_and_load_check_find_damage(spark):
     expected = {"orphan_keys is 2", "duplicate_members is 1", "3 lines are flagged for 2 items with a key"}
     assert expected <= set(audit.findings)
     assert audit.row_counts[model.FACT.name] == 3
+    assert warehouse.journal("audits").entries()[-1]["row_counts"] == audit.row_counts
     assert rows_of(monthly_load_check(warehouse), "anio_mes", "unresolved_lines") == [(None, 0), ("2025-01", 2)]
 
     details = {name: check(warehouse) for name, check in AUDITS.items() if name != "figures"}

@@ -61,7 +61,7 @@ def read_spread(spark: SparkSession, data_dir: str, table: Table = RAW_LINES) ->
     cores = spark.sparkContext.defaultParallelism
     if storage.count_children(spark, input_path(data_dir, table)) >= cores:
         return rows
-    splits = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    splits = [size for _, size in rows.groupBy(F.spark_partition_id()).count().take(cores)]
     if 2 * len(splits) >= cores or sum(splits) < 2 * SHORTEST_RUN:
         return rows
     run = max(sum(splits) // cores + 1, SHORTEST_RUN)
