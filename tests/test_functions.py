@@ -48,6 +48,12 @@ def test_country_names(spark):
     assert_maps(spark, parsing.country_name, cases | {None: None})
 
 
+def test_stripping_takes_all_kinds_of_white_space_and_nothing_else(spark):
+    blanks = "\t\n \x85\N{NO-BREAK SPACE}\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+    kept = ["", "a", "a\n b", "\N{PACKAGE}", "a\N{PACKAGE}", "\N{ZERO WIDTH SPACE}", "a\N{PACKAGE}" * 20_000]
+    assert_maps(spark, text.strip, {blanks + value + blanks: value for value in kept})
+
+
 def test_header_names(spark):
     cases = {" Fob Dolar ": "fob_dolar", "PAIS PROCEDENCIA/DESTINO": "pais_procedenciadestino", "CÓD.": "cd"}
     assert_maps(spark, parsing.header_name, cases)

@@ -9,18 +9,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points that have the Unicode property White_Space.
-WHITE_SPACE = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
-)
-
 
 def strip(text: Column) -> Column:
-    """The text without outer Unicode white space."""
-    # Trimming by a list of characters is slow, so it is spent only on the values that need it.
-    blanks = F.lit("".join(map(chr, WHITE_SPACE)))
-    padded = F.contains(blanks, F.substring(text, 1, 1)) | F.contains(blanks, F.substring(text, -1, 1))
-    return F.when(padded, F.btrim(text, blanks)).otherwise(text)
+    """The text without outer Unicode white space; Spark's `trim` takes off plain spaces only."""
+    return F.regexp_extract(text, r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?", 0)
 
 
 def ascii_lower(text: Column) -> Column:
