@@ -34,7 +34,7 @@ PIECES_PER_PARTITION = 64
 RUNS_PER_PARTITION = 8
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -112,11 +112,18 @@ def lookup_all(
     return joined
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` in a table that is known to be large, and so is neither stored nor measured first."""
+    return _salted_join(rows, table, keys, _salts(rows, keys), spread_by, how)
+
+
 def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces a key's rows are cut: a power of two that grows with the key's share of the rows."""
     key_hash = f"xxhash64({', '.join(keys)})"
     row_count, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {HOT_KEYS}, {4 * HOT_KEYS})").first()
-    all_pieces = PIECES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashes_by_salts = defaultdict(list)
     for value, count in frequent:
         if pieces := count * all_pieces // row_count:
@@ -140,7 +147,7 @@ def join_on_id(rows: DataFrame, table: DataFrame, id_column: str, about: int) ->
     A plain join would scatter each delivered file over all tasks, and writing by file would then take
     another shuffle or leave a tiny file per task.
     """
-    partitions = _shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     run_length = about // (RUNS_PER_PARTITION * partitions) + 1
     task = F.expr(f"pmod(hash({id_column} DIV {run_length}), {partitions})")
     left, right = (side.withColumn("_task", task).repartitionById(partitions, "_task") for side in (rows, table))
