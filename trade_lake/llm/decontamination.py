@@ -35,7 +35,7 @@ _FILTER_SHIFTS = (46, 52, 58)
 class Overlap:
     """How much of an item makes a leak: `window_words` in a row, or all of a shorter item.
 
-    A window with fewer than `min_fixed_words` outside its slots says too little, and is not sought.
+    A match needs `min_fixed_words` outside its slots. Windows with under half as many are not even sought.
     """
 
     window_words: int = 10
@@ -84,11 +84,14 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFram
     matches = matches.selectExpr("*", "inline(owners)").withColumn("offset", F.expr("position - item_position"))
 
     filled = "filter(arrays_zip(slots, fillings), pair -> pair.slots <> 0)"
+    fixed = "array_compact(transform(slots, (slot, place) -> if(slot = 0, position + place, NULL)))"
     occurrences = matches.groupBy("doc_id", "version", "item_id", "verbatim", "offset").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.expr(f"array_distinct(flatten(collect_set({filled}))) AS pairs"),
+        F.expr(f"size(array_distinct(flatten(collect_list({fixed})))) AS fixed_words"),
     )
+    occurrences = occurrences.where(F.col("fixed_words") >= overlap.min_fixed_words)
     occurrences = occurrences.withColumn("named", F.expr("filter(pairs, pair -> pair.slots > 0)"))
     one_filling_each = "size(array_distinct(pairs.slots)) = size(pairs)"
     return occurrences.where(one_filling_each).where("size(array_distinct(named.fillings)) = size(named)")
@@ -135,7 +138,7 @@ def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterat
         items = windows.texts_of(np.arange(len(windows.firsts)))
         fixed_so_far = bounds_of(slots == 0)
         fixed = fixed_so_far[windows.firsts + item_widths[items]] - fixed_so_far[windows.firsts]
-        telling = fixed >= overlap.min_fixed_words
+        telling = (2 * fixed >= overlap.min_fixed_words) & (item_widths[items] >= overlap.min_fixed_words)
         items, firsts = items[telling], windows.firsts[telling]
         yield _beside(
             keys.take(items),
