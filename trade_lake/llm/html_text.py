@@ -10,13 +10,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trade_lake.llm import frames
+from trade_lake.llm import frames, markup
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li dt dd address caption figcaption summary".split())
@@ -27,8 +26,7 @@ EMPTY_ELEMENTS = frozenset("area base br col embed frame hr img input link meta
 
 # Elements and ARIA roles whose text is never part of an article.
 NEVER_CONTENT = frozenset(
-    """title script style noscript template svg canvas iframe object audio video noframes nav menu aside footer
-    dialog button select textarea label fieldset""".split()
+    "template svg canvas object audio video nav menu aside footer dialog button select label fieldset".split()
 )
 NEVER_CONTENT_ROLES = frozenset(
     "navigation menu menubar banner complementary contentinfo search form dialog alertdialog alert".split()
@@ -64,8 +62,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def main_texts(markup: pa.Array) -> pa.Array:
-        return pa.array((main_text(page.as_py()) for page in markup), pa.string(), size=len(markup))
+    def main_texts(sources: pa.Array) -> pa.Array:
+        return pa.array([main_text(page.as_py()) for page in sources], pa.string())
 
     return pages.withColumn("text", main_texts(frames.whole_text("html")))
 
@@ -120,14 +118,13 @@ class _Element:
         return (1.5 * self.points + 5 if is_named else self.points) * (1 - self.link_density)
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's block `elements`, parents first, and its `paragraphs` as (element, text, characters in links).
 
     Missing end tags are implied as browsers do, and stray ones are ignored.
     """
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.current = _Element("body", None)
         self.elements = [self.current]
         self.paragraphs: list[tuple[_Element, str, int]] = []
@@ -135,16 +132,20 @@ class _Page(HTMLParser):
         self.link_owner: _Element | None = None
         self.pending: list[str] = []
         self.pending_links = 0
-        self.feed(html)
-        self.close()
+        for kind, value, attributes in markup.tokens(html):
+            if kind == markup.START:
+                self._start_tag(value, attributes)
+            elif kind == markup.END:
+                self._end_tag(value)
+            else:
+                self._text(value)
         self._end_paragraph()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr"):
             self.pending.append(" ")
         if tag in EMPTY_ELEMENTS or tag in ("html", "head", "body"):
             return
-        attributes = {name: value or "" for name, value in attrs}
         element = _described(tag, attributes)
         if tag in BLOCKS or tag == "form" or element.is_furniture or self.open_tags[tag]:
             while self.current.tag in _ENDED_BY.get(tag, ()) or self.current.tag == "p" and tag in BLOCKS:
@@ -156,7 +157,7 @@ class _Page(HTMLParser):
         if tag == "a" and "href" in attributes:
             self.link_owner = self.current
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag == "a":
             self.link_owner = None
         if self.open_tags[tag]:
@@ -165,7 +166,7 @@ class _Page(HTMLParser):
         elif tag in ("p", "br"):
             self.pending.append(" ")
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         self.pending.append(data)
         if self.link_owner:
             self.pending_links += len(data.strip())
