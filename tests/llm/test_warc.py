@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from random import Random
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.samples import rows_of
 from tests.settings import CLUSTER_LIKE, session_settings
 from trade_lake.llm.warc import canonical_url, parse_records, resolve_revisits
+from trade_lake.llm.warc_files import read_records
 
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -48,6 +50,17 @@ def test_records_are_split_to_the_byte(spark):
     ]
 
 
+def test_files_give_their_records_up_to_any_damage(spark, tmp_path):
+    inner = response("inner", "http://a.org", 1)
+    first, second = record("a", "response", "http://a.org", 1, http(200, [], inner)), revisit("b", "http://a.org", 2)
+    (tmp_path / "plain 100%.warc").write_bytes(first + b"stray\r\n" + second)
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second))
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second)[:40])
+    (tmp_path / "notes.txt").write_bytes(second)
+    found = rows_of(parse_records(read_records(spark, str(tmp_path))), "record_id", "payload")
+    assert found == [("a", inner)] * 3 + [("b", b"")] * 2
+
+
 def test_canonical_urls(spark):
     cases = {
         "<HTTP://A.org:80>": "http://a.org/",
