@@ -135,3 +135,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in characters."""
     extracted = html_text.extract_main_text(read_input(spark, data_dir, PAGES))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+JOBS = (
+    page_texts,
+    url_verdicts,
+    quality_scores,
+    near_duplicate_groups,
+    repeated_passages,
+    benchmark_leaks,
+    token_digests,
+    shuffled_shards,
+    nearest_neighbours,
+)
