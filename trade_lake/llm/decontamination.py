@@ -58,7 +58,7 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     is_echo = "exists(leaks, plain -> plain.verbatim AND plain.start <= leak.start AND leak.end <= plain.end)"
     per_text = leaks.groupBy("doc_id", "version").agg(listed.alias("leaks"))
     per_text = per_text.withColumn("leaks", F.expr(f"filter(leaks, leak -> leak.verbatim OR NOT {is_echo})"))
-    flagged = lookup(rows.drop("text"), per_text, ["doc_id", "version"], spread_by=frames.ROW)
+    flagged = lookup(rows.drop("text"), per_text, ["doc_id", "version"], spread_by=F.spark_partition_id())
     return frames.unpacked(flagged, contaminated=F.isnotnull("leaks"), leaks=F.coalesce("leaks", F.array()))
 
 
