@@ -8,6 +8,7 @@ fare as the operators in `trade_lake.llm` describe, and no documents give no doc
 from __future__ import annotations
 
 import uuid
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from trade_lake import storage
 from trade_lake.llm import decontamination, encoding, frames, jobs, near_duplicates, passages, quality
 from trade_lake.llm.byte_pairs import Vocabulary
 from trade_lake.llm.tables import BENCHMARK, DOCUMENTS
+from trade_lake.session import build_session
 from trade_lake.sources.tables import read_input
 
 
@@ -72,3 +74,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             journal.append(stage=name, table=finished[name])
         docs = spark.read.parquet(f"{work_dir}/{finished[name]}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder of the documents, labels and benchmark")
+    parser.add_argument("--work-dir", required=True, help="where the stages' results go; give it again to resume")
+    options = parser.parse_args()
+    encoded = run(build_session(), options.data_dir, options.work_dir)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
