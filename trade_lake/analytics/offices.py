@@ -35,19 +35,20 @@ def daily_backlog(trade: Trade, year: int) -> DataFrame:
     """Per office and day of the year: declarations opened, cleared and open at the day's end.
 
     A declaration is two events, and the backlog is their running sum; it is never spread over its days.
+    Events outside the year fall on its first or last day, so that their office appears; later ones count nothing.
     """
     declarations = trade.declarations("aduana", *model.DATE_FIELDS).where(
         "aduana IS NOT NULL AND oficializacion <= coalesce(cancelacion, oficializacion)"
     )
     events = declarations.selectExpr("aduana", "stack(2, oficializacion, 1, cancelacion, -1) AS (day, change)")
-    in_year = F.col("day") >= first_day(year)
+    in_year = F.col("day").between(first_day(year), last_day(year))
     days = (
-        events.where(F.col("day") <= last_day(year))
-        .groupBy("aduana", F.greatest("day", first_day(year)).alias("fecha"))
+        events.where("day IS NOT NULL")
+        .groupBy("aduana", F.least(F.greatest("day", first_day(year)), last_day(year)).alias("fecha"))
         .agg(
             F.count_if(in_year & (F.col("change") > 0)).alias("opened"),
             F.count_if(in_year & (F.col("change") < 0)).alias("cleared"),
-            F.sum("change").alias("change"),
+            F.sum(only_if(F.col("day") <= last_day(year), "change")).alias("change"),
         )
     )
     return (
