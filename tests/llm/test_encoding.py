@@ -52,7 +52,8 @@ def test_the_stored_documents(spark, medium_dir, library):
 
 def test_long_unsplit_texts_and_odd_rows(spark, vocabulary, library):
     prose = Writer(1).text(40_000)
-    rows = [(None, None), (None, prose), (None, prose), (1, ""), (1, "a" * 30_001), (2, prose[:50_000].replace(" ", ""))]
+    rows = [(None, None), (None, prose), (None, prose), (1, ""), (1, "a" * 30_001)]
+    rows += [(2, prose[:50_000].replace(" ", ""))]
     rows += [(3, "😀中" * 3000), (4, "<|endoftext|>" * 999), (5, "twice"), (5, "twice")]
     docs = rows_with_ids(spark, rows).withColumns({"token_ids": F.lit("old"), "leaf": F.lit(1)})
     expected = [(key, library.encode(text or "", add_special_tokens=False).ids, text or "") for key, text in rows]

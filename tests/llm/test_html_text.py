@@ -19,19 +19,26 @@ ONE, TWO = "The river rose, slowly at first, and then all at once.", "By morning
 BODY, TEXT = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p>", f"Flood {ONE} {TWO}"
 CHATTER = "<p>Well, I think, and I said so, that this, all of it, is wrong, very wrong.</p>" * 20
 LINKS = "<ul>" + "<li><a href='/x'>Home, news, sport</a></li>" * 8 + "</ul>"
+SCRAPS = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <nav> <![x <!-- <? &# ; < x ,".split()
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article></main><aside>{CHATTER}",
-    "named": f"<div class='cookie-notice'>{CHATTER}</div><div id=story>{BODY}</div><div id='userComments'>{CHATTER}</div>",
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav>"
+    f"<main><article>{BODY}</article></main><aside>{CHATTER}",
+    "named": f"<div class='cookie-notice'>{CHATTER}</div><div id=story>{BODY}</div>"
+    f"<div id='userComments'>{CHATTER}</div>",
     "unnamed": f"<div>{LINKS}</div><div>{BODY}</div><div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint</table>",
     "bare": f"<title>Site</title>{LINKS}{BODY}",
-    "wrapped in a form": f"<form><div class='page has-sidebar'><div class=sidebar>{CHATTER}</div><div>{BODY}</div></form>",
-    "wrapped in furniture": f"<div class='sidebar-layout'><main>{BODY}</main><div role=complementary>{CHATTER}</div></div>",
+    "wrapped in a form": f"<form><div class='page has-sidebar'>"
+    f"<div class=sidebar>{CHATTER}</div><div>{BODY}</div></form>",
+    "wrapped in furniture": f"<div class='sidebar-layout'><main>{BODY}</main>"
+    f"<div role=complementary>{CHATTER}</div></div>",
     "comments as articles": f"<div>{BODY}</div><section id=comments><article>{CHATTER}</article></section>",
-    "sections": f"<article><header><h1>Flood</h1><p>By me</header><section>{ONE}</section><div><p>{TWO}</div></article>",
+    "sections": f"<article><header><h1>Flood</h1><p>By me</header>"
+    f"<section>{ONE}</section><div><p>{TWO}</div></article>",
     "siblings": f"<h1>Flood</h1><div class=text><p>{ONE}</div><div class=ad>Buy</div><div class=text><p>{TWO}</div>",
-    "furniture inside": f"""<article><h1>Flood</h1><script>w("</p>")</script><p>{ONE}<span class=ad><span>B</span>uy</span>
+    "furniture inside": f"""<article><h1>Flood</h1><script>w("</p>")</script>
+        <p>{ONE}<span class=ad><span>B</span>uy</span>
         <form><p>Sign up</form><!-- <p>old --><p hidden>No<p>{TWO}{LINKS}<footer>Tags</footer></article>""",
 }
 
@@ -42,7 +49,8 @@ def test_the_article_is_found(layout):
 
 
 def test_markup_references_and_white_space():
-    page = "<article><p> A&amp;B\n\t&#233;<b>t</b>&eacute;<br>x <a href=/>link</a></i></p><ul><li>1<li>2</ul><pre>a  b</pre>"
+    page = "<article><p> A&amp;B\n\t&#233;<b>t</b>&eacute;<br>x <a href=/>link</a></i></p>"
+    page += "<ul><li>1<li>2</ul><pre>a  b</pre>"
     assert main_text(page) == "A&B été x link 1 2 a b"
 
 
@@ -56,7 +64,7 @@ def test_markup_that_never_ends_is_read_once(broken):
     assert main_text(BODY + broken * 500_000) == TEXT
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href=x> </a> <li> <td> <nav> <![x <!-- <? &# ; < x ,".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     text = main_text(" ".join(parts))
     assert text == " ".join(text.split())

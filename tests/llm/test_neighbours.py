@@ -34,7 +34,8 @@ def recall_of(found, vectors):
 
 def test_recall_on_the_stored_vectors(spark, large_dir):
     stored = pq.read_table(f"{large_dir}/embeddings.parquet").sort_by("vec_id")
-    assert recall_of(rows_of(jobs.nearest_neighbours(spark, large_dir)), np.array(stored["embedding"].to_pylist())) > 0.93
+    found = rows_of(jobs.nearest_neighbours(spark, large_dir))
+    assert recall_of(found, np.array(stored["embedding"].to_pylist())) > 0.93
 
 
 def test_clusters_of_uneven_length_with_a_third_in_one_point(spark, monkeypatch):

@@ -36,7 +36,8 @@ def test_the_stored_documents(spark, medium_dir):
 
 
 def test_odd_rows_get_the_same_places_however_they_are_stored(spark, any_size):
-    rows = [(n, "x") for n in range(-20, 60)] + [(None, "a"), (None, None), (5, "y"), (70, "z" * 10**6)] + [(7, "")] * 40
+    rows = [(n, "x") for n in range(-20, 60)] + [(None, "a"), (None, None), (5, "y"), (70, "z" * 10**6)]
+    rows += [(7, "")] * 40
     docs = rows_with_ids(spark, rows).withColumns({"shard": F.lit("old"), "number": F.lit(1), "key": F.lit(2)})
     placed = assign_shards(docs, 7)
     assert rows_of(placed, "shard", "slot") == all_places(len(rows), 7)

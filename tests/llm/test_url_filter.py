@@ -61,8 +61,9 @@ def test_many_rules_whose_short_prefixes_collide(spark, any_size):
 
 
 def test_odd_rules_repeated_rows_and_clashing_columns(spark):
-    rules = rule_table(spark, [("block", "A.com", None), ("block", "a.com", ""), ("block", None, "/"), ("?", "b.com", "")])
-    rows = spark.createDataFrame([(None, "x://a.com"), (None, "x://a.com"), (1, "x://b.com/")], "page_id long, url string")
+    listed = [("block", "A.com", None), ("block", "a.com", ""), ("block", None, "/"), ("?", "b.com", "")]
+    urls = [(None, "x://a.com"), (None, "x://a.com"), (1, "x://b.com/")]
+    rules, rows = rule_table(spark, listed), spark.createDataFrame(urls, "page_id long, url string")
     judged = judge_urls(rows.withColumns({"Verdict": F.lit(1), "prefix": F.lit(2)}), rules)
     assert rows_of(judged, "prefix", "rule", "verdict") == [(2, None, "allow"), *[(2, "a.com", "block")] * 2]
 

@@ -13,6 +13,7 @@ from trade_lake.llm.warc import canonical_url, parse_records, resolve_revisits
 from trade_lake.llm.warc_files import read_records
 
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
+DIGEST = "WARC-Payload-Digest: sha1:X"
 
 
 def record(name, kind, url, second, block, *more):
@@ -41,7 +42,8 @@ def parsed(spark, records):
 def test_records_are_split_to_the_byte(spark):
     payload = bytes(range(256)) * 4000 + b"\r\n\r\nend"
     block = http(200, ["Set-Cookie: a", "Set-Cookie:b:c ", "X-Long: one", "\ttwo"], payload)
-    records = [record("a", "response", "http://é.org", 1, block), record("b", "revisit", None, None, b""), None, b"\xff"]
+    records = [record("a", "response", "http://é.org", 1, block), record("b", "revisit", None, None, b"")]
+    records += [None, b"\xff"]
     headers = [("Set-Cookie", "a"), ("Set-Cookie", "b:c"), ("X-Long", "one two")]
     assert rows_of(parsed(spark, records), "record_id", "target_uri", "status", "headers", "payload") == [
         *[(None, None, None, None, None)] * 2,
@@ -80,7 +82,7 @@ def test_each_outcome(spark):
         response("a2", "http://a.org/", 20, other_tag, status=404),
         response("a3", "http://a.org/", 21, other_tag, more=["WARC-Truncated: length"]),
         response("a4", "http://a.org/", 30, tag),
-        response("a5", "http://a.org/", 30, 'ETag: W/"2"', more=["WARC-Payload-Digest: sha1:X"]),
+        response("a5", "http://a.org/", 30, 'ETag: W/"2"', more=[DIGEST]),
         response(None, "http://a.org/", 31, tag),
         response("a6", None, 1, tag),
         revisit(None, "http://a.org/", 11, tag),
@@ -93,11 +95,11 @@ def test_each_outcome(spark):
         revisit("r4", "http://a.org/", 15, other_tag, date): ("a1", "validator_mismatch"),
         revisit("r5", "http://a.org/", 40, other_tag): ("a5", "validator_mismatch"),
         revisit("r6", "http://a.org/", 40, date): ("a5", "no_validator"),
-        record("r7", "revisit", "http://a.org/", 40, b"", NOT_MODIFIED, "WARC-Payload-Digest: sha1:X"): ("a5", "resolved"),
+        record("r7", "revisit", "http://a.org/", 40, b"", NOT_MODIFIED, DIGEST): ("a5", "resolved"),
         revisit("r8", None, 40, tag): (None, "no_original"),
         revisit("r9", "http://a.org/", None, tag): (None, "no_original"),
     }
-    rows = parsed(spark, [*records, *cases, *cases]).withColumns({"url": F.lit(1), "outcome": F.lit(2), "full": F.lit(3)})
+    rows = parsed(spark, [*records, *cases, *cases]).withColumns(dict.fromkeys(("url", "outcome", "full"), F.lit(1)))
     found = rows_of(resolve_revisits(rows), "record_id", "original_id", "outcome", "payload")
     assert [row[1:3] for row in found] == list(cases.values())
     assert all(page == (f"page {name}".encode() if outcome == "resolved" else None) for _, name, outcome, page in found)
@@ -105,7 +107,8 @@ def test_each_outcome(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Length: 6", "ETag: 1", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old", "Server: s"]
-    fresh = ["content-length: 0", "etag: 1", "SET-COOKIE: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 1", "Age: 2"]
+    fresh = ["content-length: 0", "etag: 1", "SET-COOKIE: c", "Connection: close, X-Hop", "X-Hop: new"]
+    fresh += ["Age: 1", "Age: 2"]
     records = [response("a", "http://a.org", 1, *stored), revisit("r", "http://a.org", 2, *fresh)]
     merged = [": ".join(header) for header in resolve_revisits(parsed(spark, records)).first().headers]
     assert merged == ["Content-Length: 6", "X-Hop: old", "Server: s", "etag: 1", "SET-COOKIE: c", "Age: 1", "Age: 2"]
