@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trade_lake import storage
 from trade_lake.functions.measures import only_if
 from trade_lake.operators.joins import Sized, lookup, lookup_all, sized
 
@@ -38,13 +39,16 @@ def repeated_pairs(holdings: Sized) -> DataFrame:
         (members.select(*[f"{name} AS {name}_{side}" for name in members.rows.columns]), [f"member_{side}"])
         for side in "ab"
     ]
-    unsettled = lookup_all(_count_in_tiles(thinned), sides, spread_by=pair).withColumns(
+    # Listing the pairs is the dearest step, and a salted lookup reads its rows twice.
+    counted = storage.checkpointed(_count_in_tiles(thinned))
+    unsettled = lookup_all(counted, sides, spread_by=pair).withColumns(
         {
             "basket": F.least("widest_a", "widest_b")["basket"],
             "member": F.expr("if(widest_a < widest_b, member_b, member_a)"),
         }
     )
-    settled = lookup(unsettled, holdings.select("*", "1 AS missed"), ["basket", "member"], spread_by=pair)
+    missed = holdings.select("*", "1 AS missed")
+    settled = lookup(storage.checkpointed(unsettled), missed, ["basket", "member"], spread_by=pair)
     return settled.selectExpr(
         "member_a", "member_b", "counted + coalesce(missed, 0) AS together", "baskets_a", "baskets_b"
     ).where("together > 1")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +25,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered by their hash, so even a long chain shrinks by a constant share per pass.
     """
     passes = []
-    remaining = _proper_links(links)
-    while remaining.count:
-        both_ways = remaining.rows.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        least = F.min(F.least(_hash_order("node"), _hash_order("neighbour")))
-        merges = sized(both_ways.groupBy("node").agg(least["node"].alias("component")))
-        ends = [(merges.select(f"node AS {end}", f"component AS merged_{end}"), [end]) for end in "ab"]
-        relinked = lookup_all(remaining.rows, ends, spread_by=F.struct("a", "b"))
-        remaining = _proper_links(relinked.selectExpr("merged_a AS a", "merged_b AS b"))
-        passes.append(merges)
+    with storage.scratch_folder(links.sparkSession, "links") as folder:
+        remaining = _proper_links(links, f"{folder}/0")
+        while remaining.count:
+            both_ways = remaining.rows.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+            least = F.min(F.least(_hash_order("node"), _hash_order("neighbour")))
+            merges = sized(both_ways.groupBy("node").agg(least["node"].alias("component")))
+            passes.append(merges)
+            ends = [(merges.select(f"node AS {end}", f"component AS merged_{end}"), [end]) for end in "ab"]
+            relinked = lookup_all(remaining.rows, ends, spread_by=F.struct("a", "b"))
+            remaining = _proper_links(relinked.selectExpr("merged_a AS a", "merged_b AS b"), f"{folder}/{len(passes)}")
 
     if not passes:
-        return remaining.rows.toDF("node", "component")
+        return links.selectExpr("a AS node", "b AS component").where("false")
     resolved = passes.pop()
     for merges in reversed(passes):
         later = resolved.select("node AS component", "component AS final")
@@ -48,10 +50,10 @@ def _hash_order(node: str) -> Column:
     return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("node"))
 
 
-def _proper_links(links: DataFrame) -> Sized:
+def _proper_links(links: DataFrame, path: str) -> Sized:
     # A table rather than a checkpoint, whose size estimate would be cubed by the joins of every pass.
     ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return sized(ordered.distinct(), storage.store)
+    return sized(ordered.distinct(), partial(storage.store, path=path))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
