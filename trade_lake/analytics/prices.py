@@ -18,8 +18,7 @@ def duty_rates(trade: Lines, year: int) -> DataFrame:
     """Duty as a percentage of the tax base per section and agreement, beside the rate without one."""
     amounts = ["imponible_gs", "derecho"]
     taxed = trade.imports("posicion", "acuerdo", *amounts, year=year).where("imponible_gs > 0")
-    general_rate = F.max(only_if(F.col("acuerdo") == NO_AGREEMENT, "rate_pct")).over(Window.partitionBy("rubro"))
-    return (
+    rates = checkpointed(
         trade.per_product(taxed, amounts, "rubro")
         .where("rubro IS NOT NULL")
         .groupBy("rubro", agreement_label("acuerdo").alias("acuerdo"))
@@ -29,8 +28,9 @@ def duty_rates(trade: Lines, year: int) -> DataFrame:
             total("derecho").alias("duty_local"),
         )
         .withColumn("rate_pct", percent("duty_local", "base_local"))
-        .withColumn("general_rate_pct", general_rate)
     )
+    general = rates.where(F.col("acuerdo") == NO_AGREEMENT).selectExpr("rubro", "rate_pct AS general_rate_pct")
+    return lookup(rates, general, ["rubro"], spread_by="acuerdo")
 
 
 def daily_rates(trade: Trade) -> DataFrame:

@@ -61,8 +61,8 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def overall(figure: str, *within: str) -> Column:
     """The sum of a figure over all rows of a summary, or over those equal in `within`.
 
-    This is a window. It is meant for top lists and for totals per entry of a code list, such as
-    channels or sections, and not for rows that grow in number with the data.
+    This is a window. It is meant for top lists and other rows of a bounded number; for the rest there is
+    `shaping.with_totals`.
     """
     return F.sum(figure).over(Window.partitionBy(*within))
 
@@ -79,5 +79,5 @@ def growth_percent(now: Column | str, before: Column | str) -> Column:
 
 
 def dollar_vat(vat: Column | str, rate: Column | str) -> Column:
-    """VAT in local currency as dollars, rounded to cents; null where the exchange rate is 0."""
-    return F.try_divide(vat, rate).cast(MONEY)
+    """VAT in local currency as dollars, rounded to cents; null where the rate is 0 or the result too large."""
+    return F.try_divide(vat, rate).try_cast(MONEY)

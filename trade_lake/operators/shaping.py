@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trade_lake import storage
 from trade_lake.functions.measures import as_column
 from trade_lake.functions.text import text_array
 
@@ -23,6 +24,13 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     return rows.selectExpr(*[f"max({name}) AS {name}" for name in rows.columns])
 
 
+def with_totals(summary: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add `aggregates` over all rows to each. Unlike a window, a scalar subquery sends the rows to no single task."""
+    rows = storage.checkpointed(summary)
+    totals = rows.agg(F.struct(*[value.alias(name) for name, value in aggregates.items()])).scalar()
+    return rows.select("*", totals.alias("_totals")).select(*rows.columns, "_totals.*")
+
+
 def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """A fixed list as a one-column frame, for results that show a row even where there is no data."""
     return spark.range(1, numPartitions=1).select(F.explode(text_array(values)).alias(name))

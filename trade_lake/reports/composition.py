@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trade_lake import model
 from trade_lake.functions.dates import clearance_days
 from trade_lake.functions.labels import agreement_label, channel_name
-from trade_lake.functions.measures import overall, percent, ratio, share, total
+from trade_lake.functions.measures import only_if, overall, percent, ratio, share, total
+from trade_lake.operators.shaping import with_totals
 from trade_lake.sources.trade import Trade
 
 # The taxes on imports and their fields: duty, VAT, excise and the advance on income tax.
@@ -19,12 +20,16 @@ OTHER_AGREEMENTS = "Otros acuerdos"
 
 def import_export(trade: Trade, year: int) -> DataFrame:
     """Each kind of operation with its items and FOB, and its share of both."""
-    return (
+    operations = (
         trade.items("operacion", "fob_dolar", year=year)
         .where("operacion IS NOT NULL")
         .groupBy("operacion")
         .agg(F.count("*").alias("items"), total("fob_dolar").alias("fob_total"))
-        .withColumns({"items_pct": share("items"), "fob_pct": share("fob_total")})
+    )
+    return (
+        with_totals(operations, all_items=F.sum("items"), all_fob=F.sum("fob_total"))
+        .withColumns({"items_pct": percent("items", "all_items"), "fob_pct": percent("fob_total", "all_fob")})
+        .drop("all_items", "all_fob")
         .orderBy(F.desc("items"), "operacion")
     )
 
@@ -48,9 +53,11 @@ def agreement_shares(trade: Trade, year: int, smallest_pct: int = 1) -> DataFram
         .where(F.col("operacion").isin(model.IMPORT, model.EXPORT))
         .groupBy("operacion", agreement_label("acuerdo").alias("acuerdo"))
         .agg(total("fob_dolar").alias("fob"))
-        .withColumn("whole", overall("fob", "operacion"))
-        .where("whole > 0")
     )
+    is_import = F.col("operacion") == model.IMPORT
+    wholes = {"imports": total(only_if(is_import, "fob")), "exports": total(only_if(~is_import, "fob"))}
+    whole = F.when(is_import, F.col("imports")).otherwise(F.col("exports"))
+    agreements = with_totals(agreements, **wholes).withColumn("whole", whole).where("whole > 0")
     is_other = F.col("fob") * 100 < F.col("whole") * smallest_pct
     label = F.when(is_other, OTHER_AGREEMENTS).otherwise(F.col("acuerdo"))
     return (
@@ -81,5 +88,7 @@ def channel_clearance(trade: Trade, year: int) -> DataFrame:
         )
     )
     # Divided as decimals, since a double would tip an exact half to one side.
-    exact_pct = (F.col("cantidad") * 100).cast("decimal(18,0)") / overall("cantidad").cast("decimal(18,0)")
-    return channels.withColumn("pct", F.bround(exact_pct, 1).cast("decimal(4,1)")).orderBy("dias_promedio", "canal")
+    exact_pct = (F.col("cantidad") * 100).cast("decimal(18,0)") / F.col("all_items").cast("decimal(18,0)")
+    pct = F.bround(exact_pct, 1).cast("decimal(4,1)").alias("pct")
+    shares = with_totals(channels, all_items=F.sum("cantidad")).select(*channels.columns, pct)
+    return shares.orderBy("dias_promedio", "canal")

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trade_lake import storage
 from trade_lake.functions.labels import packaging_band, weight_text
-from trade_lake.functions.measures import percent, ratio, total
+from trade_lake.functions.measures import only_if, percent, ratio, total
 from trade_lake.functions.text import shortened
+from trade_lake.operators.ranking import sequenced, top
+from trade_lake.operators.shaping import stacked, with_totals
 from trade_lake.sources.trade import Trade
 
 LABEL_WIDTH = 38
 RANKINGS = {"rank_gross": "total_kilo_bruto", "rank_ratio": "ratio_embalaje", "rank_packaging": "peso_embalaje_kg"}
 
 
-def by_section(trade: Trade, year: int) -> DataFrame:
+def _sections(trade: Trade, year: int) -> DataFrame:
     """Weights, packaging and freight per section, over the items that state both weights."""
     amounts = ["kilo_bruto", "kilo_neto", "flete_dolar"]
     weighed = trade.items("posicion", *amounts, year=year).where("kilo_bruto > 0 AND kilo_neto > 0")
     gross, net, freight = map(total, amounts)
-    sections = (
+    return (
         trade.per_product(weighed, amounts, "rubro")
         .where("rubro IS NOT NULL")
         .groupBy("rubro")
@@ -35,22 +38,35 @@ def by_section(trade: Trade, year: int) -> DataFrame:
             packaging_band(gross - net, gross).alias("banda"),
         )
     )
-    # These windows see one row per section of the tariff.
-    ranks = {rank: F.row_number().over(Window.orderBy(F.desc(figure), "rubro")) for rank, figure in RANKINGS.items()}
-    return sections.withColumns(ranks).orderBy("rank_gross")
+
+
+def by_section(trade: Trade, year: int) -> DataFrame:
+    """Each section's weights, packaging and freight, and its place in the three `RANKINGS`."""
+    sections = storage.checkpointed(_sections(trade, year))
+    entries = stacked(
+        sections.select("rubro", F.lit(rank).alias("ranking"), F.negative(figure).alias(figure))
+        for rank, figure in RANKINGS.items()
+    )
+    places = sequenced(entries, [*RANKINGS.values(), "rubro"], ["ranking"]).groupBy("rubro")
+    ranks = [F.max(only_if(F.col("ranking") == rank, "number")).cast("int").alias(rank) for rank in RANKINGS]
+    return sections.join(places.agg(*ranks), "rubro").orderBy("rank_gross")
 
 
 def highlights(trade: Trade, year: int, count: int = 12) -> DataFrame:
     """The highest ratios with readable weights; the mean ratio and the heaviest packer are over all sections."""
-    every_section = Window.partitionBy()
-    ranked = by_section(trade, year).select(
-        F.col("rank_ratio").alias("position"),
+    sections = with_totals(
+        _sections(trade, year),
+        mean_ratio=F.avg("ratio_embalaje"),
+        most_packaging=F.min(F.struct(F.negative("peso_embalaje_kg"), "rubro"))["rubro"],
+    )
+    best = top(sections, count, F.desc("ratio_embalaje"), "rubro").orderBy("position")
+    return best.select(
+        "position",
         "rubro",
         "ratio_embalaje",
         weight_text(F.col("total_kilo_bruto")).alias("gross_text"),
         weight_text(F.col("total_kilo_neto")).alias("net_text"),
         weight_text(F.col("peso_embalaje_kg")).alias("packaging_text"),
-        F.avg("ratio_embalaje").over(every_section).alias("mean_ratio"),
-        F.min_by("rubro", "rank_packaging").over(every_section).alias("most_packaging"),
+        "mean_ratio",
+        "most_packaging",
     )
-    return ranked.where(F.col("position") <= count).orderBy("position")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trade_lake.functions.measures import overall, share, total
+from trade_lake.functions.measures import share, total
 from trade_lake.functions.text import shortened
 from trade_lake.operators.ranking import top
+from trade_lake.operators.shaping import with_totals
 from trade_lake.sources.trade import Trade
 
 LABEL_WIDTH = 45
@@ -40,7 +41,7 @@ def top_products(trade: Trade, year: int, count: int = 5) -> DataFrame:
 def top_sections(trade: Trade, count: int = 8) -> DataFrame:
     """The largest product sections over all dates, with the total of all sections."""
     codes = trade.per_product(trade.items("posicion", "fob_dolar"), ["fob_dolar"], "rubro")
-    sections = _fob_per(codes, "rubro").withColumn("grand_total", overall("fob_total"))
+    sections = with_totals(_fob_per(codes, "rubro"), grand_total=total("fob_total"))
     best = top(sections, count, F.desc("fob_total"), "rubro")
     label = shortened(best.rubro, LABEL_WIDTH).alias("label")
     return best.select("position", "rubro", label, "fob_total", "grand_total")
