@@ -30,8 +30,8 @@ def shortened(text: Column, width: int, ellipsis: str = "...") -> Column:
 
 
 def fingerprint(*columns: str) -> Column:
-    """A 64-bit hash of a row's values. Spark's hash skips nulls, so their places are hashed as well."""
-    return F.expr("xxhash64({})".format(", ".join(f"isnull({name}), {name}" for name in columns)))
+    """The SHA-256 of a row's texts. Written as a JSON array, no two rows spell the same, nulls included."""
+    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
 
 
 def text_array(values: Iterable[str]) -> Column:

@@ -1,7 +1,8 @@
-"""Checks that an item is consistent in itself: across its lines, with its sub-items and in its sums."""
+"""Checks that an item or declaration is consistent in itself: across its lines, with its sub-items and in its sums."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from trade_lake.operators.joins import lookup
 from trade_lake.operators.picking import first_per_key
 from trade_lake.operators.shaping import one_row_each
 from trade_lake.sources.trade import Lines, Trade, line_order
+from trade_lake.storage import checkpointed
 
 # The item's values that totals depend on, and which every one of its lines should repeat.
 HEADER_FIELDS = (
@@ -27,6 +29,9 @@ HEADER_FIELDS = (
     "pais_origen",
 )
 
+# The declaration's values, which all its lines should repeat.
+DECLARATION_FIELDS = (*model.DATE_FIELDS, "aduana", "operacion", "canal")
+
 # Sub-items may miss their item's FOB by this many dollars, or by this share of it.
 VALUE_ALLOWANCE_USD, VALUE_ALLOWANCE_SHARE = Decimal(1), Decimal("0.01")
 
@@ -63,14 +68,34 @@ def header_conflicts(raw: DataFrame) -> DataFrame:
     values = lookup(lines, suspects, model.ITEM_KEY, spread_by="line_id", how="semi").unpivot(
         [*model.SUBITEM_KEY, "line_id"], [F.col(f).cast("string").alias(f) for f in HEADER_FIELDS], "field", "value"
     )
-    variants = values.groupBy(*model.ITEM_KEY, "field", "value").agg(
-        F.count("*").alias("lines"), F.min(line_order()).alias("first")
-    )
+    counted = values.withColumns({"lines": F.lit(1), "first": line_order()})
+    return _disagreements(counted, model.ITEM_KEY).drop("first_value")
+
+
+def declaration_conflicts(trade: Trade) -> DataFrame:
+    """One row per declaration and field on whose typed value the declaration's lines disagree.
+
+    Lines that agree in all the fields are counted as one first; only the few declarations that keep
+    several rows are unpivoted.
+    """
+    key = "despacho_cifrado"
+    lines = trade.lines(key, "line_id", *DECLARATION_FIELDS).where(F.isnotnull(key))
+    alike = lines.groupBy(key, *DECLARATION_FIELDS).agg(F.count("*").alias("lines"), F.min("line_id").alias("first"))
+    alike = checkpointed(alike)
+    divided = lookup(alike, alike.groupBy(key).count().where("count > 1"), [key], spread_by="first", how="semi")
+    texts = [F.col(field).cast("string").alias(field) for field in DECLARATION_FIELDS]
+    return _disagreements(divided.unpivot([key, "lines", "first"], texts, "field", "value"), [key])
+
+
+def _disagreements(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and fields with several values, from rows that count `lines` and tell which of them comes `first`."""
+    variants = values.groupBy(*keys, "field", "value").agg(F.sum("lines").alias("lines"), F.min("first").alias("first"))
     return (
-        variants.groupBy(*model.ITEM_KEY, "field")
+        variants.groupBy(*keys, "field")
         .agg(
             F.count("*").alias("distinct_values"),
             F.sum("lines").alias("lines"),
+            F.min_by("value", "first").alias("first_value"),
             (F.sum("lines") - F.min_by("lines", "first")).alias("differing_lines"),
         )
         .where("distinct_values > 1")

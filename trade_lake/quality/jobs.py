@@ -110,6 +110,11 @@ def item_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_checks.header_conflicts(read_input(spark, data_dir, RAW_LINES))
 
 
+def declaration_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declarations whose lines disagree on a date, the office, the operation or the channel."""
+    return item_checks.declaration_conflicts(read_trade(spark, data_dir))
+
+
 def subitem_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose sub-items don't add up to the declared FOB."""
     return item_checks.subitem_value_gaps(read_trade(spark, data_dir))

@@ -73,7 +73,7 @@ def quarantine_lines(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def repeated_subitems(raw: DataFrame) -> DataFrame:
     """The sub-items on more than one line, and whether the lines' raw texts differ.
 
-    Lines are compared by fingerprint, so that eight bytes of each are shuffled instead of 45 fields.
+    Lines are compared by fingerprint, so that 32 bytes of each are shuffled instead of 45 fields.
     """
     content = fingerprint(*[field for field in model.SOURCE_FIELDS if field not in FILE_FIELDS])
     lines = Lines(raw.withColumn("content", content)).lines(*model.SUBITEM_KEY, "line_id", "archivo", "content")
