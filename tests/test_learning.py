@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import frame, line, rows_of
 from trade_lake import model
-from trade_lake.learning import control, jobs, sections, segments, workload
+from trade_lake.learning import control, jobs, sections, segments, training, workload
 from trade_lake.sources.tables import read_trade
 from trade_lake.sources.trade import Lines
 
@@ -56,6 +56,12 @@ def test_clearance_predictions_beat_the_median_and_ignore_the_outcome(spark, lar
     assert rows_of(again.drop("actual_days")) == rows_of(predictions.drop("actual_days"))
 
 
+@pytest.mark.parametrize("job", [jobs.learn_red_channel, jobs.learn_clearance_days, jobs.learn_product_segments])
+def test_a_fit_over_many_partitions_repeats_exactly(spark, medium_dir, monkeypatch, job):
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 100)
+    assert rows_of(job(spark, medium_dir)) == rows_of(job(spark, medium_dir))
+
+
 def test_sections_are_mostly_right(spark, large_dir):
     suggested = jobs.learn_section_from_text(spark, large_dir).toPandas()
     assert (suggested.declared_rubro == suggested.predicted_rubro).mean() >= 0.75
@@ -107,14 +113,14 @@ def test_forecasts_follow_the_weekday_and_ignore_december(spark):
     assert rows_of(workload.daily_forecast(Lines(frame(spark, lines)), 2025)) == expected
 
 
-@pytest.mark.parametrize("training", [[], [line(1, "early", cancelacion="18/01/2025", mercaderia="A", rubro="R")]])
-def test_little_or_no_training_data_still_gives_a_row(spark, training):
+@pytest.mark.parametrize("early", [[], [line(1, "early", cancelacion="18/01/2025", mercaderia="A", rubro="R")]])
+def test_little_or_no_training_data_still_gives_a_row(spark, early):
     late = line(2, "late", oficializacion=LATE, aduana=None, mercaderia="B", rubro="S")
-    trade = Lines(frame(spark, [*training, late]))
+    trade = Lines(frame(spark, [*early, late]))
     [(_, _, chance)] = control.red_channel_scores(trade, 2025).collect()
     assert 0 < chance < 1
-    assert rows_of(control.clearance_predictions(trade, 2025)) == [("late", None, 3 if training else 0)]
-    assert rows_of(sections.suggested_sections(trade, 2025)) == [(2, "S", "R" if training else None)]
+    assert rows_of(control.clearance_predictions(trade, 2025)) == [("late", None, 3 if early else 0)]
+    assert rows_of(sections.suggested_sections(trade, 2025)) == [(2, "S", "R" if early else None)]
 
 
 @pytest.mark.parametrize("job", ALL_JOBS)

@@ -18,6 +18,9 @@ TRAINING_MONTHS = 9
 HASHED_FEATURES = 2**13
 ROWS_PER_TASK = 50_000
 
+# MLlib adds the partitions' sums in the order in which their tasks end, which moves a weight by 1e-12 or so.
+WEIGHT_DECIMALS = 5
+
 
 def in_fixed_order(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     """The `count` rows in partitions and an order that follow from their keys alone.
@@ -34,12 +37,13 @@ def hashed(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def linear_score(fitted: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """The model's weighted sum of the `hashed` features.
+    """The model's weighted sum of the `hashed` features. The weights are rounded, so that reruns agree.
 
     `fitted.transform` would ship the model's training summary to the tasks, and with it the session,
     which Spark 4.1 cannot serialise once the session has observed a metric.
     """
-    weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
+    rounded = fitted.coefficients.toArray().round(WEIGHT_DECIMALS)
+    weights = F.from_json(F.lit(json.dumps(rounded.tolist())), "array<double>")
     features = F.unwrap_udt("features")
     terms = F.zip_with(features["indices"], features["values"], lambda index, value: weights[index] * value)
-    return F.aggregate(terms, F.lit(fitted.intercept), lambda score, term: score + term)
+    return F.aggregate(terms, F.lit(round(fitted.intercept, WEIGHT_DECIMALS)), lambda score, term: score + term)
