@@ -14,6 +14,9 @@ from trade_lake.plain_sql import statement_for
 
 LOAD_TIME = "fecha_carga"
 
+# Where a statement leaves this column out, it may hold any unique number.
+FREE_ID = "id_fact"
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -23,7 +26,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_agrees_with_sql(spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], data_dir: str) -> None:
-    assert_same_rows(job(spark, data_dir).drop(LOAD_TIME).toArrow(), run_sql(statement_for(job), data_dir))
+    actual, expected = job(spark, data_dir).drop(LOAD_TIME).toArrow(), run_sql(statement_for(job), data_dir)
+    if FREE_ID in actual.column_names and FREE_ID not in expected.column_names:
+        assert len(actual[FREE_ID].drop_null().unique()) == len(actual)
+        actual = actual.drop_columns(FREE_ID)
+    assert_same_rows(actual, expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import csv
+import io
 import re
+import time
 from collections import Counter, defaultdict
+from itertools import accumulate
 from random import Random
 
 import pyarrow.parquet as pq
@@ -14,7 +17,9 @@ from tests.samples import csv_bytes, frame, rows_of
 from tests.settings import session_settings
 from trade_lake.model import SOURCE_FIELDS
 from trade_lake.plans.jobs import bronze_csv_ingest, bronze_file_check
-from trade_lake.sources.monthly_csv import MISSING_MARKERS, Delivery, land_files
+from trade_lake.sources import monthly_csv
+from trade_lake.sources.csv_files import land_files
+from trade_lake.sources.monthly_csv import MISSING_MARKERS, Delivery
 from trade_lake.sources.tables import RAW_RECORDS, input_path
 
 FIELDS = ["item", "mercaderia", "iva"]
@@ -112,12 +117,55 @@ def test_files_read_in_many_blocks_give_back_what_was_written(spark, tmp_path):
         records = land_files(spark, str(inbox), str(tmp_path / "landed"), first_line_id=100)
     read = rows_of(Delivery(records).lines(FIELDS))
     assert [row[1:] for row in read] == [(name, *row.values()) for name, lines in written.items() for row in lines]
-    assert [row[0] for row in read] == [*range(101, 401), *range(402, 702)]
+    heights = [1 + "".join(row.values()).count("\n") for lines in written.values() for row in [{}, *lines]]
+    first_lines = list(accumulate(heights, initial=100))
+    assert [row[0] for row in read] == first_lines[1:301] + first_lines[302:602]
 
 
-def test_unexpected_line_ends_fail_rather_than_load_nothing(spark, tmp_path):
-    path = tmp_path / "unix.csv"
-    path.write_bytes(HEADER + b"\n1,a,2\n")
-    with pytest.raises(ValueError, match="unix.csv"):
-        Delivery(land_files(spark, str(path), str(tmp_path / "first")))
-    assert Delivery(land_files(spark, str(path), str(tmp_path / "second"), line_end="\n")).lines().count() == 1
+@pytest.mark.parametrize("block_bytes", [61, 10**6])
+def test_any_line_ends_and_quotes_across_blocks_agree_with_python(spark, tmp_path, any_size, block_bytes):
+    random = Random(5)
+    cells = ["x", 'TUBO 3/4"', 'a""', '"a\r\nb"', '"\n"', '"\n\n,""\n"""', '"a,"', '",\r\n"']
+    cells += ['"' + "long\r\n" * 30 + '"']
+
+    def content(ends):
+        records = [",".join(random.choices(cells, k=random.randrange(5))) for _ in range(15)]
+        return "".join(record + random.choice(ends) for record in [HEADER.decode(), *records]) + 'last,"\n"'
+
+    files = {"crlf.csv": content(["\r\n"]), "lf.csv": content(["\n"]), "mixed.csv": content(["\n", "\r\n"])}
+    inbox, expected = tmp_path / "inbox", []
+    inbox.mkdir()
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+        kept = [record for record in csv.reader(io.StringIO(text, newline="")) if 0 < len(record) <= 3]
+        expected += [(name, *record, *[None] * (3 - len(record))) for record in kept[1:]]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        records = land_files(spark, str(inbox), str(tmp_path / "landed"))
+    assert [row[1:] for row in rows_of(Delivery(records).lines(FIELDS))] == expected
+
+
+def test_a_quote_that_is_never_closed_spoils_only_its_line(spark, tmp_path, caplog):
+    path = tmp_path / "broken.csv"
+    path.write_bytes(HEADER + b'\n1,"a\nb",2\n3,"open\n4,c,5\n')
+    lines = Delivery(land_files(spark, str(path), str(tmp_path / "landed"))).lines(FIELDS)
+    assert rows_of(lines, *FIELDS) == [("1", "a\nb", "2"), ("3", "open", None), ("4", "c", "5")]
+    assert "broken.csv" in caplog.text
+
+
+def test_kept_records_are_numbered_in_each_file(spark, monkeypatch):
+    monkeypatch.setattr(monthly_csv, "STRETCH_IDS", 3)
+    files = {"a.csv": [HEADER, b"a", b"", b"b", b"1,2,3,4", b"", b"c", b"c"], "b.csv": [HEADER, b"d"]}
+    numbered = rows_of(delivery(spark, files).numbered_lines(), "archivo", "record_nro", "item")
+    assert numbered == [("a.csv", 1, "a"), ("a.csv", 2, "b"), ("a.csv", 3, "c"), ("a.csv", 4, "c"), ("b.csv", 1, "d")]
+
+
+def test_a_very_wide_header_does_not_slow_the_other_files(spark, large_dir):
+    def seconds(records):
+        started = time.perf_counter()
+        Delivery(records).lines().write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - started
+
+    plain = spark.read.parquet(input_path(large_dir, RAW_RECORDS))
+    stray = frame(spark, [{"line_id": -1, "archivo": "wide.csv", "contenido": HEADER + b"," * 3000}], RAW_RECORDS)
+    usual = seconds(plain)
+    assert min(seconds(plain.union(stray)) for _ in range(3)) < 2 * usual

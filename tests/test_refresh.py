@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
 from tests.samples import FEBRUARY, frame, line, rows_of, write_data_folder
+from tests.settings import session_settings
 from tests.test_monthly_csv import kept_lines
 from trade_lake import model
 from trade_lake.catalog import AUDITS
 from trade_lake.plain_sql import statement_for
 from trade_lake.plans import jobs
 from trade_lake.plans.dimensions import EXTENDED_MEMBERS
-from trade_lake.plans.export import export_star
+from trade_lake.plans.export import export_star, publish_star
 from trade_lake.plans.fact import load_star
 from trade_lake.plans.refresh import STAR_STEPS, Load
 from trade_lake.quality.warehouse_audit import audit_warehouse, monthly_load_check
-from trade_lake.sources.tables import ARCHIVE_MEMBERS, read_input, read_spread, read_trade
+from trade_lake.sources.tables import ARCHIVE_MEMBERS, SPREAD_SETTING, read_input, read_spread, read_trade
 from trade_lake.sources.trade import Lines
 from trade_lake.sources.warehouse import Warehouse
 
@@ -129,6 +130,13 @@ def test_export_replaces_the_earlier_one_and_outlasts_a_failing_table(spark, tmp
     assert [status for *_, status in tables.values()] == ["OK"] * 12
     with pytest.raises(ValueError):
         export_star(warehouse, f"{warehouse.root}/")
+    with pytest.raises(RuntimeError, match=model.BRAND.name):
+        publish_star(warehouse, export_dir)
+
+
+def test_an_empty_fact_is_exported_with_its_schema(spark, empty_dir, tmp_path):
+    jobs.gold_export(spark, empty_dir, export_dir=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / model.FACT.name)).columns == list(model.PUBLISHED_FACT.columns)
 
 
 def test_audit_and_load_check_find_damage(spark):
@@ -136,7 +144,7 @@ def test_audit_and_load_check_find_damage(spark):
     Load(warehouse, lambda: frame(spark, LINES)).run(STAR_STEPS)
     warehouse.replace(model.OFFICE, spark.sql("VALUES (1, 'PASO'), (7, 'PASO') AS t(id_aduana, aduana_nombre)"))
     all_flagged = warehouse.read(model.FACT).withColumn("es_primer_subitem", F.lit(True))
-    warehouse.replace_partitions(model.FACT, all_flagged)
+    warehouse.rewrite(model.FACT, all_flagged)
 
     audit = audit_warehouse(warehouse)
     expected = {"orphan_keys is 2", "duplicate_members is 1", "3 lines are flagged for 2 items with a key"}
@@ -163,4 +171,6 @@ def test_extending_dimensions_again_adds_nothing(spark, awkward_dir):
 
 
 def test_spreading_a_table_keeps_its_rows(spark, medium_dir):
-    assert rows_of(read_spread(spark, medium_dir), "line_id") == rows_of(read_trade(spark, medium_dir).lines("line_id"))
+    with session_settings(spark, {SPREAD_SETTING: "true"}):
+        spread = read_spread(spark, medium_dir)
+    assert rows_of(spread, "line_id") == rows_of(read_trade(spark, medium_dir).lines("line_id"))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.samples import amendment, arrow_table, line, rows_of
 from trade_lake.model import IMPORT
 from trade_lake.sources.tables import AMENDMENTS, RAW_LINES
 from trade_lake.sources.warehouse import Warehouse
-from trade_lake.streaming import amendments, kpis, staging
+from trade_lake.streaming import amendments, kpis, staging, state
 from trade_lake.streaming.feeds import read_feed
 
 
@@ -24,9 +26,9 @@ class Feed:
         self._folder, self._table, self._job, self._numbers = folder, table, job, count()
         (folder / "inbox").mkdir()
 
-    def deliver(self, *rows, **options):
+    def deliver(self, *rows):
         pq.write_table(arrow_table(rows, self._table), self._folder / "inbox" / f"{next(self._numbers)}.parquet")
-        self._catch_up(**options)
+        self._catch_up()
 
     def replay_last_batch(self):
         """Restart as after a crash between a batch's writes and the record that it finished."""
@@ -35,9 +37,9 @@ class Feed:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
         assert self._catch_up().lastProgress.batchId == int(last.name)
 
-    def _catch_up(self, **options):
+    def _catch_up(self):
         feed = read_feed(self.warehouse.spark, str(self._folder / "inbox"), self._table)
-        query = self._job(feed, self.warehouse, **options)
+        query = self._job(feed, self.warehouse)
         query.awaitTermination()
         return query
 
@@ -70,30 +72,73 @@ def test_a_late_first_line_replaces_its_items_contribution(feed_for, any_size):
     assert rows_of(kpis.monthly_kpis(feed.warehouse)) == [("2025-01", None, 2, 31, 2)]
 
 
-def test_compaction_keeps_the_totals_and_the_first_lines(feed_for, monkeypatch):
-    monkeypatch.setattr(kpis, "BATCHES_PER_COMPACTION", 2)
+def test_buckets_multiply_as_the_state_grows_and_keep_it(feed_for, monkeypatch):
+    monkeypatch.setattr(state, "ROWS_PER_BUCKET", 4)
     feed = feed_for(RAW_LINES, kpis.track_monthly_kpis)
-    feed.deliver(line(1, "a", 1, 3, fob_dolar=1), line(2, "b", 1, 2, fob_dolar=10))
-    feed.deliver(line(3, "a", 1, 2, fob_dolar=2))
-    feed.deliver(line(4, "b", 1, 1, fob_dolar=20), line(5, "a", 1, 2, fob_dolar=900))
+    feed.deliver(*[line(n, f"D{n}", 1, 2, fob_dolar=1) for n in range(100)])
     feed.replay_last_batch()
-    assert rows_of(kpis.monthly_kpis(feed.warehouse), "items", "fob_usd") == [(2, 22)]
-    assert feed.warehouse.partitions(kpis.FIRST_LINES) == ["1", "2"]
+    assert feed.warehouse.finish_rewrite(kpis.FIRST_LINES) == {"buckets": 32}
+    feed.deliver(*[line(100 + n, f"D{n}", 1, 1 + n % 2, fob_dolar=3) for n in range(100)])
+    assert rows_of(kpis.monthly_kpis(feed.warehouse), "items", "fob_usd") == [(100, 200)]
+    assert feed.warehouse.read(kpis.FIRST_LINES).count() == 100
 
 
-def test_a_small_batch_is_merged_without_rewriting_a_large_bucket(feed_for):
+def test_the_stored_table_has_one_row_per_subitem_after_a_batch_of_any_size(feed_for):
     feed = feed_for(AMENDMENTS, amendments.track_latest)
-
-    def stored_and_latest_ids():
-        tables = feed.warehouse.read(amendments.LATEST), amendments.latest_amendments(feed.warehouse)
-        return [[number for (number,) in rows_of(table, "amendment_id")] for table in tables]
-
-    feed.deliver(*[amendment(n, "2025-03-01T10:00", "a", n) for n in range(40)], buckets=1)
+    feed.deliver(*[amendment(n, "2025-03-01T10:00", "a", n) for n in range(40)])
     feed.deliver(amendment(40, "2025-04-01T10:00", "a", 0))
     feed.replay_last_batch()
-    assert stored_and_latest_ids() == [list(range(41)), list(range(1, 41))]
-    feed.deliver(*[amendment(40 + n, "2025-04-01T10:00", "a", n) for n in range(1, 5)])
-    assert stored_and_latest_ids() == [list(range(5, 45))] * 2
+    assert rows_of(feed.warehouse.read(amendments.LATEST), "amendment_id") == [(n,) for n in range(1, 41)]
+    feed.deliver(*[amendment(40 + n, "2025-04-01T10:00", "a", n) for n in range(1, 30)])
+    assert rows_of(feed.warehouse.read(amendments.LATEST), "amendment_id") == [(n,) for n in range(30, 70)]
+
+
+def numbered_row(number):
+    """A row that serves as a line and as an amendment, with a declaration and a day of its own."""
+    return amendment(number, f"2025-03-{number + 1:02}T10:00", f"D{number}", fob_dolar=1) | {"line_id": number}
+
+
+# Each stateful job's feed, the table of its state, and its result as one count.
+STATEFUL = {
+    "kpis": (RAW_LINES, kpis.track_monthly_kpis, kpis.FIRST_LINES, kpis.TOTALS, "sum(items)"),
+    "latest": (AMENDMENTS, amendments.track_latest, amendments.LATEST, amendments.LATEST, "count(*)"),
+    "daily": (AMENDMENTS, amendments.track_daily_counts, amendments.SEEN, amendments.DAILY_COUNTS, "sum(amendments)"),
+}
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_a_small_batch_opens_only_its_own_partition_of_the_state(feed_for, name):
+    table, job, kept, result, counted = STATEFUL[name]
+    feed = feed_for(table, job)
+    feed.deliver(numbered_row(0))
+    [own] = Path(feed.warehouse.path(kept)).glob("*=*")
+    feed.deliver(*map(numbered_row, range(1, 30)))
+    others = {path: path.read_bytes() for path in own.parent.glob("*/*.parquet") if path.parent != own}
+    assert len(others) > 5
+    for path in others:
+        # Made-up damage, on which any reader would fail.
+        path.write_bytes(b"not a Parquet file")
+    feed.deliver(numbered_row(0) | {"item": "2", "line_id": 99, "amendment_id": 99})
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert rows_of(feed.warehouse.read(result).selectExpr(counted)) == [(31,)]
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_a_crash_in_the_middle_of_a_swap_loses_nothing(feed_for, monkeypatch, name):
+    table, job, _, result, counted = STATEFUL[name]
+    feed, swap = feed_for(table, job), Warehouse.replace_partitions
+    feed.deliver(*map(numbered_row, range(20)))
+
+    def leave_one_row_each(self, target, rows):
+        swap(self, target, rows.dropDuplicates(target.partition_columns))
+        raise OSError("lost the connection")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "replace_partitions", leave_one_row_each)
+        feed.deliver(*map(numbered_row, range(20, 30)))
+    feed.deliver(*map(numbered_row, range(10)))
+    assert rows_of(feed.warehouse.read(result).selectExpr(counted)) == [(30,)]
 
 
 def test_an_older_version_never_overwrites_a_newer_one(feed_for):
@@ -102,7 +147,7 @@ def test_an_older_version_never_overwrites_a_newer_one(feed_for):
     feed.deliver(amendment(1, "2025-06-01T10:00", None))
     feed.deliver(newest, amendment(2, "2025-03-01T10:00", "b"))
     older = [amendment(9, "2025-02-01T10:00", "a", 1, None), amendment(4, "2025-06-01T10:00", "a", "01", "x")]
-    feed.deliver(*older, amendment(3, "2025-03-01T10:00", "b", canal="R"), buckets=5)
+    feed.deliver(*older, amendment(3, "2025-03-01T10:00", "b", canal="R"))
     feed.replay_last_batch()
     latest = amendments.latest_amendments(feed.warehouse)
     assert rows_of(latest, "despacho_cifrado", "amendment_id", "canal") == [("a", 5, None), ("b", 3, "R")]

@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 
 from trade_lake import model, storage
 from trade_lake.catalog import AUDITS, JOBS, STAR_REPORTS, call_with_options
-from trade_lake.plans import incremental, olap
+from trade_lake.plans import amended_star, backfill, incremental, olap
 from trade_lake.plans.fact import DEFAULT_BATCH
 from trade_lake.plans.refresh import STEPS, Load
 from trade_lake.quality import raw_verification
 from trade_lake.session import build_session
 from trade_lake.sources import tables
-from trade_lake.sources.monthly_csv import Delivery, land_files
+from trade_lake.sources.csv_files import land_files
+from trade_lake.sources.monthly_csv import Delivery
 from trade_lake.sources.star import Star
 from trade_lake.sources.warehouse import Warehouse
 from trade_lake.streaming import amendments, feeds, kpis, staging
 
 log = logging.getLogger(__name__)
 
-LINE_ENDS = {"crlf": "\r\n", "lf": "\n"}
-
 # A result with more columns is printed as a list.
 WIDEST_TABLE = 20
 
@@ -63,7 +62,10 @@ class Commands:
     def add_files(self) -> DataFrame:
         """Add the CSV files that the warehouse does not hold yet."""
         warehouse = Warehouse(self.spark, self.options.warehouse)
-        last_id = warehouse.read_or_empty(model.FACT).agg(F.max("id_fact")).first()[0] or 0
+        warehouse.finish_rewrite(model.FACT)
+        # An amended line leaves the fact, but keeps its id in staging.
+        ids = [warehouse.read_or_empty(table).select(table.primary_key) for table in (model.STAGING, model.FACT)]
+        [last_id] = ids[0].union(ids[1]).selectExpr("greatest(max(line_id), 0L)").first()
         records = self._records(first_line_id=last_id + 1, skip=warehouse.files.loaded())
         if records.isEmpty():
             log.warning("There is no new CSV file in %s", self.options.csv_dir)
@@ -75,6 +77,19 @@ class Commands:
         """Take one file back out of the warehouse."""
         return incremental.withdraw_file(self._loaded_warehouse(), self.options.file_name)
 
+    def amend(self) -> DataFrame:
+        """Apply a data folder's amendments to the warehouse, and show the monthly totals."""
+        warehouse = self._loaded_warehouse()
+        amended_star.amend_star(warehouse, self._input(tables.AMENDMENTS), self.options.batch_id)
+        return warehouse.read(model.MONTHLY_REVENUE)
+
+    def backfill(self) -> DataFrame:
+        """Add a data folder's older load to the warehouse, and show the monthly totals."""
+        warehouse = self._loaded_warehouse()
+        older = self._input(tables.ARCHIVE_FACTS), self._input(tables.ARCHIVE_MEMBERS)
+        backfill.backfill(warehouse, *older, self.options.batch_id)
+        return warehouse.read(model.MONTHLY_REVENUE)
+
     def report(self) -> DataFrame:
         """Run a standing report on the warehouse or on its export."""
         export_dir = self.options.export_dir
@@ -133,11 +148,13 @@ class Commands:
             raise FileNotFoundError(f"There is no loaded warehouse at {warehouse.root}.")
         return warehouse
 
+    def _input(self, table: model.Table) -> DataFrame:
+        return tables.read_input(self.spark, self.options.data_dir, table)
+
     def _records(self, **selection: Any) -> DataFrame:
         if not self.options.csv_dir:
             raise ValueError("The staging step needs --csv-dir.")
-        line_end = LINE_ENDS[self.options.line_end]
-        return land_files(self.spark, self.options.csv_dir, f"{self.scratch}/records", line_end=line_end, **selection)
+        return land_files(self.spark, self.options.csv_dir, f"{self.scratch}/records", **selection)
 
     def _lines(self) -> DataFrame:
         return Delivery(self._records()).lines()
@@ -146,7 +163,7 @@ class Commands:
         path = self.options.dictionary
         if not path or not storage.exists(self.spark, path):
             return None
-        records = land_files(self.spark, path, f"{self.scratch}/dictionary", line_end=LINE_ENDS[self.options.line_end])
+        records = land_files(self.spark, path, f"{self.scratch}/dictionary")
         return Delivery(records).lines(list(tables.DESTINATIONS.columns))
 
 
@@ -166,8 +183,7 @@ def build_parser() -> ArgumentParser:
         option("--output", metavar="DIR", help="write the whole result as Parquet into this new folder"),
         option("--show", type=int, default=50, metavar="ROWS", help="rows to print without --output (default: 50)"),
     ]
-    line_end = option("--line-end", choices=LINE_ENDS, default="crlf", help="what ends a record (default: crlf)")
-    csv_files = [option("--csv-dir", required=True, help="folder of the monthly CSV files"), line_end]
+    csv_dir = option("--csv-dir", required=True, help="folder of the monthly CSV files")
     warehouse = option("--warehouse", required=True, metavar="DIR", help="folder of the warehouse")
     data_dir = option("--data-dir", required=True, help="folder of the input tables")
     dictionary = option("--dictionary", metavar="CSV", help="the dictionary of destination codes, saved as CSV")
@@ -181,15 +197,17 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(command=method)
         return added
 
-    refresh = command(Commands.refresh, line_end, warehouse, dictionary, batch_id)
+    refresh = command(Commands.refresh, warehouse, dictionary, batch_id)
     refresh.add_argument("--csv-dir", help="folder of the monthly CSV files; needed for the staging step")
     refresh.add_argument("--export-dir", help="where to publish the star (default: in the warehouse)")
     refresh.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     refresh.add_argument("--resume", action="store_true", help="start at the first unfinished step")
 
-    command(Commands.check_files, *csv_files)
-    command(Commands.add_files, *csv_files, warehouse, batch_id)
+    command(Commands.check_files, csv_dir)
+    command(Commands.add_files, csv_dir, warehouse, batch_id)
     command(Commands.withdraw, option("file_name"), warehouse)
+    command(Commands.amend, data_dir, warehouse, batch_id)
+    command(Commands.backfill, data_dir, warehouse, batch_id)
 
     report = command(Commands.report, option("name", choices=STAR_REPORTS), year)
     source = report.add_mutually_exclusive_group(required=True)
@@ -198,14 +216,14 @@ def build_parser() -> ArgumentParser:
 
     command(Commands.sql, option("query"), warehouse)
     command(Commands.audit, option("check", nargs="?", choices=AUDITS, default="figures"), warehouse)
-    command(Commands.verify, option("figures", choices=["totals", "rankings"]), *csv_files, year, month)
-    command(Commands.reconcile, *csv_files, warehouse, year)
+    command(Commands.verify, option("figures", choices=["totals", "rankings"]), csv_dir, year, month)
+    command(Commands.reconcile, csv_dir, warehouse, year)
 
     stream = command(Commands.stream, option("name", choices=STREAMS), warehouse)
     stream.add_argument("--inbox", required=True, metavar="DIR")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"; else stop when caught up')
 
-    command(Commands.land, *csv_files, dictionary, data_dir)
+    command(Commands.land, csv_dir, dictionary, data_dir)
     run = command(Commands.run, option("job", choices=JOBS, metavar="JOB"), data_dir, year, month)
     run.add_argument("--warehouse", metavar="DIR", help="where a job stores its tables (default: a scratch folder)")
     run.add_argument("--file-name", help="the file whose withdrawal is tried")

@@ -50,6 +50,10 @@ PRODUCT_ATTRIBUTES = ("rubro", "desc_capitulo", "desc_partida", "desc_posicion",
 # Staging and fact are partitioned by delivered file, the unit that is added and withdrawn. The
 # partition is named by a hash of `archivo`, since not every file name makes a valid folder name.
 FILE_PARTITION = "file_hash"
+PART = "part"
+
+# Fact rows that came in no monthly file are kept under these names instead.
+AMENDMENT_FILE, ARCHIVE_FILE = "(enmiendas)", "(carga anterior)"
 
 
 def amount_type(field: str) -> str:
@@ -61,13 +65,19 @@ def amount_type(field: str) -> str:
 class Table:
     """A stored table. `columns` maps each name to its Spark SQL type, in table order.
 
-    It may be partitioned by one of its columns, or by `FILE_PARTITION`.
+    It may be partitioned by one of its columns, or by `FILE_PARTITION`. The expression `part_rule` splits the
+    partitions further, into a `PART` for each of its values; a row keeps the part that it was first given.
     """
 
     name: str
     columns: Mapping[str, str]
     primary_key: str | None = None
     partition: str | None = None
+    part_rule: str | None = None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition, PART] if self.part_rule else [self.partition] if self.partition else []
 
     @property
     def ddl(self) -> str:
@@ -173,6 +183,8 @@ FACT_FIELDS = {
     **FACT_MEASURES,
 }
 
+# A change to a row rewrites just its part: what one task wrote. First lines that are not sub-item 1 are the
+# ones that late lines displace, so they lie in small parts of their own.
 FACT = Table(
     "fact_aduana",
     {
@@ -189,9 +201,12 @@ FACT = Table(
         "batch_id": "string",
         "fecha_carga": "timestamp",
         "archivo": "string",
+        # The id that a row of `AMENDMENT_FILE` or `ARCHIVE_FILE` had where it came from; null for a line.
+        "source_id": "bigint",
     },
     primary_key="id_fact",
     partition=FILE_PARTITION,
+    part_rule="2 * spark_partition_id() + if(es_primer_subitem AND coalesce(sub_item_nro, 2) > 1, 1, 0)",
 )
 
 # The exported fact is partitioned by official year instead, which is what reports filter on.

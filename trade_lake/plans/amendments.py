@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trade_lake import model, storage
-from trade_lake.functions.dates import year_month
-from trade_lake.functions.measures import only_if, total_or_zero
-from trade_lake.operators.joins import join_null_safe, lookup, sized
+from trade_lake.functions.dates import month_name, year_month
+from trade_lake.functions.measures import only_if, tally, total, total_or_zero
+from trade_lake.operators.joins import join_null_safe, lookup
 from trade_lake.operators.picking import last_per_key
 from trade_lake.operators.ranking import sequenced
 from trade_lake.operators.shaping import stacked
+from trade_lake.plans.olap import VIEW_FIELDS
 from trade_lake.sources.trade import Lines, Trade, line_order
 from trade_lake.sources.warehouse import Warehouse
 
@@ -42,10 +43,10 @@ def merge_amendments(warehouse: Warehouse, lines: DataFrame, amendments: DataFra
     `kept`. The delivered lines stay as they are, so merging again gives the same table.
     """
     newest = storage.store(newest_versions(amendments))
-    amended = sized(newest.select(*model.SUBITEM_KEY))
-    kept = lookup(lines, amended, model.SUBITEM_KEY, spread_by="line_id", how="anti")
-    replaced = lookup(lines, amended, model.SUBITEM_KEY, spread_by="line_id", how="semi")
-    updated = replaced.select(*model.SUBITEM_KEY).distinct().withColumn("action", F.lit("updated"))
+    amended = newest.selectExpr(*model.SUBITEM_KEY, "'updated' AS action")
+    marked = lookup(lines, amended, model.SUBITEM_KEY, spread_by="line_id")
+    kept = marked.where("action IS NULL").drop("action")
+    updated = marked.where("action IS NOT NULL").select(*model.SUBITEM_KEY, "action").distinct()
     applied = join_null_safe(newest, updated, model.SUBITEM_KEY, "left").fillna({"action": "inserted"})
     merged = stacked(
         [
@@ -73,32 +74,42 @@ def load_history(warehouse: Warehouse, amendments: Lines) -> DataFrame:
 
 
 def restate_months(warehouse: Warehouse, trade: Trade, amendments: Lines) -> DataFrame:
-    """Items and FOB per official month before and after the amendments; the latter are stored."""
+    """Items and FOB per official month before and after the amendments.
+
+    Both stored monthly tables are set to the latter: that of all items, and that of the item view, which
+    dashboards read. This needs no fact; `amend_star` carries the amendments into that.
+    """
     sides = _first_lines_before_and_after(trade, amendments).unpivot([], ["before", "after"], "side", "line")
+    days = storage.checkpointed(
+        sides.where("line IS NOT NULL")
+        .groupBy("side", "line.oficializacion", "line.in_view")
+        .agg(F.count("*").alias("items"), total("line.fob_dolar").alias("fob"), total("line.iva").alias("iva"))
+    )
 
-    def fob(side: str) -> Column:
-        return only_if(F.col("side") == side, "line.fob_dolar")
+    def of(side: str, figure: str) -> Column:
+        return only_if(F.col("side") == side, figure)
 
-    restated = storage.checkpointed(
-        sides.where("line IS NOT NULL")
-        .groupBy(year_month("line.oficializacion").alias("anio_mes"))
-        .agg(
-            *[F.count(fob(side)).alias(f"items_{side}") for side in ("before", "after")],
-            *[total_or_zero(fob(side)).alias(f"fob_{side}") for side in ("before", "after")],
-        )
+    restated = days.groupBy(year_month("oficializacion").alias("anio_mes")).agg(
+        *[tally(of(side, "items")).alias(f"items_{side}") for side in ("before", "after")],
+        *[total_or_zero(of(side, "fob")).alias(f"fob_{side}") for side in ("before", "after")],
     )
     current = restated.where("items_after > 0").selectExpr("anio_mes", "items_after AS items", "fob_after AS fob_usd")
     warehouse.save(MONTHLY_TOTALS, current)
+    viewed = days.where("side = 'after' AND in_view").groupBy(F.year("oficializacion"), month_name("oficializacion"))
+    revenue = viewed.agg(total("fob"), total("iva"), F.sum("items"))
+    warehouse.replace(model.MONTHLY_REVENUE, revenue.toDF(*model.MONTHLY_REVENUE.columns))
     return restated.selectExpr("*", f"CAST(fob_after - fob_before AS {model.TOTAL}) AS fob_change")
 
 
 def _first_lines_before_and_after(trade: Trade, amendments: Lines) -> DataFrame:
     """Both first lines of each item in one shuffle: a version just sorts ahead of the lines it replaces."""
-    values = ("oficializacion", "fob_dolar")
-    newest = newest_versions(amendments.lines(*model.SUBITEM_KEY, *VERSION_ORDER, *values))
-    rows = stacked([trade.lines(*model.SUBITEM_KEY, "line_id", *values), newest.drop(*VERSION_ORDER)])
+    fields = (*VIEW_FIELDS, "fob_dolar", "iva")
+    newest = newest_versions(amendments.lines(*model.SUBITEM_KEY, *VERSION_ORDER, *fields))
+    rows = stacked([trade.lines(*model.SUBITEM_KEY, "line_id", *fields), newest.drop(*VERSION_ORDER)])
+    in_view = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in VIEW_FIELDS)).alias("in_view")
+    values = F.struct("oficializacion", "fob_dolar", "iva", in_view)
     # A version has no line id, and null is the least value inside a struct.
     return rows.groupBy(*model.ITEM_KEY).agg(
-        F.min_by(F.struct(*values), only_if(F.isnotnull("line_id"), line_order())).alias("before"),
-        F.min_by(F.struct(*values), line_order()).alias("after"),
+        F.min_by(values, only_if(F.isnotnull("line_id"), line_order())).alias("before"),
+        F.min_by(values, line_order()).alias("after"),
     )

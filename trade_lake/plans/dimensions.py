@@ -12,6 +12,7 @@ from trade_lake import model, storage
 from trade_lake.functions.dates import date_key, month_name, year_month
 from trade_lake.functions.labels import operation_flags
 from trade_lake.model import Dimension, Table
+from trade_lake.operators.joins import Sized
 from trade_lake.operators.ranking import sequenced
 from trade_lake.operators.shaping import stacked
 from trade_lake.sources.tables import ARCHIVE_MEMBERS
@@ -129,6 +130,21 @@ def extend_dimensions(warehouse: Warehouse, trade: Trade) -> None:
 def _best_products(warehouse: Warehouse, trade: Trade, matches: DataFrame) -> DataFrame:
     """Stored and incoming products. A longer description displaces a stored one, under the same id."""
     incoming = trade.products(*model.PRODUCT_ATTRIBUTES).withColumnRenamed("posicion", "posicion_ncm")
-    versions = [warehouse.read(model.PRODUCT), incoming.join(_rows_of(model.PRODUCT, matches), "posicion_ncm")]
-    rows = stacked(version.withColumn("arrival", F.lit(arrival)) for arrival, version in enumerate(versions))
-    return best_described(rows, "posicion_ncm", "arrival", tuple(model.PRODUCT.columns))
+    incoming = incoming.join(_rows_of(model.PRODUCT, matches), "posicion_ncm").withColumn("arrival", F.lit(1))
+    # A code that no line describes at present yields to any line.
+    is_described = F.coalesce(*model.PRODUCT_ATTRIBUTES).isNotNull()
+    stored = warehouse.read(model.PRODUCT).withColumn("arrival", F.when(is_described, 0).otherwise(2))
+    return best_described(stacked([stored, incoming]), "posicion_ncm", "arrival", tuple(model.PRODUCT.columns))
+
+
+def redescribe_products(warehouse: Warehouse, codes: Sized, lines: DataFrame) -> None:
+    """Describe the tariff `codes` (posicion) anew by their `lines`, of which the least `arrival` wins a tie.
+
+    Ids stay. A code without a line keeps its member, with no description.
+    """
+    warehouse.finish_rewrite(model.PRODUCT)
+    stored = warehouse.read(model.PRODUCT).withColumnRenamed("posicion_ncm", "posicion")
+    described = best_described(lines, "posicion", "arrival", model.PRODUCT_ATTRIBUTES)
+    touched = stored.join(codes.rows, "posicion", "semi").drop(*model.PRODUCT_ATTRIBUTES)
+    products = stored.join(codes.rows, "posicion", "anti").unionByName(touched.join(described, "posicion", "left"))
+    warehouse.rewrite(model.PRODUCT, products.withColumnRenamed("posicion", "posicion_ncm"))

@@ -1,146 +1,126 @@
 """Adding files to the stored fact and withdrawing them, with one flagged line per item throughout.
 
-The fact is partitioned by file, so only the file's own partition is written, and those in which a
-flag changes. What has to change is worked out from the lines, never from the flags, so a run that
-broke off between its writes can simply be repeated.
+A new file's rows are written once, and of the stored rows only the parts in which a flag changes. What
+has to change is worked out from the lines, never from the flags, so a run that broke off between its
+writes can simply be repeated.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trade_lake import model, storage
 from trade_lake.functions.measures import only_if, or_zero, total_or_zero
-from trade_lake.functions.text import text_array
-from trade_lake.operators.bitmaps import id_set, mark_members, sieve
-from trade_lake.operators.joins import Sized
-from trade_lake.operators.shaping import labels, stacked
+from trade_lake.operators.bitmaps import id_set, sieve
+from trade_lake.operators.joins import Sized, lookup, sized
+from trade_lake.operators.shaping import stacked
+from trade_lake.plans.amended_star import describe_by_current_lines
 from trade_lake.plans.dimensions import extend_dimensions
-from trade_lake.plans.fact import DEFAULT_BATCH, fact_rows
-from trade_lake.plans.olap import create_item_view, load_monthly_revenue
+from trade_lake.plans.fact import DEFAULT_BATCH, fact_rows, located_lines, revise_fact
+from trade_lake.plans.olap import refresh_summaries
 from trade_lake.plans.staging import staged, staged_lines
-from trade_lake.sources.star import Star
 from trade_lake.sources.trade import Lines, Trade, line_order
-from trade_lake.sources.warehouse import Warehouse
+from trade_lake.sources.warehouse import Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
 
-_LOAD_FIGURES = (
-    "load_order int, lines_added bigint, items_added bigint, flags_moved bigint, "
-    f"total_items bigint, total_fob {model.TOTAL}"
-)
-_LINE_FIELDS = (*model.SUBITEM_KEY, "line_id", "archivo", "fob_dolar")
-
-
-@dataclass(frozen=True)
-class _Change:
-    """What loading one file does to the fact."""
-
-    items_added: int = 0
-    flags_moved: int = 0
-    fob_change: Decimal = Decimal(0)
-    touched_files: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class _Plan:
-    """New files' fact rows, the lines they displace, and their changes.
-
-    The files take turns from 1; what the fact holds already counts as turn 0.
-    """
-
-    prepared: Warehouse
-    displaced: Sized
-    changes: dict[int, _Change]
+_LOAD_FIGURES = {
+    "load_order": "int",
+    **dict.fromkeys(("lines_added", "items_added", "flags_moved", "total_items"), "bigint"),
+    "total_fob": model.TOTAL,
+}
+_LINE_FIELDS = (*model.SUBITEM_KEY, "line_id", "fob_dolar")
 
 
 def add_delivery(warehouse: Warehouse, raw: DataFrame, batch_id: str = DEFAULT_BATCH) -> None:
     """Add the new files among raw lines to staging, the star and the monthly totals."""
-    delivered = {row.archivo for row in raw.select("archivo").distinct().collect()}
-    new_files = sorted(delivered - warehouse.files.loaded())
-    warehouse.replace_partitions(model.STAGING, staged(raw.where(F.col("archivo").isin(new_files))))
-    add_files(warehouse, staged_lines(warehouse.read_file_rows(model.STAGING, new_files)), batch_id)
-    load_monthly_revenue(warehouse, create_item_view(Star(warehouse)))
+    files = _new_files(warehouse, raw)
+    new = lookup(raw, files, ["archivo"], spread_by="line_id", how="semi")
+    warehouse.replace_partitions(model.STAGING, staged(new))
+    stored = warehouse.read_partitions(model.STAGING, partitions_of(files.rows, model.STAGING))
+    add_files(warehouse, staged_lines(stored), batch_id)
+    refresh_summaries(warehouse)
 
 
 def add_files(warehouse: Warehouse, lines: Lines, batch_id: str = DEFAULT_BATCH) -> None:
-    """Add the files that are not loaded yet to the star, one by one in order of arrival."""
+    """Add the files that are not loaded yet to the star, one by one in order of arrival.
+
+    The lines of all new files are keyed, compared and written together, beside the fact. At its turn, a
+    file's folder is moved in, and the lines that it displaces lose their flag.
+    """
+    warehouse.finish_rewrite(model.FACT)
     if not warehouse.has(model.FACT):
         warehouse.declare(model.FACT)
-    unloaded = lines.where(~F.col("archivo").isin(warehouse.files.loaded()))
-    per_file = unloaded.table.groupBy("archivo").agg(F.min("line_id").alias("arrival"), F.count("*").alias("lines"))
-    files = sorted(per_file.collect(), key=lambda file: file.arrival)
-    if not files:
+    files = _new_files(warehouse, lines.table)
+    if not files.count:
         return
-    with storage.scratch_folder(warehouse.spark, "additions") as scratch:
-        plan = _prepare(warehouse, unloaded, [file.archivo for file in files], batch_id, scratch)
-        _add_in_order(warehouse, files, plan)
+    turns = files.select("archivo", "turn")
+    new = lines.over(lookup(lines.table, turns, ["archivo"], spread_by="line_id", how="inner"))
+    stored = lookup(located_lines(warehouse), files, ["archivo"], spread_by="line_id", how="anti")
+    with storage.scratch_folder(warehouse.spark, "additions", parent=warehouse.root) as scratch:
+        prepared = Warehouse(warehouse.spark, scratch)
+        figures, displaced = _prepare(warehouse, prepared, stored, new, batch_id)
+        earlier_loads = added_files(warehouse).count()
+        loads = figures.join(files.rows, "turn").withColumn("load_order", F.col("turn") + earlier_loads)
+        for load in storage.checkpointed(loads.orderBy("turn")).toLocalIterator():
+            _load(warehouse, prepared, load, displaced)
 
 
 def added_files(warehouse: Warehouse) -> DataFrame:
     """One row for each file added since the last full load: what it brought, and the totals after it."""
-    return warehouse.files.additions(_LOAD_FIGURES)
+    return warehouse.files.additions(", ".join(f"{name} {kind}" for name, kind in _LOAD_FIGURES.items()))
+
 
+def _new_files(warehouse: Warehouse, lines: DataFrame) -> Sized:
+    """The files that the warehouse lacks. They take turns from 1; what it holds already counts as turn 0."""
+    files = lines.groupBy("archivo").agg(F.min("line_id").alias("arrival"), F.count("*").alias("lines_added"))
+    # This window sees one row per new file.
+    places = {"turn": F.row_number().over(Window.orderBy("arrival")), model.FILE_PARTITION: F.xxhash64("archivo")}
+    return sized(files.join(warehouse.files.loaded(), "archivo", "anti").withColumns(places))
 
-def _prepare(warehouse: Warehouse, new: Trade, names: list[str], batch_id: str, scratch: str) -> _Plan:
-    """Key and compare the lines once for all new files, so that each file's load is a single write."""
-    spark, arriving = warehouse.spark, _comparable(new.lines(*_LINE_FIELDS))
-    stored = Star(warehouse).lines(*_LINE_FIELDS, "es_primer_subitem").where(~F.col("archivo").isin(names))
-    contested, settled = sieve(_comparable(stored).withColumn("turn", F.lit(0)), arriving, model.ITEM_KEY)
 
-    # One row per new file.
-    turns = labels(spark, "archivo", names).withColumn("turn", F.array_position(text_array(names), F.col("archivo")))
-    contenders = stacked([contested, arriving.join(F.broadcast(turns), "archivo")])
+def _prepare(
+    warehouse: Warehouse, prepared: Warehouse, stored: DataFrame, new: Trade, batch_id: str
+) -> tuple[DataFrame, Sized]:
+    """Write the new fact rows to `prepared`. Returns each turn's figures, and the rows that it displaces."""
+    spark, arriving = warehouse.spark, _comparable(new.lines(*_LINE_FIELDS, "turn"))
+    held = _comparable(stored.select(*_LINE_FIELDS, "es_primer_subitem", F.lit(0).alias("turn")))
+    contested, settled = sieve(held, arriving, model.ITEM_KEY)
     takeovers, _ = storage.run_together(
         spark,
         [
-            lambda: storage.store(_takeovers(contenders), f"{scratch}/takeovers"),
+            lambda: storage.store(_takeovers(stacked([contested, arriving])), f"{prepared.root}/takeovers"),
             lambda: extend_dimensions(warehouse, new),
         ],
     )
-    changes, flagged, displaced = storage.run_together(
-        spark,
-        [
-            lambda: _changes_per_turn(stacked([takeovers, settled.where("es_primer_subitem")])),
-            lambda: id_set(takeovers.where("turn > 0"), "line.place.line_id"),
-            lambda: id_set(takeovers.where("holder IS NOT NULL"), "holder.place.line_id", per=["turn"]),
-        ],
-    )
-    prepared = Warehouse(spark, scratch)
+    flagged = id_set(takeovers.where("turn > 0"), "line.place.line_id")
     prepared.replace(model.FACT, fact_rows(warehouse, new, flagged, batch_id))
-    return _Plan(prepared, displaced, changes)
-
-
-def _add_in_order(warehouse: Warehouse, files: list[Row], plan: _Plan) -> None:
-    before = plan.changes.get(0, _Change())
-    total_items, total_fob = before.items_added, before.fob_change
-    earlier_loads = warehouse.files.addition_count()
-    for turn, file in enumerate(files, start=1):
-        change = plan.changes.get(turn, _Change())
-        rows = plan.prepared.read_file_rows(model.FACT, [file.archivo])
-        if change.touched_files:
-            displaced = plan.displaced.where(f"turn = {turn}")
-            rows = rows.unionByName(_with_flag(warehouse, change.touched_files, displaced, False))
-        warehouse.replace_partitions(model.FACT, rows)
-
-        total_items += change.items_added
-        total_fob += change.fob_change
-        warehouse.files.added(
-            file.archivo,
-            load_order=earlier_loads + turn,
-            lines_added=file.lines,
-            items_added=change.items_added,
-            flags_moved=change.flags_moved,
-            total_items=total_items,
-            total_fob=total_fob,
-        )
-        log.info("%s: %d lines added, %d flags moved", file.archivo, file.lines, change.flags_moved)
+
+    losers = takeovers.where("holder IS NOT NULL").selectExpr("holder.place.line_id", "turn", "false AS new_flag")
+    displaced = _located(stored.unionByName(located_lines(prepared)), losers)
+    return _figures_per_turn(stacked([takeovers, settled.where("es_primer_subitem"), new.lines("turn")])), displaced
+
+
+def _located(lines: DataFrame, changes: DataFrame) -> Sized:
+    """Changes by `line_id`, as `revise_fact` takes them."""
+    places = lines.select("line_id", *model.FACT.partition_columns)
+    found = lookup(places, changes, ["line_id"], spread_by="line_id", how="inner")
+    return sized(found.withColumnRenamed("line_id", "id_fact"))
+
+
+def _load(warehouse: Warehouse, prepared: Warehouse, load: Row, displaced: Sized) -> None:
+    partition = f"{model.FILE_PARTITION}={load.file_hash}"
+    draft, folder = (f"{side.path(model.FACT)}/{partition}" for side in (prepared, warehouse))
+    if storage.exists(warehouse.spark, folder):
+        warehouse.delete_file_rows(model.FACT, load.archivo)
+    storage.publish(warehouse.spark, draft, folder)
+    if load.flags_moved:
+        revise_fact(warehouse, displaced.where(f"turn = {load.turn}"))
+    warehouse.files.added(load.archivo, **{name: load[name] for name in _LOAD_FIGURES})
+    log.info("%s: %d lines added, %d flags moved", load.archivo, load.lines_added, load.flags_moved)
 
 
 def _takeovers(lines: DataFrame) -> DataFrame:
@@ -154,45 +134,41 @@ def _takeovers(lines: DataFrame) -> DataFrame:
 
 def _comparable(lines: DataFrame) -> DataFrame:
     """Lines as one value each, `line`, of which an item's least is its first line."""
-    return lines.withColumn("line", F.struct(line_order().alias("place"), "archivo", "fob_dolar"))
+    return lines.withColumn("line", F.struct(line_order().alias("place"), "fob_dolar"))
 
 
-def _changes_per_turn(takeovers: DataFrame) -> dict[int, _Change]:
-    change = F.struct(
-        F.count_if(F.isnull("holder")).alias("items_added"),
+def _figures_per_turn(takeovers: DataFrame) -> DataFrame:
+    """What each turn changes, and the totals after it. A row without a `line` only makes its turn appear."""
+    changes = takeovers.groupBy("turn").agg(
+        (F.count("line") - F.count("holder")).alias("items_added"),
         F.count("holder").alias("flags_moved"),
         (total_or_zero("line.fob_dolar") - total_or_zero("holder.fob_dolar")).alias("fob_change"),
-        F.collect_set("holder.archivo").alias("touched_files"),
     )
-    return {turn: _Change(**figures.asDict()) for turn, figures in takeovers.groupBy("turn").agg(change).collect()}
-
-
-def _with_flag(warehouse: Warehouse, file_names: Sequence[str], ids: Sized, flag: bool) -> DataFrame:
-    """The stored rows of some files, with the flag of the lines in `ids` set to `flag`."""
-    rows = warehouse.read_file_rows(model.FACT, file_names)
-    marked = mark_members(rows, "id_fact", ids, "affected")
-    corrected = marked.withColumn("es_primer_subitem", F.expr(f"if(affected, {flag}, es_primer_subitem)"))
-    return (corrected if ids.fits_broadcast else corrected.hint("rebalance", "archivo")).select(*rows.columns)
+    so_far = Window.orderBy("turn")
+    totals = {"total_items": F.sum("items_added").over(so_far), "total_fob": F.sum("fob_change").over(so_far)}
+    return changes.withColumns(totals)
 
 
 def withdraw_file(warehouse: Warehouse, file_name: str) -> DataFrame:
     """Take a file's lines out of the warehouse, and return what became of each item that had one.
 
-    Dimensions keep their members, so that no id changes. Withdrawing a file again changes nothing.
+    Dimensions keep their members, so that no id changes, but the file's tariff codes are described anew
+    by the staged lines that remain. Withdrawing a file again changes nothing.
     """
-    affected = storage.checkpointed(_first_lines_without(Star(warehouse), file_name))
-    successors = affected.where("new <> old")
-    touched = [row.archivo for row in successors.select("new.archivo").distinct().collect()]
-    if touched:
-        promoted = id_set(successors, "new.place.line_id")
-        warehouse.replace_partitions(model.FACT, _with_flag(warehouse, touched, promoted, True))
-
-    is_recorded = file_name in warehouse.files.loaded()
-    if is_recorded or not affected.isEmpty():
+    warehouse.finish_rewrite(model.FACT)
+    lines = located_lines(warehouse)
+    affected = storage.checkpointed(_first_lines_without(lines, file_name))
+    if warehouse.files.holds(file_name) or not affected.isEmpty():
+        successors = affected.where("new <> old").selectExpr("new.place.line_id", "true AS new_flag")
+        revise_fact(warehouse, _located(lines, successors))
+        if warehouse.has(model.STAGING):
+            describe_by_current_lines(warehouse, warehouse.read_file_rows(model.STAGING, [file_name]), file_name)
+        else:
+            log.warning("The warehouse has no staging table, so products keep the descriptions from %s", file_name)
         for table in filter(warehouse.has, (model.STAGING, model.FACT)):
             warehouse.delete_file_rows(table, file_name)
         if warehouse.has(model.MONTHLY_REVENUE):
-            load_monthly_revenue(warehouse, create_item_view(Star(warehouse)))
+            refresh_summaries(warehouse)
         warehouse.files.withdrawn(file_name)
 
     return affected.select(
@@ -205,10 +181,10 @@ def withdraw_file(warehouse: Warehouse, file_name: str) -> DataFrame:
     )
 
 
-def _first_lines_without(star: Star, file_name: str) -> DataFrame:
+def _first_lines_without(located: DataFrame, file_name: str) -> DataFrame:
     """For each item with a line in the file, its first line with the file (`old`) and without it (`new`)."""
-    lines = _comparable(star.lines(*_LINE_FIELDS))
-    in_file = F.col("archivo") == file_name
+    lines = _comparable(located.select(*_LINE_FIELDS, model.FILE_PARTITION))
+    in_file = F.col(model.FILE_PARTITION) == F.xxhash64(F.lit(file_name))
     related, _ = sieve(lines, lines.where(in_file), model.ITEM_KEY)
     return (
         related.groupBy(*model.ITEM_KEY)

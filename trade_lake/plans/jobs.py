@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trade_lake import model
 from trade_lake.model import Dimension
-from trade_lake.plans import amendments, dimensions, incremental, olap, schema, staging
+from trade_lake.plans import amended_star, amendments, backfill, dimensions, incremental, olap, schema, staging
 from trade_lake.plans.export import export_star
 from trade_lake.plans.fact import load_star, readable_fact
 from trade_lake.plans.refresh import Load
@@ -113,6 +113,17 @@ def _build_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return load_star(Warehouse(spark, warehouse_dir), Lines(read_spread(spark, data_dir)))
 
 
+def _build_staged_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Star:
+    """The star with its staging table; loaded from the data folder unless the warehouse has a fact already."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse.has(model.FACT):
+        return Star(warehouse)
+    staging.load_staging(warehouse, read_spread(spark, data_dir))
+    star = load_star(warehouse, staging.staged_lines(warehouse.read(model.STAGING)))
+    olap.refresh_summaries(warehouse)
+    return star
+
+
 def fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the dimensions and the fact, and show the fact with its keys resolved."""
     return readable_fact(_build_star(spark, data_dir, warehouse_dir))
@@ -150,7 +161,7 @@ def monthly_incremental_load(spark: SparkSession, data_dir: str, warehouse_dir:
 
 def monthly_file_withdrawal(spark: SparkSession, data_dir: str, file_name: str = "2025_MARZO.csv") -> DataFrame:
     """Try the withdrawal of a file on a scratch copy of the star, and show what becomes of its items."""
-    star = _build_star(spark, data_dir)
+    star = _build_staged_star(spark, data_dir)
     return incremental.withdraw_file(star.warehouse, file_name)
 
 
@@ -163,6 +174,21 @@ def amendment_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     )
 
 
+def amended_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Carry the amendments into the stored star, and show the fact afterwards."""
+    star = _build_staged_star(spark, data_dir, warehouse_dir)
+    amended_star.amend_star(star.warehouse, read_input(spark, data_dir, tables.AMENDMENTS))
+    return amended_star.amended_fact(star)
+
+
+def archive_fact_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add the older load to the stored star, and show the rows that it gained."""
+    star = _build_staged_star(spark, data_dir, warehouse_dir)
+    older = [read_input(spark, data_dir, table) for table in (tables.ARCHIVE_FACTS, tables.ARCHIVE_MEMBERS)]
+    backfill.backfill(star.warehouse, *older)
+    return backfill.backfilled_rows(star)
+
+
 def amendment_restatement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How the amendments change each month's items and FOB; the stored totals follow."""
     issued = Lines(read_input(spark, data_dir, tables.AMENDMENTS))

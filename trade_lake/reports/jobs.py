@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trade_lake.model import DEFAULT_YEAR
-from trade_lake.plans.export import export_star
+from trade_lake.plans.export import publish_star
 from trade_lake.plans.fact import load_star
 from trade_lake.reports import composition, dashboard, headline, packaging, rankings
 from trade_lake.sources.star import Star
@@ -58,7 +58,7 @@ def report_dashboard_from_export(spark: SparkSession, data_dir: str, year: int =
     """The dashboard as the report tools see it: the star is built, exported and read from the exported files."""
     star = load_star(Warehouse(spark), Lines(read_spread(spark, data_dir)))
     export_dir = f"{star.warehouse.root}/export"
-    export_star(star.warehouse, export_dir)
+    publish_star(star.warehouse, export_dir)
     return dashboard.panels(Star.published(spark, export_dir), year)
 
 

@@ -2,48 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trade_lake import storage
+from trade_lake.operators.shaping import stacked
 
 
 class FileLog:
-    """A journal of three kinds of events: the fact was replaced, a file was added, a file was withdrawn."""
+    """A journal of events: the fact was replaced, or a file was added, backfilled or withdrawn. Spark reads it."""
 
     def __init__(self, journal: storage.Journal) -> None:
         self._journal = journal
 
-    def replaced(self, file_names: Sequence[str]) -> None:
-        """Record that the fact was replaced by one that holds just these files."""
-        self._journal.append(event="replaced", files=list(file_names))
+    def replaced(self, files: DataFrame | None = None) -> None:
+        """Record that the fact was replaced by one that holds just these files (archivo), or none."""
+        listing = None if files is None else uuid.uuid4().hex
+        if listing:
+            files.select("archivo").write.parquet(self._listing_path(listing))
+        self._journal.append(event="replaced", since=self._journal.count(), listing=listing)
 
     def added(self, file_name: str, **figures: Any) -> None:
-        self._journal.append(event="added", archivo=file_name, **figures)
+        self._record("added", file_name, **figures)
+
+    def backfilled(self, file_name: str) -> None:
+        self._record("backfilled", file_name)
 
     def withdrawn(self, file_name: str) -> None:
-        self._journal.append(event="withdrawn", archivo=file_name)
-
-    def loaded(self) -> set[str]:
-        names: set[str] = set()
-        for entry in self._journal.entries():
-            if entry["event"] == "replaced":
-                names = set(entry["files"])
-            elif entry["event"] == "added":
-                names.add(entry["archivo"])
-            else:
-                names.discard(entry["archivo"])
-        return names
-
-    def addition_count(self) -> int:
-        return sum(entry["event"] == "added" for entry in self._journal.entries()[self._current_from() :])
+        self._record("withdrawn", file_name)
+
+    def loaded(self) -> DataFrame:
+        """The files (archivo) that the fact holds now."""
+        events = [self._events()]
+        if listing := self._journal.last().get("listing"):
+            files = self._journal.spark.read.schema("archivo string").parquet(self._listing_path(listing))
+            events.append(files.selectExpr("archivo", "'replaced' AS event", "-1 AS number"))
+        latest = stacked(events).groupBy("archivo").agg(F.max_by("event", "number").alias("event"))
+        return latest.where("event <> 'withdrawn'").select("archivo")
+
+    def holds(self, file_name: str) -> bool:
+        return not self.loaded().where(F.col("archivo") == file_name).isEmpty()
 
     def additions(self, figures: str) -> DataFrame:
         """The files added since the fact was last replaced, with their `figures`, given as a schema."""
-        entries = self._journal.table(f"event string, archivo string, {figures}")
-        return entries.where(f"event = 'added' AND number >= {self._current_from()}").drop("number", "event")
+        return self._events(figures).where("event = 'added'").drop("number", "event")
+
+    def _record(self, event: str, file_name: str, **figures: Any) -> None:
+        """Every entry repeats where the current fact began, so the last one alone tells that."""
+        last = self._journal.last()
+        beginning = {"since": last.get("since", 0), "listing": last.get("listing")}
+        self._journal.append(event=event, archivo=file_name, **beginning, **figures)
+
+    def _events(self, *figures: str) -> DataFrame:
+        entries = self._journal.table(", ".join(["event string, archivo string", *figures]))
+        return entries.where(f"event <> 'replaced' AND number >= {self._journal.last().get('since', 0)}")
 
-    def _current_from(self) -> int:
-        return max((entry["number"] for entry in self._journal.entries() if entry["event"] == "replaced"), default=0)
+    def _listing_path(self, listing: str) -> str:
+        return f"{self._journal.folder}-listings/{listing}"

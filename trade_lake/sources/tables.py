@@ -9,6 +9,9 @@ from trade_lake import model, storage
 from trade_lake.model import Table
 from trade_lake.sources.trade import Lines
 
+# The session setting that turns on `read_spread`; it is off by default.
+SPREAD_SETTING = "spark.trade_lake.spreadInputs"
+
 # Fewer rows than this are not worth a task of their own.
 SHORTEST_RUN = 2000
 
@@ -54,17 +57,14 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, table: Table = RAW_LINES) -> DataFrame:
     """An input table for a job that parses or rewrites whole rows.
 
-    Spark cannot split a Parquet row group. A table with too few of them to keep half the cores busy
-    is dealt out in equal runs of rows; any larger table is read as it lies, without a shuffle.
+    Spark cannot split a Parquet row group. For tables with too few of them to keep the cores busy, set
+    `SPREAD_SETTING` to true: rows are then dealt out in equal runs, at the price of a count and a shuffle.
     """
     rows = read_input(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    if storage.count_children(spark, input_path(data_dir, table)) >= cores:
+    if spark.conf.get(SPREAD_SETTING, "false").lower() != "true":
         return rows
-    splits = [size for _, size in rows.groupBy(F.spark_partition_id()).count().take(cores)]
-    if 2 * len(splits) >= cores or sum(splits) < 2 * SHORTEST_RUN:
-        return rows
-    run = max(sum(splits) // cores + 1, SHORTEST_RUN)
+    cores = spark.sparkContext.defaultParallelism
+    run = max(rows.count() // cores + 1, SHORTEST_RUN)
     first_task = F.pmod(F.hash("_metadata.file_path"), F.lit(cores))
     return rows.repartitionById(cores, first_task + (F.col("_metadata.row_index") / run).cast("int"))
 

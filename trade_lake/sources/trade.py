@@ -111,6 +111,16 @@ class Lines(Trade):
             return F.col("mercaderia")
         return self._read_field(name)
 
-    def where(self, condition: Column) -> Lines:
-        """The lines whose untyped columns meet a condition, such as those of certain files."""
-        return Lines(self.table.where(condition), self._read_field)
+    def over(self, table: DataFrame) -> Lines:
+        """The lines of another table that is read in the same way, such as a part of this one."""
+        return Lines(table, self._read_field)
+
+
+class TypedLines(Trade):
+    """Trade data whose table holds every field as it is meant, with nothing left to clean or derive."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table
+
+    def lines(self, *fields: str) -> DataFrame:
+        return self.table.select(*fields)

@@ -10,18 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trade_lake import model, storage
-from trade_lake.model import FILE_PARTITION, Dimension, Table
+from trade_lake.model import FILE_PARTITION, PART, Dimension, Table
 from trade_lake.operators.joins import Sized, measure
 from trade_lake.operators.shaping import stacked
 from trade_lake.sources.file_log import FileLog
 
 
-def conformed(rows: DataFrame, table: Table) -> DataFrame:
-    """`rows` in the table's column order and types. The primary key is marked in the schema."""
-    rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
+def conformed(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    """`rows` in the table's column order and types, and `more` expressions. The primary key is marked in the schema."""
+    rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()], *more)
     return rows.withMetadata(table.primary_key, {"primary_key": True}) if table.primary_key else rows
 
 
+def partitions_of(rows: DataFrame, table: Table) -> list[str]:
+    """The folders of the table that `rows` belong in. Their partition columns hold numbers, dates or plain names."""
+    values = rows.select(*[F.col(name).cast("string") for name in table.partition_columns]).distinct().collect()
+    return ["/".join(map("{}={}".format, table.partition_columns, value)) for value in values]
+
+
+def _stored_columns(table: Table) -> dict[str, str]:
+    hidden = {FILE_PARTITION: "bigint", PART: "int"}
+    return {**table.columns, **{name: kind for name, kind in hidden.items() if name in table.partition_columns}}
+
+
 def _next_version(table: Table) -> Table:
     return dataclasses.replace(table, name=f"next/{table.name}")
 
@@ -47,52 +58,59 @@ class Warehouse:
         return self._scan(table).selectExpr(*table.columns) if table.partition else self._scan(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.has(table) else self._no_rows(table)
+        return self.read(table) if self.has(table) else self._no_rows(table).select(*table.columns)
+
+    def read_located(self, table: Table) -> DataFrame:
+        """The rows with all their partition columns, which tell where each lies."""
+        return self._scan(table)
 
-    def read_partitions(self, table: Table, values: Sequence[Any]) -> DataFrame:
-        """The rows of some partitions; the files of the others are not opened."""
-        return self.read_or_empty(table).where(F.col(table.partition).isin(list(values)))
+    def read_partitions(self, table: Table, partitions: Sequence[str]) -> DataFrame:
+        """The located rows of some `partitions_of` the table; the others are not even listed."""
+        paths = [f"{self.path(table)}/{partition}" for partition in partitions]
+        present = [path for path in paths if storage.exists(self.spark, path)]
+        return self._scan(table, *present, basePath=self.path(table)) if present else self._no_rows(table)
 
     def read_file_rows(self, table: Table, file_names: Sequence[str]) -> DataFrame:
         """The rows that came from some delivered files, read from their partitions alone."""
         hashes = [F.xxhash64(F.lit(name)) for name in file_names]
         return self._scan(table).where(F.col(FILE_PARTITION).isin(hashes)).selectExpr(*table.columns)
 
-    def partitions(self, table: Table) -> list[str]:
-        """The values that name a table's partition folders."""
-        return [name.partition("=")[2] for name in storage.children(self.spark, self.path(table)) if "=" in name]
-
     def declare(self, table: Table) -> None:
         """Drop whatever the table holds and leave it empty, with its schema in a file without rows."""
-        nothing = self._no_rows(table)
-        self.replace(table, nothing)
+        self.finish_rewrite(table)
+        self.replace(table, self._no_rows(table))
         if table.partition:
             # Spark writes no file for a partitioned table without rows, so the schema needs a partition.
-            null_partition = f"{self.path(table)}/{table.partition}=__HIVE_DEFAULT_PARTITION__"
-            conformed(nothing, table).drop(table.partition).write.parquet(null_partition)
+            self._clear(table, "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in table.partition_columns))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite", "static")
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table by rows derived from it. They are stored beside it first, so a crash loses nothing."""
-        self.replace(_next_version(table), rows)
-        self.journal(table.name).append(rewriting=True)
-        self.finish_rewrite(table)
-
-    def finish_rewrite(self, table: Table) -> None:
-        """Complete the table's last rewrite, if it broke off."""
-        journal = self.journal(table.name)
-        if (entries := journal.entries()) and entries[-1]["rewriting"]:
-            self.replace(table, self.read(_next_version(table)))
-            journal.append(rewriting=False)
-
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace just the partitions that `rows` has rows for.
+        """Replace just the partitions that `rows` has rows for. For rows derived from the table, use `rewrite`."""
+        self._write(table, rows, "overwrite", "dynamic")
+
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None, **notes: Any) -> None:
+        """Replace a table, or some `partitions_of` it, by rows derived from it.
 
-        `rows` may be read from those very partitions: Spark swaps them only after all tasks ended.
+        They are stored beside it first, so a crash loses nothing. The `notes` take effect together with them.
         """
-        self._write(table, rows, "overwrite", "dynamic")
+        self.replace(_next_version(table), rows)
+        self.journal(table.name).append(rewriting=True, partitions=partitions, notes=notes)
+        self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: Table) -> dict[str, Any]:
+        """Complete the table's last rewrite, if it broke off, and return its notes."""
+        journal, draft = self.journal(table.name), _next_version(table)
+        last = journal.last()
+        if last.get("rewriting"):
+            partitions = last["partitions"]
+            (self.replace if partitions is None else self.replace_partitions)(table, self._scan(draft))
+            for partition in partitions or ():
+                if not storage.exists(self.spark, f"{self.path(draft)}/{partition}"):
+                    self._clear(table, partition)
+            journal.append(rewriting=False, notes=last["notes"])
+        return last.get("notes", {})
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "append", "static")
@@ -103,13 +121,14 @@ class Warehouse:
 
     def delete_file_rows(self, table: Table, file_name: str) -> None:
         """Delete the rows that came from one delivered file, without rewriting any others."""
-        if self.read_file_rows(table, [file_name]).isEmpty():
-            return
         [file_hash] = self.spark.sql("SELECT xxhash64(?)", [file_name]).first()
+        if not storage.exists(self.spark, f"{self.path(table)}/{FILE_PARTITION}={file_hash}"):
+            return
+        partition = ", ".join([f"{FILE_PARTITION} = '{file_hash}'", *table.partition_columns[1:]])
         self.spark.sql(
-            f"INSERT OVERWRITE {{stored}} PARTITION ({FILE_PARTITION} = '{file_hash}') SELECT * FROM {{nothing}}",
+            f"INSERT OVERWRITE {{stored}} PARTITION ({partition}) SELECT * FROM {{nothing}}",
             stored=self._scan(table),
-            nothing=self._no_rows(table),
+            nothing=self._no_rows(table).drop(FILE_PARTITION),
         )
 
     def create_views(self) -> None:
@@ -136,16 +155,21 @@ class Warehouse:
         ]
         return dict(zip(dimensions, measure(tables)))
 
-    def _scan(self, table: Table) -> DataFrame:
-        schema = f"{table.ddl}, {FILE_PARTITION} bigint" if table.partition == FILE_PARTITION else table.ddl
-        return self.spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(self.path(table))
+    def _scan(self, table: Table, *paths: str, **options: str) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in _stored_columns(table).items())
+        reader = self.spark.read.schema(schema).options(partitionOverwriteMode="static", **options)
+        return reader.parquet(*paths or [self.path(table)])
 
     def _no_rows(self, table: Table) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _stored_columns(table).items()]
         return self.spark.range(0, numPartitions=1).selectExpr(*nulls).where("false")
 
+    def _clear(self, table: Table, partition: str) -> None:
+        nothing = conformed(self._no_rows(table), table).drop(*table.partition_columns)
+        nothing.write.parquet(f"{self.path(table)}/{partition}", "overwrite")
+
     def _write(self, table: Table, rows: DataFrame, mode: str, partition_mode: str) -> None:
-        rows = conformed(rows, table)
-        if table.partition == FILE_PARTITION:
-            rows = rows.withColumn(FILE_PARTITION, F.xxhash64("archivo"))
-        rows.write.option("partitionOverwriteMode", partition_mode).parquet(self.path(table), mode, table.partition)
+        hidden = {FILE_PARTITION: "xxhash64(string(archivo))", PART: PART if PART in rows.columns else table.part_rule}
+        placing = [f"{value} AS {name}" for name, value in hidden.items() if name in table.partition_columns]
+        writer = conformed(rows, table, *placing).write.option("partitionOverwriteMode", partition_mode)
+        writer.parquet(self.path(table), mode, table.partition_columns or None)

@@ -6,9 +6,11 @@ an object store. Nothing is kept on an executor, so losing one never loses a res
 
 from __future__ import annotations
 
+import atexit
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
@@ -38,29 +40,27 @@ def same_place(spark: SparkSession, one: str, other: str) -> bool:
     return first.equals(second)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def count_children(spark: SparkSession, path: str) -> int:
-    """The number of entries in a folder; a file counts as one."""
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free and on the same file system."""
     file_system, location = _resolve(spark, path)
-    return len(file_system.listStatus(location))
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"Could not create {path}; is another load writing there?")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    """The folder that `spark.checkpoint.dir` names.
+
+    Only a local session may leave it unset. It then gets a temporary folder that lasts as long as the program.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trade-lake-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="trade-lake-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -91,9 +91,9 @@ def store(rows: DataFrame, path: str | None = None, mode: str = "errorifexists")
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder for large intermediate tables, removed again when the block ends."""
-    folder = new_folder(spark, purpose)
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder for large intermediate tables, in the shared folder or in `parent`, removed when the block ends."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}" if parent else new_folder(spark, purpose)
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     try:
@@ -119,29 +119,40 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
-    def _names(self) -> list[str]:
-        return [name for name in children(self.spark, self.folder) if name.endswith(".json")]
+    def count(self) -> int:
+        """Entries are numbered without gaps, so a few probes find the end, however long the journal is."""
+        bound = 1
+        while self._has(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda number: not self._has(number))
 
     def append(self, **entry: Any) -> None:
         """Add an entry; it is given its `number`, counted from 0."""
-        number = len(self._names())
-        file_system, draft = _resolve(self.spark, f"{self.folder}/_{uuid.uuid4().hex}.draft")
-        with closing(file_system.create(draft, False)) as stream:
-            stream.write(bytearray(json.dumps({"number": number, **entry}, default=str), "ascii"))
-        _, final = _resolve(self.spark, f"{self.folder}/{number:09d}.json")
-        if not file_system.rename(draft, final):
-            raise OSError(f"Could not append to {self.folder}; is another load writing there?")
+        number, draft = self.count(), f"{self.folder}/_{uuid.uuid4().hex}.draft"
+        file_system, location = _resolve(self.spark, draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(bytearray(json.dumps({**entry, "number": number}, default=str), "ascii"))
+        publish(self.spark, draft, self._path(number))
 
     def entries(self) -> list[dict[str, Any]]:
         """All entries, oldest first."""
-        return [self._read(name) for name in self._names()]
+        return [self._read(number) for number in range(self.count())]
+
+    def last(self) -> dict[str, Any]:
+        """The newest entry; an empty one if there is none."""
+        return self._read(count - 1) if (count := self.count()) else {}
 
     def table(self, columns: str) -> DataFrame:
         """The entries as rows: their `number` and the `columns`, given as a schema."""
-        schema = f"number int, {columns}"
-        return self.spark.read.json(self.folder, schema) if self._names() else self.spark.createDataFrame([], schema)
+        return self.spark.read.json([self.folder] if self._has(0) else [], f"number int, {columns}")
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:09d}.json"
+
+    def _has(self, number: int) -> bool:
+        return exists(self.spark, self._path(number))
 
-    def _read(self, name: str) -> dict[str, Any]:
-        file_system, location = _resolve(self.spark, f"{self.folder}/{name}")
+    def _read(self, number: int) -> dict[str, Any]:
+        file_system, location = _resolve(self.spark, self._path(number))
         with closing(file_system.open(location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))

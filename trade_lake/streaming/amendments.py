@@ -9,22 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trade_lake import model
 from trade_lake.functions.dates import utc_day, year_month
 from trade_lake.functions.labels import RED_CHANNEL
 from trade_lake.model import MONEY, Table
-from trade_lake.operators.bitmaps import sieve
-from trade_lake.operators.joins import join_null_safe
-from trade_lake.plans.amendments import VERSION_ORDER, newest_versions
+from trade_lake.operators.joins import shuffle_partitions
+from trade_lake.plans.amendments import newest_versions
 from trade_lake.sources.trade import Lines
-from trade_lake.sources.warehouse import Warehouse
+from trade_lake.sources.warehouse import Warehouse, partitions_of
 from trade_lake.storage import checkpointed
 from trade_lake.streaming import feeds
-
-DEFAULT_BUCKETS = 16
-
-# A bucket is rewritten once its new versions amount to this share of its rows.
-REWRITE_SHARE = 0.1
+from trade_lake.streaming.state import Buckets, lacks_batch
 
 LATEST = Table(
     "enmiendas_vigentes",
@@ -38,17 +32,11 @@ LATEST = Table(
         "canal": "string",
         "fob_dolar": MONEY,
         "iva": MONEY,
-        "is_appended": "boolean",
         "bucket": "int",
     },
     partition="bucket",
 )
-SEEN = Table(
-    "enmiendas_recibidas",
-    {"amendment_id": "bigint", "emitido": "timestamp", "aduana": "string", "canal": "string", "issue_month": "string"},
-    primary_key="amendment_id",
-    partition="issue_month",
-)
+SEEN = Table("enmiendas_recibidas", {"amendment_id": "bigint", "issue_day": "date"}, "amendment_id", "issue_day")
 DAILY_COUNTS = Table(
     "agg_enmiendas_por_dia",
     {
@@ -64,84 +52,44 @@ DAILY_COUNTS = Table(
 )
 
 
-def track_latest(
-    feed: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
-    """Keep the newest version of every amended sub-item.
-
-    The table is spread over hash `buckets`, which are merged independently. Their number is fixed by
-    the first start; choose it so that a bucket stays at a few gigabytes.
-    """
-    layout = warehouse.journal(LATEST.name)
-    if not layout.entries():
-        layout.append(buckets=buckets)
-    bucket = F.pmod(F.hash(*model.SUBITEM_KEY), F.lit(layout.entries()[0]["buckets"]))
+def track_latest(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep the newest version of every amended sub-item. After each batch, the table has one row for each."""
     versions = Lines(feed).lines(*[name for name in LATEST.columns if name in feed.columns])
-    return feeds.start_batches(versions.withColumn("bucket", bucket), merge_latest, warehouse, LATEST, every)
+    return feeds.start_batches(versions, merge_latest, warehouse, LATEST, every)
 
 
 def merge_latest(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
-    """Merge a batch into the table, at a cost in writes that follows the batch and not the table.
-
-    Only versions newer than the stored ones count. A bucket that gets few of them has them appended;
-    the rows they supersede go when enough have gathered to be worth rewriting the bucket.
-    """
-    newer = _newer_than(checkpointed(newest_versions(batch)), warehouse.read_or_empty(LATEST))
-    newer = checkpointed(newer.withColumn("is_appended", F.lit(True)))
-    touched = warehouse.read_partitions(LATEST, _partitions_of(newer, LATEST)).unionByName(newer)
-    new_shares = dict(touched.groupBy("bucket").agg(F.avg(F.col("is_appended").cast("int"))).collect())
-    due = [bucket for bucket, share in new_shares.items() if share >= REWRITE_SHARE]
-    is_due = F.col("bucket").isin(due)
-    if due:
-        merged = newest_versions(touched.where(is_due)).withColumn("is_appended", F.lit(False))
-        warehouse.replace_partitions(LATEST, merged.hint("rebalance", "bucket"))
-    if len(due) < len(new_shares):
-        warehouse.append(LATEST, newer.where(~is_due).hint("rebalance", "bucket"))
-
-
-def _newer_than(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    version = F.struct(*VERSION_ORDER)
-    related, _ = sieve(stored, arrived, model.SUBITEM_KEY)
-    rivals = related.groupBy(*model.SUBITEM_KEY).agg(F.max(version).alias("rival"))
-    compared = join_null_safe(arrived, rivals, model.SUBITEM_KEY, "left")
-    return compared.where(F.isnull("rival") | (version > F.col("rival"))).drop("rival")
+    Buckets(warehouse, LATEST, newest_versions(batch)).merge(newest_versions)
 
 
 def latest_amendments(warehouse: Warehouse) -> DataFrame:
-    """One row per amended sub-item; superseded rows that still await a rewrite are left out."""
-    return newest_versions(warehouse.read_or_empty(LATEST).drop("is_appended", "bucket"))
+    return warehouse.read_or_empty(LATEST).drop("bucket")
 
 
 def track_daily_counts(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the number of amendments per office and day of issue in UTC, counting each id once.
 
-    A redelivery has its original's time of issue, so a batch looks only at the months it has rows for.
+    A redelivery has its original's time of issue, so a batch looks only at the ids of the days it has rows for.
     """
-    issued = feed.withColumn("issue_month", year_month(utc_day("emitido"))).select(*SEEN.columns)
+    issued = feed.select("amendment_id", "emitido", "aduana", "canal", utc_day("emitido").alias("issue_day"))
     return feeds.start_batches(issued, update_daily_counts, warehouse, DAILY_COUNTS, every)
 
 
-def update_daily_counts(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
+def update_daily_counts(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    """Add the unseen amendments to the counts, and only then note them as seen."""
     arrived = checkpointed(batch.distinct())
-    months = _partitions_of(arrived, SEEN)
-    unseen = arrived.join(warehouse.read_partitions(SEEN, months), "amendment_id", "anti")
-    warehouse.append(SEEN, unseen.hint("rebalance", "issue_month"))
-    counts = (
-        warehouse.read_partitions(SEEN, months)
-        .groupBy("issue_month", utc_day("emitido").alias("issue_day"), "aduana")
-        .agg(
-            F.count("*").alias("amendments"),
-            F.count_if(F.col("canal") == RED_CHANNEL).alias("red_channel"),
-            F.min("emitido").alias("first_emitido"),
-            F.max("emitido").alias("last_emitido"),
-        )
-    )
-    warehouse.replace_partitions(DAILY_COUNTS, counts)
+    seen = warehouse.read_partitions(SEEN, partitions_of(arrived, SEEN))
+    unseen = checkpointed(arrived.join(seen, "amendment_id", "anti").withColumn("issue_month", year_month("issue_day")))
+    if lacks_batch(warehouse, DAILY_COUNTS, number) and (months := partitions_of(unseen, DAILY_COUNTS)):
+        keys = ("issue_month", "issue_day", "aduana")
+        is_red = f"bigint(canal <=> '{RED_CHANNEL}') AS red_channel"
+        added = unseen.selectExpr(*keys, "1 AS amendments", is_red, "emitido first_emitido", "emitido last_emitido")
+        folds = {"amendments": F.sum, "red_channel": F.sum, "first_emitido": F.min, "last_emitido": F.max}
+        counts = warehouse.read_partitions(DAILY_COUNTS, months).unionByName(added).groupBy(*keys)
+        counts = counts.agg(*[fold(name).alias(name) for name, fold in folds.items()])
+        warehouse.rewrite(DAILY_COUNTS, counts, months, batch=number)
+    warehouse.append(SEEN, unseen.repartitionByRange(shuffle_partitions(warehouse.spark), "issue_day", "amendment_id"))
 
 
 def daily_counts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_or_empty(DAILY_COUNTS).drop("issue_month")
-
-
-def _partitions_of(rows: DataFrame, table: Table) -> list:
-    return [row[0] for row in rows.select(table.partition).distinct().collect()]

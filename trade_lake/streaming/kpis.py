@@ -1,8 +1,8 @@
 """Monthly items, FOB and VAT per operation, kept current while lines arrive in any order.
 
-Each batch writes only what it changes: the lines that became their item's first, and a new snapshot
-of the totals, in which those lines replace their predecessors. Both are stored under the batch's
-number and derived from earlier batches alone, so a batch that comes again overwrites itself.
+A batch reads the first lines of its own declarations. Where it brings an earlier one, the totals trade
+the old contribution for the new. They are changed first and remember the batch's number, so a batch
+that comes again is not counted twice.
 """
 
 from __future__ import annotations
@@ -15,14 +15,11 @@ from trade_lake import model
 from trade_lake.functions.dates import official_month
 from trade_lake.functions.measures import only_if, total_or_zero
 from trade_lake.model import MONEY, TOTAL, Table
-from trade_lake.operators.bitmaps import sieve
 from trade_lake.operators.shaping import stacked
 from trade_lake.sources.trade import Lines, line_order
 from trade_lake.sources.warehouse import Warehouse
-from trade_lake.storage import checkpointed
 from trade_lake.streaming import feeds
-
-BATCHES_PER_COMPACTION = 100
+from trade_lake.streaming.state import Buckets, lacks_batch
 
 _LINE = f"""struct<
     place: struct<subitem: int, line_id: bigint>,
@@ -30,33 +27,21 @@ _LINE = f"""struct<
 >"""
 FIRST_LINES = Table(
     "kpi_primeras_lineas",
-    {"despacho_cifrado": "string", "item": "int", "line": _LINE, "displaced": _LINE, "batch": "bigint"},
-    partition="batch",
+    {"despacho_cifrado": "string", "item": "int", "line": _LINE, "bucket": "int"},
+    partition="bucket",
 )
-SNAPSHOTS = Table(
-    "kpi_mensual",
-    {
-        "anio_mes": "string",
-        "operacion": "string",
-        "items": "bigint",
-        "fob_usd": TOTAL,
-        "vat_usd": TOTAL,
-        "batch": "bigint",
-    },
-    partition="batch",
+TOTALS = Table(
+    "kpi_mensual", {"anio_mes": "string", "operacion": "string", "items": "bigint", "fob_usd": TOTAL, "vat_usd": TOTAL}
 )
 
 
 def track_monthly_kpis(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the totals current from a stream of raw lines."""
-    return feeds.start_batches(contributions(feed), apply_batch, warehouse, SNAPSHOTS, every)
+    return feeds.start_batches(contributions(feed), apply_batch, warehouse, TOTALS, every)
 
 
-def monthly_kpis(warehouse: Warehouse, before_batch: int | None = None) -> DataFrame:
-    """The current totals, or those that stood before a given batch."""
-    batches = [int(number) for number in warehouse.partitions(SNAPSHOTS)]
-    latest = max((number for number in batches if before_batch is None or number < before_batch), default=-1)
-    return warehouse.read_or_empty(SNAPSHOTS).where(F.col("batch") == latest).drop("batch")
+def monthly_kpis(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read_or_empty(TOTALS)
 
 
 def contributions(raw: DataFrame) -> DataFrame:
@@ -68,37 +53,30 @@ def contributions(raw: DataFrame) -> DataFrame:
 
 def apply_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Apply one batch of `contributions`."""
-    if number and number % BATCHES_PER_COMPACTION == 0:
-        _compact(warehouse, number)
-    arrived = checkpointed(batch.groupBy(*model.ITEM_KEY).agg(F.min("line").alias("line")))
-    earlier, _ = sieve(warehouse.read_or_empty(FIRST_LINES).where(F.col("batch") < number), arrived, model.ITEM_KEY)
+    buckets = Buckets(warehouse, FIRST_LINES, _first_lines(batch))
+    if lacks_batch(warehouse, TOTALS, number):
+        totals = (
+            stacked([monthly_kpis(warehouse), _differences(buckets.stored, buckets.arrived)])
+            .groupBy("anio_mes", "operacion")
+            .agg(F.sum("items").alias("items"), *[total_or_zero(name).alias(name) for name in ("fob_usd", "vat_usd")])
+        )
+        warehouse.rewrite(TOTALS, totals.where("items > 0"), batch=number)
+    buckets.merge(_first_lines)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(lines.drop("line").columns).agg(F.min("line").alias("line"))
+
+
+def _differences(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What each new first line adds to the totals, and what the line that it displaces takes from them."""
     changes = (
-        stacked([earlier, arrived])
+        stacked([stored.withColumn("is_stored", F.lit(True)), arrived])
         .groupBy(*model.ITEM_KEY)
-        .agg(F.min("line").alias("line"), F.min(only_if(F.isnotnull("batch"), "line")).alias("displaced"))
+        .agg(F.min("line").alias("line"), F.min(only_if("is_stored", "line")).alias("displaced"))
         .where("displaced IS NULL OR line < displaced")
     )
-    warehouse.replace_partitions(FIRST_LINES, changes.withColumn("batch", F.lit(number)))
-
-    written = warehouse.read(FIRST_LINES).where(F.col("batch") == number)
-    signed = written.selectExpr("stack(2, 1, line, -1, displaced) AS (sign, line)").where("line IS NOT NULL")
-    differences = signed.select("sign", "line.*").selectExpr(
+    signed = changes.selectExpr("stack(2, 1, line, -1, displaced) AS (sign, line)").where("line IS NOT NULL")
+    return signed.select("sign", "line.*").selectExpr(
         "anio_mes", "operacion", "sign AS items", "sign * fob_usd AS fob_usd", "sign * vat_usd AS vat_usd"
     )
-    totals = (
-        stacked([monthly_kpis(warehouse, before_batch=number), differences])
-        .groupBy("anio_mes", "operacion")
-        .agg(F.sum("items").alias("items"), *[total_or_zero(name).alias(name) for name in ("fob_usd", "vat_usd")])
-        .where("items > 0")
-    )
-    warehouse.replace_partitions(SNAPSHOTS, totals.withColumn("batch", F.lit(number)))
-
-
-def _compact(warehouse: Warehouse, number: int) -> None:
-    """Fold what the batches before `number` wrote into one partition, so that folders don't pile up."""
-    for table in (FIRST_LINES, SNAPSHOTS):
-        warehouse.finish_rewrite(table)
-    earlier = warehouse.read(FIRST_LINES).where(F.col("batch") < number)
-    current = earlier.groupBy(*model.ITEM_KEY).agg(F.min("line").alias("line"), F.lit(None).alias("displaced"))
-    for table, rows in ((FIRST_LINES, current), (SNAPSHOTS, monthly_kpis(warehouse, before_batch=number))):
-        warehouse.rewrite(table, rows.withColumn("batch", F.lit(number - 1)))
