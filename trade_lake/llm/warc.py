@@ -46,24 +46,22 @@ def parse_records(raw: DataFrame) -> DataFrame:
     response in it: status, headers (name, value) in their order, and payload. Whatever a record lacks or
     has in an unreadable form is null, so a null or broken record gives a row of nulls.
     """
-    record = F.col("record")
-    # In Latin-1 every byte is one character, so places in the text are places in the record.
-    rows = raw.select(record, F.decode(record, "ISO-8859-1").alias("characters"))
-    rows = rows.withColumn("head_end", F.locate(_BLANK_LINE, "characters"))
-    rows = rows.select(
-        record,
-        F.make_valid_utf8(F.substring(record, 1, F.col("head_end") - 1).cast("string")).alias("head"),
-        (F.col("head_end") + 4).alias("block_start"),
-        F.position(F.lit(_BLANK_LINE), "characters", F.col("head_end") + 4).alias("http_end"),
-    )
 
-    def field(name: str) -> Column:
-        return F.regexp_substr("head", F.lit(rf"(?i)(?<=\n{name}:)[^\r\n]+"))
+    def field(name: str, form: str = r"[^\r\n]*\S") -> Column:
+        return F.nullif(F.regexp_extract("head", rf"\n(?i:{name}):[ \t]*({form})", 1), F.lit(""))
 
-    stated_end = F.try_add("block_start", F.trim(field("Content-Length")).try_cast("int"))
-    rows = rows.withColumn("block_end", F.least(stated_end, F.length(record) + 1))
-    rows = rows.withColumn("http_end", F.least(F.nullif("http_end", F.lit(0)), "block_end"))
-    rows = rows.withColumn("http", F.expr("decode(substring(record, block_start, http_end - block_start), 'ISO-8859-1')"))
+    # These string functions work on bytes, and neither read nor change the payload after the second blank line.
+    head, both_heads = (F.substring_index(F.col("record").cast("string"), _BLANK_LINE, count) for count in (1, 2))
+    rows = _once(raw.select("record")).select(
+        "record",
+        F.make_valid_utf8(head).alias("head"),
+        (F.octet_length(head) + 5).alias("block_start"),
+        (F.octet_length(both_heads) + 1).alias("http_end"),
+    )
+    stated_end = F.try_add("block_start", field("Content-Length", "[0-9]+").try_cast("int"))
+    rows = rows.withColumn("block_end", F.least(stated_end, F.length("record") + 1))
+    http = F.expr("decode(substring(record, block_start, least(http_end, block_end) - block_start), 'ISO-8859-1')")
+    rows = _once(rows.withColumn("http", http))
     rows = rows.withColumn("status", F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"))
 
     def header(line: Column) -> Column:
@@ -73,19 +71,24 @@ def parse_records(raw: DataFrame) -> DataFrame:
     unfolded = F.regexp_replace("http", r"\r\n[ \t]+", " ")
     headers = F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)")), header)
     return rows.select(
-        F.trim(field("WARC-Record-ID")).alias("record_id"),
-        F.trim(field("WARC-Type")).alias("warc_type"),
-        F.trim(field("WARC-Target-URI")).alias("target_uri"),
-        F.trim(field("WARC-Date")).try_cast("timestamp").alias("warc_date"),
-        F.trim(field("WARC-Profile")).alias("profile"),
-        F.trim(field("WARC-Payload-Digest")).alias("payload_digest"),
-        F.trim(field("WARC-Truncated")).alias("truncated"),
+        field("WARC-Record-ID").alias("record_id"),
+        field("WARC-Type").alias("warc_type"),
+        field("WARC-Target-URI").alias("target_uri"),
+        field("WARC-Date").try_cast("timestamp").alias("warc_date"),
+        field("WARC-Profile").alias("profile"),
+        field("WARC-Payload-Digest").alias("payload_digest"),
+        field("WARC-Truncated").alias("truncated"),
         "status",
         F.when(F.isnotnull("status"), headers).alias("headers"),
         F.expr("if(status IS NULL, NULL, substring(record, http_end + 4, block_end - http_end - 4)) AS payload"),
     )
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """The same rows. The generator keeps later filters from being pushed below it, where they would parse again."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def canonical_url(url: Column | str) -> Column:
     """One spelling per resource; null for what is no absolute URL.
 
@@ -144,7 +147,9 @@ def _with_latest_earlier(captures: DataFrame) -> DataFrame:
     timeline = timeline.where("record_id IS NOT NULL AND (full = 0 OR full = 1 AND url IS NOT NULL)")
     counted = sequenced(timeline, ["warc_date", "full", "record_id"], ["url"], sums=["full"])
     counted = storage.store(counted.select(*timeline.columns, F.col("running_full").alias("version")))
-    versions = counted.where("full = 1").selectExpr("url", "version", "record_id original_id", "warc_date original_date")
+    versions = counted.where("full = 1").selectExpr(
+        "url", "version", "record_id AS original_id", "warc_date AS original_date"
+    )
     return storage.store(salted_lookup(counted.where("full = 0"), versions, ["url", "version"], spread_by="record_id"))
 
 
