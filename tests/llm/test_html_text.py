@@ -33,6 +33,7 @@ LAYOUTS = {
     f"<div class=sidebar>{CHATTER}</div><div>{BODY}</div></form>",
     "wrapped in furniture": f"<div class='sidebar-layout'><main>{BODY}</main>"
     f"<div role=complementary>{CHATTER}</div></div>",
+    "content with a furniture word": f"{LINKS}<div class='post comments-open'>{BODY}</div>",
     "comments as articles": f"<div>{BODY}</div><section id=comments><article>{CHATTER}</article></section>",
     "sections": f"<article><header><h1>Flood</h1><p>By me</header>"
     f"<section>{ONE}</section><div><p>{TWO}</div></article>",
@@ -50,7 +51,7 @@ def test_the_article_is_found(layout):
 
 def test_markup_references_and_white_space():
     page = "<article><p> A&amp;B\n\t&#233;<b>t</b>&eacute;<br>x <a href=/>link</a></i></p>"
-    page += "<ul><li>1<li>2</ul><pre>a  b</pre>"
+    page += "<ul><li>1<li>2</ul><pre>a  <span class=comment>b</span></pre>"
     assert main_text(page) == "A&B été x link 1 2 a b"
 
 

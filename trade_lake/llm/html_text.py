@@ -146,7 +146,8 @@ class _Page:
             self.pending.append(" ")
         if tag in EMPTY_ELEMENTS or tag in ("html", "head", "body"):
             return
-        element = _described(tag, attributes)
+        # In a code listing, classes such as "comment" only choose colours.
+        element = _described(tag, {} if self.open_tags["pre"] else attributes)
         if tag in BLOCKS or tag == "form" or element.is_furniture or self.open_tags[tag]:
             while self.current.tag in _ENDED_BY.get(tag, ()) or self.current.tag == "p" and tag in BLOCKS:
                 self._end_element()
@@ -207,7 +208,8 @@ def _described(tag: str, attributes: dict[str, str]) -> _Element:
 def _mark_furniture(elements: list[_Element]) -> None:
     """Forms and elements with a furniture word are furniture, unless they wrap the page's main content."""
     for element in reversed(elements[1:]):
-        if element.holds_headline and (element.is_article or element.tag == "form"):
+        is_content = element.is_article or element.words & CONTENT_WORDS and "header" not in element.words
+        if element.holds_headline and (is_content or element.tag == "form"):
             element.holds_main = True
         if not element.is_furniture:
             element.parent.holds_main |= element.holds_main
