@@ -61,7 +61,7 @@ def test_reset_leaves_empty_tables_that_any_reader_can_open(spark, tmp_path):
     columns = jobs.warehouse_schema_reset(spark, data_dir, warehouse.root)
 
     for table in model.BASE_TABLES:
-        stored = spark.read.parquet(warehouse.path(table)).drop(model.FILE_PARTITION)
+        stored = spark.read.parquet(warehouse.path(table)).drop(*table.partition_columns)
         assert stored.isEmpty()
         assert dict(stored.dtypes) == table.columns
         marked = {field.name for field in stored.schema if field.metadata.get("primary_key")}

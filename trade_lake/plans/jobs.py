@@ -14,7 +14,6 @@ from trade_lake.plans import amended_star, amendments, backfill, dimensions, inc
 from trade_lake.plans.export import export_star
 from trade_lake.plans.fact import load_star, readable_fact
 from trade_lake.plans.refresh import Load
-from trade_lake.quality.warehouse_audit import table_contents
 from trade_lake.sources import tables
 from trade_lake.sources.monthly_csv import Delivery
 from trade_lake.sources.star import Star
@@ -37,8 +36,9 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Rebuild the whole warehouse from the monthly CSV files, and say what each table holds."""
     warehouse = Warehouse(spark, warehouse_dir)
     records = read_spread(spark, data_dir, tables.RAW_RECORDS)
-    Load(warehouse, lambda: Delivery(records).lines(), lambda: read_dictionary(spark, data_dir)).run()
-    return table_contents(warehouse, olap.item_view(Star(warehouse)))
+    load = Load(warehouse, lambda: Delivery(records).lines(), lambda: read_dictionary(spark, data_dir))
+    load.run()
+    return load.last_audit.contents
 
 
 def warehouse_schema_reset(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
