@@ -143,14 +143,16 @@ def _with_latest_earlier(captures: DataFrame) -> DataFrame:
     The count runs in ranges of equal size, so a URL with a third of all captures spans many tasks.
     """
     described = {"url": canonical_url("target_uri"), "headers": F.when(F.col("full") == 0, F.col("headers"))}
-    timeline = storage.store(captures.drop("payload").withColumns(described))
-    timeline = timeline.where("record_id IS NOT NULL AND (full = 0 OR full = 1 AND url IS NOT NULL)")
-    counted = sequenced(timeline, ["warc_date", "full", "record_id"], ["url"], sums=["full"])
-    counted = storage.store(counted.select(*timeline.columns, F.col("running_full").alias("version")))
-    versions = counted.where("full = 1").selectExpr(
-        "url", "version", "record_id AS original_id", "warc_date AS original_date"
-    )
-    return storage.store(salted_lookup(counted.where("full = 0"), versions, ["url", "version"], spread_by="record_id"))
+    with storage.scratch_folder(captures.sparkSession, "revisits") as folder:
+        timeline = storage.store(captures.drop("payload").withColumns(described), f"{folder}/timeline")
+        timeline = timeline.where("record_id IS NOT NULL AND (full = 0 OR full = 1 AND url IS NOT NULL)")
+        counted = sequenced(timeline, ["warc_date", "full", "record_id"], ["url"], sums=["full"])
+        counted = storage.store(counted.selectExpr(*timeline.columns, "running_full AS version"), f"{folder}/counted")
+        versions = counted.where("full = 1").selectExpr(
+            "url", "version", "record_id AS original_id", "warc_date AS original_date"
+        )
+        revisits = salted_lookup(counted.where("full = 0"), versions, ["url", "version"], spread_by="record_id")
+        return storage.store(revisits)
 
 
 def _values(headers: Column | str, name: str) -> Column:
