@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain, count
 from pathlib import Path
 
@@ -24,7 +25,11 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Whether a piece ends somewhere depends on less than this many bytes on either side.
 PIECE_CONTEXT_BYTES = 32
 
+# All pieces are merged side by side for so many turns. The rare long one that needs more is finished alone.
+SHARED_TURNS = 32
+
 _NO_MERGE = np.iinfo(np.int32).max
+_ABSORBED = -1
 
 
 class Vocabulary:
@@ -36,8 +41,10 @@ class Vocabulary:
     def __init__(self, description: dict) -> None:
         _require_plain_byte_level(description)
         ids = description["model"]["vocab"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"]]
-        self.pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
+        listed = description["model"]["merges"]
+        merges = dict.fromkeys(tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in listed)
+        self.ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        self.pairs = pd.Index(list(self.ranks), dtype=np.int64)
         self.merged = np.array([ids[left + right] for left, right in merges], np.int64)
         self.added = {token["content"]: token["id"] for token in description.get("added_tokens", [])}
 
@@ -105,20 +112,26 @@ class Vocabulary:
         return pieces
 
     def _merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces, and which belong to each. In every turn, each piece merges its best pair."""
+        """The ids of all pieces, and which belong to each."""
         spelt = pieces.cast(pa.large_binary()).to_pylist()
         bounds = bounds_of([len(piece) for piece in spelt])
         ids = self.byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
-        stays = np.ones(len(ids), bool)
-        added = pc.index_in(pieces, pa.array(self.added, pieces.type)).fill_null(-1).to_numpy()
-        for piece in np.flatnonzero(added >= 0):
-            ids[bounds[piece]] = self.added[spelt[piece].decode()]
-            stays[bounds[piece] + 1 : bounds[piece + 1]] = False
-
-        places = np.flatnonzero(stays)
-        owners = np.repeat(np.arange(len(spelt)), np.diff(bounds))[places]
+        for piece in pc.indices_nonzero(pc.is_in(pieces, pa.array(self.added, pieces.type))).to_pylist():
+            own = ids[bounds[piece] : bounds[piece + 1]]
+            own[0], own[1:] = self.added[spelt[piece].decode()], _ABSORBED
+        for places in self._merge_side_by_side(ids, bounds):
+            ids[places] = self._merge_alone(ids[places].tolist())
+        stays = ids != _ABSORBED
+        return ids[stays].astype(np.int32), bounds_of(stays)[bounds]
+
+    def _merge_side_by_side(self, ids: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """In every turn, each piece merges its best pair wherever it occurs. Returns the unfinished pieces' places."""
+        places = np.flatnonzero(ids != _ABSORBED)
+        owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[places]
         ranks, stale = np.empty(len(places), np.int32), np.ones(len(places), bool)
-        while len(places):
+        for _ in range(SHARED_TURNS):
+            if not len(places):
+                break
             ranks[stale] = _NO_MERGE
             asked = np.flatnonzero(stale[:-1] & (owners[:-1] == owners[1:]))
             found = self.pairs.get_indexer(ids[places[asked]] << 32 | ids[places[asked + 1]])
@@ -128,12 +141,35 @@ class Vocabulary:
             best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(owners)))
             unfinished = best < _NO_MERGE
             lefts = _every_other(np.flatnonzero(unfinished & (ranks == best)))
-            ids[places[lefts]] = self.merged[ranks[lefts]]
-            stays[places[lefts + 1]] = unfinished[lefts + 1] = False
+            ids[places[lefts]], ids[places[lefts + 1]] = self.merged[ranks[lefts]], _ABSORBED
+            unfinished[lefts + 1] = False
             stale = np.zeros(len(places), bool)
             stale[lefts] = stale[lefts - 1] = True
             places, owners, ranks, stale = (column[unfinished] for column in (places, owners, ranks, stale))
-        return ids[stays].astype(np.int32), bounds_of(stays)[bounds]
+        return np.split(places, run_starts(owners))[1:]
+
+    def _merge_alone(self, ids: list[int]) -> list[int]:
+        """Merge one piece, held as a linked list, through a heap of its pairs."""
+        ids = [*ids, _ABSORBED]
+        before, after, heap = list(range(-1, len(ids))), list(range(1, len(ids) + 1)), []
+
+        def rank_at(left: int) -> int | None:
+            return None if ids[left] == _ABSORBED else self.ranks.get(ids[left] << 32 | ids[after[left]])
+
+        def offer(places: Iterable[int]) -> None:
+            for place in places:
+                if (rank := rank_at(place)) is not None:
+                    heapq.heappush(heap, (rank, place))
+
+        offer(range(len(ids)))
+        while heap:
+            rank, left = heapq.heappop(heap)
+            if rank == rank_at(left):
+                right = after[left]
+                ids[left], ids[right] = int(self.merged[rank]), _ABSORBED
+                after[left], before[after[right]] = after[right], left
+                offer((before[left], left))
+        return ids[:-1]
 
 
 def _every_other(places: np.ndarray) -> np.ndarray:
