@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import samples
 from tests.settings import CLUSTER_LIKE, session_settings
+from trade_lake.catalog import JOBS
 from trade_lake.session import build_session
 
 
@@ -56,6 +59,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run_job(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a job by name on a data folder with the given lines, and the rows of other `tables`."""
+
+    def run(name: str, *lines: dict, tables: dict | None = None, **options: str) -> DataFrame:
+        data_dir = samples.write_data_folder(Path(tempfile.mkdtemp(dir=tmp_path)), lines=lines, **tables or {})
+        return JOBS[name](spark, data_dir, **options)
+
+    return run
+
+
 @pytest.fixture(params=[{}, CLUSTER_LIKE], ids=["small", "cluster-like"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice: as small data is processed, and as large data is."""

@@ -57,6 +57,11 @@ def line(line_id: int, declaration: str | None = "D1", item: object = 1, subitem
     return {"line_id": line_id, **{name: None if value is None else str(value) for name, value in values.items()}}
 
 
+def items(fields: str, *values: tuple, **shared: object) -> list[dict]:
+    """One line for each tuple of `values` of the named fields, each an item of its own."""
+    return [line(n, item=n, **shared, **dict(zip(fields.split(), own))) for n, own in enumerate(values)]
+
+
 def amendment(amendment_id: int, issued: str, *key: object, **fields: object) -> dict:
     """A re-issued line; `issued` is a time in UTC."""
     return {**line(0, *key, **fields), "amendment_id": amendment_id, "emitido": datetime.fromisoformat(f"{issued}Z")}

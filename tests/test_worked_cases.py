@@ -7,23 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.samples import FEBRUARY, JANUARY, line, rows_of, write_data_folder
+from tests.samples import FEBRUARY, JANUARY, line, rows_of
 from trade_lake import model
-from trade_lake.catalog import JOBS
 from trade_lake.model import EXPORT, IMPORT
 from trade_lake.quality import line_checks
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    def run_job(name, *lines, **options):
-        return JOBS[name](spark, write_data_folder(tmp_path, lines=lines), **options)
-
-    return run_job
-
-
-def test_every_office_has_all_days_whenever_its_declarations_fall(run):
-    days = run(
+def test_every_office_has_all_days_whenever_its_declarations_fall(run_job):
+    days = run_job(
         "open_declarations_daily",
         line(1, "a", aduana="PAST", oficializacion="1/3/2024", cancelacion="2/3/2024"),
         line(2, "b", aduana="FUTURE", oficializacion="2/1/2026"),
@@ -41,7 +32,7 @@ def test_every_office_has_all_days_whenever_its_declarations_fall(run):
     ]
 
 
-def test_every_line_is_stored_whole_as_accepted_or_in_quarantine(spark, run, tmp_path):
+def test_every_line_is_stored_whole_as_accepted_or_in_quarantine(spark, run_job, tmp_path):
     lines = [
         line(1, cancelacion="15/1/2025"),
         line(2, None, "x", fob_dolar="S/D"),
@@ -49,7 +40,7 @@ def test_every_line_is_stored_whole_as_accepted_or_in_quarantine(spark, run, tmp
         line(4, cancelacion="14/1/2025"),
         line(5, ""),
     ]
-    faults = run("line_quarantine", *lines, warehouse_dir=str(tmp_path / "stored")).drop("archivo")
+    faults = run_job("line_quarantine", *lines, warehouse_dir=str(tmp_path / "stored")).drop("archivo")
     assert rows_of(faults) == [(2, 1, 1, 0, 0, 0), (3, 0, 0, 1, 1, 0), (4, 0, 0, 0, 0, 1)]
     fields = ("line_id", "archivo", *model.SOURCE_FIELDS)
     for table, expected in ((line_checks.ACCEPTED, lines[::4]), (line_checks.QUARANTINE, lines[1:4])):
@@ -57,23 +48,23 @@ def test_every_line_is_stored_whole_as_accepted_or_in_quarantine(spark, run, tmp
         assert rows_of(stored, *fields) == [tuple(map(row.get, fields)) for row in expected]
 
 
-def test_a_missing_rate_is_the_most_frequent_of_the_latest_rated_day(run):
+def test_a_missing_rate_is_the_most_frequent_of_the_latest_rated_day(run_job):
     rated = [line(n, item=n, oficializacion="1/6/2024", cotizacion=rate) for n, rate in enumerate([9, 9, 8, 8, 1])]
     unrated = {"31/5/2024": None, "1/6/2024": "-5", "1/1/2025": "0", "never": "0"}
     lines = [line(n, item=n, oficializacion=day, cotizacion=unrated[day], iva=-1) for n, day in enumerate(unrated, 10)]
-    repaired = rows_of(run("vat_rate_repair", *rated, *lines), "line_id", "rate_date", "rate", "vat_usd")
+    repaired = rows_of(run_job("vat_rate_repair", *rated, *lines), "line_id", "rate_date", "rate", "vat_usd")
     assert repaired == [(10, None, None, None), *[(n, date(2024, 6, 1), 8, Decimal("-0.13")) for n in (11, 12)]]
 
 
-def test_an_import_is_undervalued_below_a_fifth_of_the_lower_median_of_ten(run):
+def test_an_import_is_undervalued_below_a_fifth_of_the_lower_median_of_ten(run_job):
     prices = {"ten": ["1,99", 2, 10, 10, 10, 50, 50, 50, 50, 50], "nine": [1, *[50] * 8, 0]}
     priced = [(code, price) for code, listed in prices.items() for price in listed]
     lines = [line(n, item=n, posicion=code, fob_dolar=price, kilo_neto=1) for n, (code, price) in enumerate(priced)]
-    assert rows_of(run("undervalued_imports", *lines)) == [(0, "ten", 10, 1.99, 10, pytest.approx(8.01))]
+    assert rows_of(run_job("undervalued_imports", *lines)) == [(0, "ten", 10, 1.99, 10, pytest.approx(8.01))]
 
 
-def test_raw_totals_filter_first_and_keep_the_first_line_by_file_name(run):
-    totals = run(
+def test_raw_totals_filter_first_and_keep_the_first_line_by_file_name(run_job):
+    totals = run_job(
         "verify_raw_totals",
         line(1, "a", "1", 1, fob_dolar=1000, oficializacion="1/2/2025"),
         line(2, "a", "1", 2, fob_dolar=100),
@@ -84,8 +75,8 @@ def test_raw_totals_filter_first_and_keep_the_first_line_by_file_name(run):
     assert rows_of(totals) == [("ALL", 3, 2, 0.125, 0.5), (EXPORT, 0, 0, 0, 0), (IMPORT, 3, 2, 0.125, 0.5)]
 
 
-def test_declarations_disagree_on_typed_values_with_null_as_one(run):
-    conflicts = run(
+def test_declarations_disagree_on_typed_values_with_null_as_one(run_job):
+    conflicts = run_job(
         "declaration_header_conflicts",
         line(1, "a", None, oficializacion="4/3/2025", cancelacion="soon", canal="R", aduana=None),
         line(2, "a", oficializacion="04/03/2025", canal="r"),
@@ -102,14 +93,14 @@ def test_declarations_disagree_on_typed_values_with_null_as_one(run):
     ]
 
 
-def test_items_disagree_on_typed_values_counted_from_the_first_line(run):
+def test_items_disagree_on_typed_values_counted_from_the_first_line(run_job):
     lines = [line(1, "a", 1, 2, fob_dolar="1,5"), line(2, "a", 1, 3, fob_dolar="1.50"), line(3, "a", 1, 1, fob_dolar=2)]
     agreeing = [line(4, "b", iva="S/D"), line(5, "b", iva=0), line(6, None, iva=1), line(7, None, iva=2)]
-    assert rows_of(run("item_header_conflicts", *lines, *agreeing)) == [("a", 1, "fob_dolar", 2, 3, 2)]
+    assert rows_of(run_job("item_header_conflicts", *lines, *agreeing)) == [("a", 1, "fob_dolar", 2, 3, 2)]
 
 
-def test_a_repeat_is_changed_if_any_raw_text_but_the_files_month_differs(run):
-    repeats = run(
+def test_a_repeat_is_changed_if_any_raw_text_but_the_files_month_differs(run_job):
+    repeats = run_job(
         "repeated_subitems",
         *[line(1, "copy", mes="ENERO"), line(2, "copy", mes="FEBRERO", archivo=FEBRUARY)],
         *[line(3, "moved", uso="X"), line(4, "moved", regimen="X"), line(5, "single")],
@@ -117,57 +108,57 @@ def test_a_repeat_is_changed_if_any_raw_text_but_the_files_month_differs(run):
     assert rows_of(repeats, "despacho_cifrado", "copies", "files", "changed") == [("copy", 2, 2, 0), ("moved", 2, 1, 1)]
 
 
-def test_an_item_is_carried_over_to_the_file_of_its_first_line(run):
+def test_an_item_is_carried_over_to_the_file_of_its_first_line(run_job):
     lines = [line(n, "a", 1, 4 - n, fob_dolar=7, archivo=FEBRUARY if n == 3 else JANUARY) for n in range(4)]
     expected = [(JANUARY, "2025-01", 3, 0, 0, 75), (FEBRUARY, "2025-01", 1, 1, 7, 25)]
-    assert rows_of(run("carry_over_by_file", *lines)) == expected
+    assert rows_of(run_job("carry_over_by_file", *lines)) == expected
 
 
-def test_subitems_may_miss_the_declared_value_by_a_dollar_or_a_percent(run):
+def test_subitems_may_miss_the_declared_value_by_a_dollar_or_a_percent(run_job):
     values = [(10, 11), (10, "11,01"), (1000, 990), (1000, "989,99")]
     priced = [{"fob_dolar": fob, "cantidad_subitem": 1, "precion_unitario_subitem": price} for fob, price in values]
-    gaps = run("subitem_value_check", *[line(n, item=n % 4, **fields) for n, fields in enumerate(priced * 2)])
+    gaps = run_job("subitem_value_check", *[line(n, item=n % 4, **fields) for n, fields in enumerate(priced * 2)])
     assert rows_of(gaps, "item", "subitems", "difference") == [(1, 1, Decimal("1.01")), (3, 1, Decimal("-10.01"))]
 
 
-def test_holes_in_the_subitem_numbers(run):
+def test_holes_in_the_subitem_numbers(run_job):
     numbers = [(1, 1), (1, 2), (1, 2), (2, 0), (2, 3), (3, 1), (3, "B"), (3, 4)]
-    gaps = run("subitem_number_gaps", *[line(n, "a", *key) for n, key in enumerate(numbers)])
+    gaps = run_job("subitem_number_gaps", *[line(n, "a", *key) for n, key in enumerate(numbers)])
     assert rows_of(gaps) == [("a", 2, 3, 2, True), ("a", 3, 4, 2, False)]
 
 
-def test_percentiles_take_the_nearest_rank_of_the_items_that_took_a_day(run):
+def test_percentiles_take_the_nearest_rank_of_the_items_that_took_a_day(run_job):
     lines = [line(n, item=n, cancelacion=f"{15 + n}/1/2025") for n in range(-1, 11)]
-    assert rows_of(run("clearance_percentiles", *lines)) == [("PUERTO", "V", 10, 5, 9, 10, 10)]
+    assert rows_of(run_job("clearance_percentiles", *lines)) == [("PUERTO", "V", 10, 5, 9, 10, 10)]
 
 
-def test_duty_rates_stand_beside_the_rate_without_an_agreement(run):
+def test_duty_rates_stand_beside_the_rate_without_an_agreement(run_job):
     taxed = [("A", None, 10), ("A", "sin acuerdo", 30), ("A", "ACE 18", 0), ("B", "ACE 18", 5)]
     lines = [
         line(n, item=n, posicion=section, rubro=section, acuerdo=agreement, derecho=duty, imponible_gs=100)
         for n, (section, agreement, duty) in enumerate(taxed)
     ]
-    rates = rows_of(run("duty_rate_by_agreement", *lines), "rubro", "acuerdo", "rate_pct", "general_rate_pct")
+    rates = rows_of(run_job("duty_rate_by_agreement", *lines), "rubro", "acuerdo", "rate_pct", "general_rate_pct")
     assert rates == [("A", "ACE 18", 0, 20), ("A", "Sin Acuerdo", 20, 20), ("B", "ACE 18", 5, None)]
 
 
-def test_the_price_index_uses_the_codes_that_january_has_too(run):
+def test_the_price_index_uses_the_codes_that_january_has_too(run_job):
     bought = [("A", 1, 10, 10), ("B", 1, 10, 5), ("A", 2, 60, 30), ("B", 2, 20, 10), ("C", 2, 999, 1)]
     lines = [
         line(n, item=n, posicion=code, oficializacion=f"1/{month}/2025", fob_dolar=fob, kilo_neto=kilos)
         for n, (code, month, fob, kilos) in enumerate(bought)
     ]
-    index = rows_of(run("import_price_index", *lines))
+    index = rows_of(run_job("import_price_index", *lines))
     assert index == [(1, 2, 100, 100, 100), (2, 2, 150, 160, pytest.approx(24_000**0.5))]
 
 
-def test_a_longer_description_moves_other_items_to_its_section(run):
+def test_a_longer_description_moves_other_items_to_its_section(run_job):
     lines = [line(1, "a", rubro="SAID", mercaderia="A", fob_dolar=5), line(2, "b", rubro=None, mercaderia="LONGER")]
-    assert rows_of(run("section_reassignments", *lines)) == [("SAID", None, 1, 1, 5)]
+    assert rows_of(run_job("section_reassignments", *lines)) == [("SAID", None, 1, 1, 5)]
 
 
-def test_the_sample_is_stored_with_all_raw_fields(spark, run, tmp_path):
+def test_the_sample_is_stored_with_all_raw_fields(spark, run_job, tmp_path):
     lines, fields = [line(1, fob_dolar="S/D"), line(2, aduana="LATER")], ("line_id", "archivo", *model.SOURCE_FIELDS)
-    run("declaration_sample", *lines, warehouse_dir=str(tmp_path / "stored"))
+    run_job("declaration_sample", *lines, warehouse_dir=str(tmp_path / "stored"))
     stored = spark.read.parquet(str(tmp_path / "stored" / "stg_muestra"))
     assert rows_of(stored, *fields) == [tuple(map(row.get, fields)) for row in lines]
