@@ -51,6 +51,7 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     Null texts and items too short for a window match nothing. Every row is returned and judged by its own
     text, also if its id is null or repeated. The two results replace columns of the same name.
     """
+    frames.use_small_batches(docs)
     rows = frames.packed(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"), text=frames.whole_text())
     leaks = _leaks(rows.drop(frames.ROW), benchmark, overlap)
     listed = F.sort_array(F.collect_set(F.struct("start", "end", "item_id", "verbatim")))

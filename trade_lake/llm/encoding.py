@@ -49,6 +49,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", leaf
         ids = [concatenated([leaf.values.to_numpy() for leaf in tree], vocabulary) for tree in trees]
         return pa.array(ids, pa.list_(pa.int32()))
 
+    frames.use_small_batches(docs)
     texts = docs.select(F.col(key).alias("key"), frames.whole_text().alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
     long_texts = texts.where(is_long).withColumns({"digest": F.sha2("text", 256), "leaves": leaves_of("text")})
@@ -73,6 +74,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         parts = (ids.slice(start, DECODED_AT_ONCE) for start in range(0, len(ids) or 1, DECODED_AT_ONCE))
         return pa.concat_arrays([pa.array(vocabulary.decode(part), pa.string()) for part in parts])
 
+    frames.use_small_batches(rows)
     return rows.withColumn("text", spelt("token_ids"))
 
 

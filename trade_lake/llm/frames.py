@@ -9,6 +9,18 @@ from trade_lake.operators.joins import Sized, sized
 
 ROW = "_row"
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(rows: DataFrame) -> None:
+    """Unless the session has its own limit, hand rows to Python workers a few megabytes at a time.
+
+    Spark's limit of 10,000 rows is tens of megabytes of text, of which each task holds several copies off the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as Python workers can take it: null is empty, and malformed bytes become U+FFFD."""

@@ -65,6 +65,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def main_texts(sources: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py()) for page in sources], pa.string())
 
+    frames.use_small_batches(pages)
     return pages.withColumn("text", main_texts(frames.whole_text("html")))
 
 

@@ -86,6 +86,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A null text or one without words has no shingles and no links. Rows without an id are left out, and of
     rows that share an id the greatest text counts. Other columns are ignored; no rows give no rows.
     """
+    frames.use_small_batches(docs)
     texts = frames.identified_texts(docs)
     sketch_schema = "doc_id long, n_shingles long, bytes long, digest binary, signature array<short>"
     with storage.scratch_folder(docs.sparkSession, "near-duplicates") as folder:

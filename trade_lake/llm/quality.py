@@ -97,6 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", training: Tr
     labels there is nothing to tell apart: all texts then get the smoothed share of ones, 0.5 without any.
     The same rows give the same network, however they are partitioned.
     """
+    frames.use_small_batches(docs)
     marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     agreed = marks.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     known = agreed.join(docs.select("doc_id"), "doc_id", "semi")
@@ -129,6 +130,7 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
         parts = portions([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *[network.probabilities(part["text"].to_pylist()) for part in parts]]))
 
+    frames.use_small_batches(docs)
     scored = docs.withColumn("score", probability(frames.whole_text().cast("binary")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
