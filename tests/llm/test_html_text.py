@@ -37,6 +37,8 @@ LAYOUTS = {
     "comments as articles": f"<div>{BODY}</div><section id=comments><article>{CHATTER}</article></section>",
     "sections": f"<article><header><h1>Flood</h1><p>By me</header>"
     f"<section>{ONE}</section><div><p>{TWO}</div></article>",
+    "nested sections": f"{LINKS}<section><h1>Flood</h1><section id=the-file-menu><section><p>{ONE}</section></section>"
+    f"<ul><li>{TWO}</ul></section>",
     "siblings": f"<h1>Flood</h1><div class=text><p>{ONE}</div><div class=ad>Buy</div><div class=text><p>{TWO}</div>",
     "furniture inside": f"""<article><h1>Flood</h1><script>w("</p>")</script>
         <p>{ONE}<span class=ad><span>B</span>uy</span>

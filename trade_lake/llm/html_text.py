@@ -19,8 +19,9 @@ from trade_lake.llm import frames, markup
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li dt dd address caption figcaption summary".split())
-BLOCKS = PARAGRAPHS | frozenset(
-    "article main section header div center details figure hgroup ul ol dl table thead tbody tfoot tr td th".split()
+TEXT_PARTS = PARAGRAPHS | frozenset("ul ol dl figure".split())
+BLOCKS = TEXT_PARTS | frozenset(
+    "article main section header div center details hgroup table thead tbody tfoot tr td th".split()
 )
 EMPTY_ELEMENTS = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 
@@ -115,8 +116,10 @@ class _Element:
 
     @property
     def score(self) -> float:
+        """The points, raised if the markup calls the element content, less the share of its text in links."""
         is_named = self.points and (self.is_article or self.tag == "main" or self.words & CONTENT_WORDS)
-        return (1.5 * self.points + 5 if is_named else self.points) * (1 - self.link_density)
+        weight = 4 if self.is_article and self.holds_headline else 1.5
+        return (weight * self.points + 5 if is_named else self.points) * (1 - self.link_density)
 
 
 class _Page:
@@ -191,9 +194,10 @@ def _described(tag: str, attributes: dict[str, str]) -> _Element:
     element = _Element(tag, None, is_article=tag == "article", is_furniture=tag in NEVER_CONTENT)
     element.holds_main, element.holds_headline = tag == "main", tag == "h1"
     if attributes:
-        names = _STATE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        # The id of a heading is made from its text, and says nothing about its place in the page.
-        element.words = frozenset(() if tag in HEADINGS else map(str.lower, _NAME_WORDS.findall(names)))
+        classes, name = (_NAME_WORDS.findall(_STATE_CLASS.sub("", attributes.get(key, ""))) for key in ("class", "id"))
+        # The id of a heading, and a long one of a section, are made from a title and say nothing about the layout.
+        is_title = tag in HEADINGS or tag == "section" and len(name) > 2
+        element.words = frozenset(map(str.lower, classes if is_title else classes + name))
         element.is_article |= attributes.get("itemprop") == "articleBody" or attributes.get("role") == "article"
         element.holds_main |= attributes.get("role") == "main"
         element.is_furniture |= bool(
@@ -217,7 +221,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
             element.parent.holds_headline |= element.holds_headline
     for element in elements[1:]:
         parent = element.parent
-        is_header = (element.tag == "header" or "header" in element.words) and not element.holds_main
+        is_header = "header" in (element.tag, *element.words) and not element.holds_main and element.tag not in HEADINGS
         is_suspect = (element.tag == "form" or bool(element.words & FURNITURE_WORDS)) and not element.holds_main
         element.in_article = parent.in_article or element.is_article
         element.in_header = parent.in_header or is_header
@@ -240,13 +244,12 @@ def _score(elements: list[_Element], paragraphs: list[tuple[_Element, str, int]]
 
 
 def _whole_article(best: _Element) -> _Element:
-    """The article around the best element. Failing that, the outermost wrapper that adds no text to it."""
-    while best.parent and (
-        best.parent.in_article
-        or not best.in_article
-        and (best.parent.length == best.length or best.tag in ("ul", "ol", "dl", "li", "blockquote"))
-    ):
-        best = best.parent
+    """The article around the best element. Failing that, the whole of which it is a list, a section or all the text."""
+    while parent := best.parent:
+        is_part = best.tag in TEXT_PARTS or best.tag == parent.tag == "section" or best.length == parent.length
+        if not (parent.in_article if best.in_article else is_part):
+            break
+        best = parent
     return best
 
 
@@ -255,6 +258,6 @@ def _continues(container: _Element, sibling: _Element) -> bool:
     scores_well = sibling.score >= max(SIBLING_POINTS, SIBLING_SHARE * container.score)
     if container.is_article:
         return sibling.is_article and scores_well
-    is_alike = sibling.tag == container.tag and sibling.words == container.words
-    is_text = sibling.tag in PARAGRAPHS or is_alike and (bool(sibling.words) or sibling.tag == "section")
+    has_same_name = bool(sibling.words) and sibling.words == container.words
+    is_text = sibling.tag in TEXT_PARTS or sibling.tag == container.tag and (has_same_name or sibling.tag == "section")
     return scores_well or is_text and sibling.link_density < PROSE_LINK_DENSITY
