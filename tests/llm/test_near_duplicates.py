@@ -61,6 +61,22 @@ def test_no_link_is_lost_in_groups_that_span_many_blocks(spark, monkeypatch):
         assert rows_of(duplicate_groups(documents(spark, texts))) == groups_by_all_pairs(dict(enumerate(texts)))
 
 
+def test_texts_around_the_same_boilerplate_are_not_compared_block_by_block(spark, monkeypatch):
+    tiles, make_tiles = [], near_duplicates._remaining_tiles
+
+    def counted(members, components):
+        tiles.extend(make_tiles(members, components).collect())
+        return make_tiles(members, components)
+
+    monkeypatch.setattr(near_duplicates, "MOST_TEXTS_PER_BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    writer = Writer(4)
+    boilerplate = writer.text(100)
+    texts = [f"{boilerplate} {writer.text(own_words)}" for own_words in [60] * 300 + [10, 10, 30]]
+    assert rows_of(duplicate_groups(documents(spark, texts))) == groups_by_all_pairs(dict(enumerate(texts)))
+    assert {tile.doc_id for tile in tiles} == {300, 301, 302}
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(chunks=3, chunk_length=6, chunk_errors=2, bits=8)])
 def test_signatures_within_the_distance_always_share_a_bucket(spark, similarity):
     random = np.random.default_rng(3)

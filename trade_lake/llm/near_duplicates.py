@@ -7,8 +7,9 @@
 3. Overlapping buckets are merged into neighbourhoods, which are compared in tiles of bounded size: first
    by signature, then on the full shingle sets. A tile returns a spanning forest, never all its pairs.
 4. A neighbourhood too large for one tile is first compared in overlapping blocks. Only the members that
-   this leaves outside its largest component then meet all others, so a huge group of near copies costs
-   time in proportion to its size, and still no link is lost.
+   this leaves outside its largest component then meet all others, and of those only the ones that share
+   enough of their shingles with anyone. So a huge group of near copies, or of texts around the same
+   boilerplate, costs time in proportion to its size, and still no link is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from trade_lake import storage
 from trade_lake.llm import frames
 from trade_lake.llm.arrays import bounds_of, list_array, portions, ranges, scrambled
-from trade_lake.llm.words import Words, spaced_alphabet
+from trade_lake.llm.words import Windows, Words, spaced_alphabet
 from trade_lake.operators.graphs import connected_components
 from trade_lake.operators.joins import Sized, lookup, sized
 
@@ -52,7 +53,7 @@ class Similarity:
     Texts are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `percent`
     or more. A signature has `chunks` times `chunk_length` MinHash values of `bits` bits, and the distance
     of two is the number of values that differ. With the defaults, a pair at exactly 75 % lies beyond
-    `max_distance` with a chance of 1.4 in a million, and a pair at 80 % of 2 in a billion. A lower
+    `max_distance` with a chance of 1.3 in a million, and a pair at 80 % of 2 in a billion. A lower
     `percent` needs more `chunk_errors`; longer chunks give smaller buckets and need more `chunks`.
     """
 
@@ -148,7 +149,9 @@ def _components(distinct: DataFrame, texts: DataFrame, similarity: Similarity, f
     links = storage.store(_links(_overlapping_blocks(members, wide), candidates, similarity), f"{folder}/links")
     components = connected_components(links)
     if wide.count:
-        tiles = _remaining_tiles(lookup(members, wide, ["hood"], spread_by="doc_id", how="semi"), components)
+        crowd = lookup(members, wide, ["hood"], spread_by="doc_id", how="semi")
+        loners = _loners(candidates.join(crowd, "doc_id", "semi"), similarity)
+        tiles = _remaining_tiles(crowd.join(loners, "doc_id", "anti"), components)
         further = storage.store(_links(tiles, candidates, similarity), f"{folder}/further-links")
         if not further.isEmpty():
             components = connected_components(components.toDF("a", "b").union(further))
@@ -165,6 +168,22 @@ def _overlapping_blocks(members: DataFrame, wide: Sized) -> DataFrame:
     return placed.withColumns({"left": F.col("block"), "right": F.col("block"), "component": F.col("doc_id")})
 
 
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents with so many shingles that no other of these texts has, that none can be linked with them."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, windows in _shingled(batches, similarity):
+            sets = [np.unique(own) for own in np.split(windows.hashes.view(np.int64), windows.bounds[1:-1])]
+            sizes = [len(own) for own in sets]
+            holders = {"doc_id": np.repeat(batch["doc_id"].cast(pa.int64()), sizes), "size": np.repeat(sizes, sizes)}
+            yield pa.record_batch({"shingle": np.concatenate(sets), **holders})
+
+    held = texts.mapInArrow(shingles, "shingle long, doc_id long, size long").groupBy("shingle")
+    held = held.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+    private = held.where("holders = 1").groupBy("doc_id", "size").count()
+    return private.where(f"100 * (size - count) < {similarity.percent} * size").select("doc_id")
+
+
 def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     """Tiles in which the strays, the members outside a neighbourhood's largest component, meet all its members."""
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -204,14 +223,20 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return with_texts.groupBy(*_TILE).applyInArrow(confirmed, "a long, b long")
 
 
-def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingled(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[tuple[pa.RecordBatch, list[str], Windows]]:
     alphabet = spaced_alphabet()
-    multipliers = scrambled(np.arange(1, similarity.length + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     for batch in portions(batches):
         texts = batch["text"].to_pylist()
         words = Words.of(texts, alphabet)
-        shingles = words.windows(np.minimum(words.counts, similarity.shingle_words))
-        worded = words.counts > 0
+        yield batch, texts, words.windows(np.minimum(words.counts, similarity.shingle_words))
+
+
+def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    multipliers = scrambled(np.arange(1, similarity.length + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    for batch, texts, shingles in _shingled(batches, similarity):
+        worded = np.diff(shingles.bounds) > 0
         values, starts = shingles.hashes.astype(np.uint32), shingles.bounds[:-1][worded]
         minima = np.zeros((len(texts), similarity.length), np.uint32)
         minima[worded] = np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in multipliers])
