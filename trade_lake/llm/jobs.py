@@ -86,16 +86,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's `text` without the passages of earlier ones, its `removed_words` and those `passages`.
 
-    `shares_passage` is true as well for the earlier document, which keeps its text.
+    `shares_passage` is true as well for the earlier document, which keeps its text. What a document repeats
+    of its own is cut and listed too, but is not shared for that.
     """
     docs = read_input(spark, data_dir, DOCUMENTS).select("doc_id", "text")
     found = passages.find_passages(docs)
     passage = "struct(start, end, source_id, source_start, source_end, edits)"
-    roles = found.selectExpr(f"stack(2, doc_id, {passage}, source_id, NULL) AS (doc_id, passage)")
-    listed = sized(roles.groupBy("doc_id").agg(F.sort_array(F.collect_list("passage")).alias("passages")))
+    both = f"stack(2, doc_id, {passage}, source_id, NULL) AS (doc_id, passage)"
+    roles = found.selectExpr("doc_id <> source_id AS shared", both).groupBy("doc_id")
+    listed = sized(roles.agg(F.sort_array(F.collect_list("passage")).alias("passages"), F.max("shared").alias("shared")))
     return frames.join_unique(passages.cut_passages(docs, found), listed, "doc_id", "left").select(
         "doc_id",
-        F.isnotnull("passages").alias("shares_passage"),
+        F.coalesce("shared", F.lit(False)).alias("shares_passage"),
         "removed_words",
         F.coalesce("passages", F.array()).alias("passages"),
         "text",
