@@ -60,6 +60,30 @@ def test_other_values_leak_only_if_they_are_consistent(spark, any_size):
     assert cited == [[leak] for leak in leaks.items()] + [[]] * len(clean)
 
 
+def test_an_item_of_mostly_slots_leaks_if_it_matches_whole(spark):
+    items = [
+        (1, "What is 12 times 7 plus 5?"),
+        (2, "What is the mean of 1, 2, 3, 4, 5 when each counts the same?"),
+        (3, "What is the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9?"),
+    ]
+    cases = {
+        "What is 9 times 3 plus 8?": [1],
+        "What is 9 times 3 minus 8?": [],
+        "What is the mean of 9, 8, 7, 6, 5, 4, 3, 2, 0?": [3],
+        "What is the mean of 9, 8, 7, 6, 5, 4, 3?": [],
+    }
+    found = rows_of(flag_leaks(documents(spark, cases), benchmark(spark, items)))
+    assert [[leak.item_id for leak in leaks] for *_, leaks in found] == list(cases.values())
+
+
+def test_items_that_are_not_sought_are_reported(spark, caplog):
+    items = benchmark(spark, [*ITEMS, (6, "Calculate 1 + 2 + 3 + 4 + 5")])
+    unsought = decontamination.unsought_items(items)
+    assert rows_of(unsought, "item_id", "sought_verbatim") == [(3, False), (4, False), (6, True)]
+    flag_leaks(documents(spark, []), items)
+    assert "3 benchmark items are not sought with other values, 2 of them not at all" in caplog.text
+
+
 def test_a_full_filter_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MOST_FILTER_WORDS", 1)
     docs = documents(spark, [Writer(2).text(3000), WALK])

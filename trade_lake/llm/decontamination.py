@@ -7,6 +7,7 @@ one value in the item is one value in the document, and different names or units
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,26 +21,33 @@ from pyspark.sql import functions as F
 
 from trade_lake import storage
 from trade_lake.llm import frames
-from trade_lake.llm.arrays import bounds_of, list_array, portions, ranges
+from trade_lake.llm.arrays import bounds_of, list_array, portions, ranges, span_hashes
 from trade_lake.llm.templates import NUMBER, Canonicaliser
 from trade_lake.llm.words import Words
 from trade_lake.operators.joins import lookup
 
+log = logging.getLogger("trade_lake")
+
 # A Bloom filter keeps the documents' other windows out of the join. It has 4 to 8 words of 64 bits for each
 # window of the benchmark, but at most 32 MB; a fuller filter only lets more windows through.
 MOST_FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (46, 52, 58)
 
+_SOUGHT = "window long, verbatim boolean, item_position long, slots array<long>, whole long, whole_windows long"
+
 
 @dataclass(frozen=True)
 class Overlap:
     """How much of an item makes a leak: `window_words` in a row, or all of a shorter item.
 
-    A match needs `min_fixed_words` outside its slots. Windows with under half as many are not even sought.
+    A match needs `min_fixed_words` outside its slots, from windows with at least half as many. An item that has
+    too many slots for that must match whole, and needs only `min_fixed_in_whole`. An item of under
+    `min_fixed_words` words in all cannot be told from ordinary prose; see `unsought_items`.
     """
 
     window_words: int = 10
     min_fixed_words: int = 6
+    min_fixed_in_whole: int = 3
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -69,30 +77,45 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return frames.unpacked(flag_leaks(rows, benchmark, overlap).where("NOT contaminated"))
 
 
+def unsought_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The items (item_id, text) too short to be found with other values, and whether they are `sought_verbatim`."""
+    items = benchmark.select("item_id", "text", F.xxhash64("text").alias("version"))
+    texts = items.select("version", frames.whole_text().alias("text"))
+    windows = texts.mapInArrow(partial(_item_windows, overlap), f"version long, {_SOUGHT}")
+    readings = windows.groupBy("version").agg(F.bool_and("verbatim").alias("only_verbatim"))
+    unsought = items.join(readings, "version", "left").where("only_verbatim IS NOT FALSE")
+    return unsought.select("item_id", "text", F.isnotnull("only_verbatim").alias("sought_verbatim"))
+
+
 def _leaks(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each consistent occurrence of an item: matches at one offset between text and item."""
     items = benchmark.select(F.col("item_id").cast("long"), frames.whole_text().alias("text"))
-    item_schema = "item_id long, window long, verbatim boolean, item_position long, slots array<long>"
-    sought = storage.checkpointed(items.mapInArrow(partial(_item_windows, overlap), item_schema))
+    sought = storage.checkpointed(items.mapInArrow(partial(_item_windows, overlap), f"item_id long, {_SOUGHT}"))
     widths, count = sought.agg(F.collect_set(F.size("slots")), F.count("*")).first()
+    short, unsought = unsought_items(items, overlap).agg(F.count("*"), F.count_if(~F.col("sought_verbatim"))).first()
+    if short:
+        log.warning("%d benchmark items are not sought with other values, %d of them not at all", short, unsought)
     sieve = texts.sparkSession.sparkContext.broadcast(_bloom_filter(sought, count))
 
     found = "window long, verbatim boolean, position long, start long, end long, fillings array<long>"
     windows = texts.mapInArrow(partial(_text_windows, widths, sieve), f"{texts.drop('text').schema.toDDL()}, {found}")
-    owners = sought.groupBy("window", "verbatim", "slots").agg(F.expr("min(struct(item_id, item_position)) AS owner"))
+    owner = F.expr("min(struct(item_id, item_position, whole, whole_windows)) AS owner")
+    # An item that must match whole keeps all its windows, also those that other items have.
+    owners = sought.groupBy("window", "verbatim", "slots", "whole", F.expr("sign(whole) * item_position")).agg(owner)
     owners = owners.groupBy("window", "verbatim").agg(F.collect_list(F.struct("owner.*", "slots")).alias("owners"))
     matches = lookup(storage.checkpointed(windows), owners, ["window", "verbatim"], spread_by="doc_id", how="inner")
     matches = matches.selectExpr("*", "inline(owners)").withColumn("offset", F.expr("position - item_position"))
 
     filled = "filter(arrays_zip(slots, fillings), pair -> pair.slots <> 0)"
     fixed = "array_compact(transform(slots, (slot, place) -> if(slot = 0, position + place, NULL)))"
-    occurrences = matches.groupBy("doc_id", "version", "item_id", "verbatim", "offset").agg(
+    occurrences = matches.groupBy("doc_id", "version", "item_id", "verbatim", "offset", "whole").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.expr(f"array_distinct(flatten(collect_set({filled}))) AS pairs"),
         F.expr(f"size(array_distinct(flatten(collect_list({fixed})))) AS fixed_words"),
+        F.expr("size(collect_set(item_position)) = max(whole_windows) AS is_whole"),
     )
-    occurrences = occurrences.where(F.col("fixed_words") >= overlap.min_fixed_words)
+    occurrences = occurrences.where(F.col("is_whole") | (F.col("fixed_words") >= overlap.min_fixed_words))
     occurrences = occurrences.withColumn("named", F.expr("filter(pairs, pair -> pair.slots > 0)"))
     one_filling_each = "size(array_distinct(pairs.slots)) = size(pairs)"
     return occurrences.where(one_filling_each).where("size(array_distinct(named.fillings)) = size(named)")
@@ -130,8 +153,13 @@ def _beside(keys: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Record
 
 
 def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The items' windows. `slots` numbers an item's distinct values, with a minus for numbers; fixed words have 0."""
+    """The items' windows. `slots` numbers an item's distinct values, with a minus for numbers; fixed words have 0.
+
+    An item that must match whole has a hash of its template in `whole`, and its count of `whole_windows`; others 0.
+    """
     for keys, verbatim, tokens, fillings in _readings(batches):
+        if verbatim:
+            is_long_enough = tokens.counts >= overlap.min_fixed_words
         numbered = [pd.factorize(np.append(0, own))[0][1:] for own in np.split(fillings, tokens.bounds[1:-1])]
         slots = np.concatenate(numbered) * np.where(tokens.hashes == NUMBER, -1, 1)
         item_widths = np.minimum(tokens.counts, overlap.window_words)
@@ -139,7 +167,13 @@ def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterat
         items = windows.texts_of(np.arange(len(windows.firsts)))
         fixed_so_far = bounds_of(slots == 0)
         fixed = fixed_so_far[windows.firsts + item_widths[items]] - fixed_so_far[windows.firsts]
-        telling = (2 * fixed >= overlap.min_fixed_words) & (item_widths[items] >= overlap.min_fixed_words)
+        telling = 2 * fixed >= overlap.min_fixed_words
+        in_telling = np.zeros(len(slots), bool)
+        in_telling[ranges(windows.firsts[telling], item_widths[items[telling]])] = True
+        as_whole = np.diff(bounds_of(in_telling & (slots == 0))[tokens.bounds]) < overlap.min_fixed_words
+        is_sought = is_long_enough & (~as_whole | (np.diff(fixed_so_far[tokens.bounds]) >= overlap.min_fixed_in_whole))
+        templates = span_hashes(tokens.hashes + (slots << 2).view(np.uint64), tokens.bounds[:-1], tokens.bounds[1:])
+        telling = (telling | as_whole[items]) & is_sought[items]
         items, firsts = items[telling], windows.firsts[telling]
         yield _beside(
             keys.take(items),
@@ -147,6 +181,8 @@ def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterat
             verbatim=np.full(len(items), verbatim),
             item_position=firsts - tokens.bounds[items],
             slots=list_array(slots[ranges(firsts, item_widths[items])], bounds_of(item_widths[items])),
+            whole=np.where(as_whole, templates.view(np.int64), 0)[items],
+            whole_windows=np.where(as_whole, np.diff(windows.bounds), 0)[items],
         )
 
 
