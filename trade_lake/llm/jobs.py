@@ -94,7 +94,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     passage = "struct(start, end, source_id, source_start, source_end, edits)"
     both = f"stack(2, doc_id, {passage}, source_id, NULL) AS (doc_id, passage)"
     roles = found.selectExpr("doc_id <> source_id AS shared", both).groupBy("doc_id")
-    listed = sized(roles.agg(F.sort_array(F.collect_list("passage")).alias("passages"), F.max("shared").alias("shared")))
+    in_order = F.sort_array(F.collect_list("passage"))
+    listed = sized(roles.agg(in_order.alias("passages"), F.max("shared").alias("shared")))
     return frames.join_unique(passages.cut_passages(docs, found), listed, "doc_id", "left").select(
         "doc_id",
         F.coalesce("shared", F.lit(False)).alias("shares_passage"),
