@@ -7,7 +7,7 @@ import io
 import re
 import time
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 from random import Random
 
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from tests.samples import csv_bytes, frame, rows_of
 from tests.settings import session_settings
 from trade_lake.model import SOURCE_FIELDS
 from trade_lake.plans.jobs import bronze_csv_ingest, bronze_file_check
-from trade_lake.sources import monthly_csv
+from trade_lake.sources import csv_files, monthly_csv
 from trade_lake.sources.csv_files import land_files
 from trade_lake.sources.monthly_csv import MISSING_MARKERS, Delivery
 from trade_lake.sources.tables import RAW_RECORDS, input_path
@@ -144,6 +144,19 @@ def test_any_line_ends_and_quotes_across_blocks_agree_with_python(spark, tmp_pat
     assert [row[1:] for row in rows_of(Delivery(records).lines(FIELDS))] == expected
 
 
+def test_the_shortcuts_for_usual_quotes_agree_with_the_patterns_on_all_short_lines(spark, tmp_path):
+    texts = ["".join(letters) for length in range(7) for letters in product('",ñ\x1f', repeat=length)]
+    path = tmp_path / "all.csv"
+    path.write_bytes("\n".join(texts).encode("cp1252"))
+    lines = csv_files._scan(spark, str(path), None)
+    ends_in_quotes = re.compile(csv_files._ENDS_IN_QUOTES.replace(r"\z", r"\Z"))
+    effects = [[int(bool(ends_in_quotes.match(start + text))) for start in ("", '"')] for text in texts]
+    assert [row.effect for row in lines.select("effect").collect()] == effects
+    records = lines.selectExpr("place AS line_id", "archivo", "binary(value) AS contenido")
+    cells = [re.findall(monthly_csv._CELL, f",{text}") for text in texts]
+    assert [row.cells for row in monthly_csv._split(records).collect()] == cells
+
+
 def test_a_quote_that_is_never_closed_spoils_only_its_line(spark, tmp_path, caplog):
     path = tmp_path / "broken.csv"
     path.write_bytes(HEADER + b'\n1,"a\nb",2\n3,"open\n4,c,5\n')
