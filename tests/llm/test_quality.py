@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +47,15 @@ def test_held_out_accuracy(spark, large_dir):
     assert of_bad > 0.95 and of_good > 0.995
 
 
+def test_a_fit_gives_back_the_memory_of_its_examples(examples, monkeypatch):
+    pool, held = pa.default_memory_pool(), []
+    noting_pool = SimpleNamespace(release_unused=lambda: held.append(pool.bytes_allocated()))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: noting_pool)
+    before = pool.bytes_allocated()
+    quality.fit(*examples, training=BRIEF)
+    assert held and held[-1] <= before
+
+
 def test_the_gradient_matches_small_steps():
     random = np.random.default_rng(1)
     weights = Network(*[part + random.normal(0, 0.1, part.shape) for part in quality.initial_network(random)])

@@ -111,11 +111,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", training: Tr
     texts = docs.select("doc_id", frames.whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     schema = texts.drop("text").schema.add("chunks", ArrayType(ShortType()))
-    examples = texts.mapInArrow(spread_chunks, schema).toArrow().sort_by("doc_id")
-    lists = examples["chunks"].combine_chunks()
-    chunks = lists.flatten().to_numpy().reshape(-1, CHUNK_BYTES)
-    bounds = bounds_of(lists.value_lengths().to_numpy() // CHUNK_BYTES)
-    return _descend(chunks, bounds, examples["label"].to_numpy(), training)
+    network = _learn(texts.mapInArrow(spread_chunks, schema).toArrow().sort_by("doc_id"), training)
+    # Arrow would keep the examples' memory for reuse, through all the jobs that follow.
+    pa.default_memory_pool().release_unused()
+    return network
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
@@ -187,6 +186,13 @@ def gradients(network: Network, chunks: np.ndarray, labels: np.ndarray) -> Netwo
     )
 
 
+def _learn(examples: pa.Table, training: Training) -> Network:
+    lists = examples["chunks"].combine_chunks()
+    chunks = lists.flatten().to_numpy().reshape(-1, CHUNK_BYTES)
+    bounds = bounds_of(lists.value_lengths().to_numpy() // CHUNK_BYTES)
+    return _descend(chunks, bounds, examples["label"].to_numpy(), training)
+
+
 def _descend(chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, training: Training) -> Network:
     """Adam on batches that hold both labels equally often. The true odds are added to the bias afterwards."""
     random = np.random.default_rng(training.seed)
